@@ -174,7 +174,7 @@ def cart_quote(requests: DataFrame, products: DataFrame, stock_levels: DataFrame
         F.count(F.lit(1)).alias("line_count"))
     joined = once.select("request_id", rate.alias("_rate")).join(sums, "request_id", "left")
     sub = round_money(F.coalesce(F.col("_sum"), F.lit(0.0)))
-    discount = round_money(sub * F.col("_rate") / F.lit(100.0))
+    discount = round_money(sub * (F.col("_rate") / F.lit(100.0)))
     tax = round_money(round_money(sub - discount) * F.lit(config.tax_rate))
     total = round_money(sub - discount + tax)
     return joined.select(

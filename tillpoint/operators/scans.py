@@ -40,28 +40,43 @@ def rank_within_groups(df: DataFrame, group: list[str], ts_col: str, tie_col: st
         "_bucket", "_before")
 
 
-def running_sums(df: DataFrame, group: list[str], order_col: str, values: dict[str, Column],
-                 bucket_width: int = 1 << 16) -> DataFrame:
-    """Adds, per group and in ascending `order_col`, the sum of each value over earlier rows.
+def running_values(df: DataFrame, group: list[str], order_col: str, values: dict[str, tuple[Column, str]],
+                   inclusive: bool = False, bucket_width: int = 1 << 16) -> DataFrame:
+    """Adds running sums or maxima per group in ascending `order_col`.
 
-    `values` maps an output column to the expression summed; each output excludes the
-    row itself. `order_col` must be a unique long within a group (such as an arrival
-    sequence). Rows are bucketed by `order_col // bucket_width`.
+    `values` maps an output column to (expression, "sum" or "max"). Without `inclusive`
+    each output covers the earlier rows only. `order_col` must be a unique long within a
+    group (such as an arrival sequence). Rows are bucketed by `order_col // bucket_width`;
+    sums are 0 and maxima null when no row qualifies.
     """
     keyed = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
-    keyed = keyed.withColumns({f"_v_{k}": v for k, v in values.items()})
-    part = keyed.groupBy(*group, "_bucket").agg(*[F.sum(f"_v_{k}").alias(f"_p_{k}") for k in values])
+    keyed = keyed.withColumns({f"_v_{k}": e for k, (e, _) in values.items()})
+    agg = {"sum": F.sum, "max": F.max}
+    part = keyed.groupBy(*group, "_bucket").agg(*[agg[h](f"_v_{k}").alias(f"_p_{k}") for k, (_, h) in values.items()])
     earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part.select(*group, "_bucket",
-                          *[F.coalesce(F.sum(f"_p_{k}").over(earlier), F.lit(0)).alias(f"_o_{k}") for k in values])
-    within = Window.partitionBy(*group, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+                          *[agg[h](f"_p_{k}").over(earlier).alias(f"_o_{k}") for k, (_, h) in values.items()])
+    last = 0 if inclusive else -1
+    within = Window.partitionBy(*group, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, last)
     out = keyed.join(offsets, [*group, "_bucket"], "inner")
-    out = out.withColumns({
-        k: F.col(f"_o_{k}") + F.coalesce(F.sum(f"_v_{k}").over(within), F.lit(0)) for k in values
-    })
+    cols = {}
+    for k, (_, how) in values.items():
+        inner = agg[how](f"_v_{k}").over(within)
+        if how == "sum":
+            cols[k] = F.coalesce(F.col(f"_o_{k}"), F.lit(0)) + F.coalesce(inner, F.lit(0))
+        else:
+            cols[k] = F.greatest(F.col(f"_o_{k}"), inner)
+    out = out.withColumns(cols)
     return out.drop("_bucket", *[f"_v_{k}" for k in values], *[f"_o_{k}" for k in values])
 
 
+def running_sums(df: DataFrame, group: list[str], order_col: str, values: dict[str, Column],
+                 bucket_width: int = 1 << 16) -> DataFrame:
+    """Adds, per group and in ascending `order_col`, the sum of each value over earlier rows."""
+    return running_values(df, group, order_col, {k: (v, "sum") for k, v in values.items()},
+                          inclusive=False, bucket_width=bucket_width)
+
+
 def ensure_checkpoint(spark: SparkSession) -> None:
     from tillpoint.session import checkpoint_dir
 

@@ -66,6 +66,7 @@ class StoreConfig:
     points_per_ten: int = 1
     session_hours: int = 24
     currency: str = "GHS"
+    payment_provider: str = "paygate"
     max_discount_percent: float = 50.0
     walk_in_name: str = "Walk-in Customer"
     fallback_email_domain: str = "checkout.example.com"

@@ -44,17 +44,18 @@ def with_cashier_name(sales: DataFrame, users: DataFrame, out_col: str = "cashie
 
 
 def recent_sales(sales: DataFrame, users: DataFrame, customers: DataFrame, k: int = 12,
-                 config: StoreConfig = DEFAULT_CONFIG) -> DataFrame:
+                 config: StoreConfig = DEFAULT_CONFIG, viewers: DataFrame | None = None) -> DataFrame:
     """The k newest sales each staff member may see, with names and method label.
 
     All non-cashiers see the same list, so it is computed once as a top-k and attached to
     each of them (k rows per viewer). Cashiers get a per-seller top-k; the row-number
-    filter lets Spark cut each group to k rows before the shuffle.
+    filter lets Spark cut each group to k rows before the shuffle. `viewers` (default:
+    every user) limits whose lists are built.
     """
     once = once_per_key(sales.select(*SALE_COLUMNS))
     order = [F.col("created_at").desc(), F.col("id").desc()]
     store_top = once.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    viewers = users.select(F.col("id").alias("viewer_id"), "role")
+    viewers = (users if viewers is None else viewers).select(F.col("id").alias("viewer_id"), "role")
     store_lists = viewers.filter(~is_cashier()).drop("role").join(F.broadcast(store_top), how="inner")
     per_seller = Window.partitionBy("cashier_id").orderBy(*order)
     seller_top = once.withColumn("rank", F.row_number().over(per_seller)).filter(F.col("rank") <= k)

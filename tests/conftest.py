@@ -16,10 +16,9 @@ def spark():
         extra={
             "spark.driver.memory": "8g",
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+            "spark.checkpoint.dir": os.environ.get("SPARK_CHECKPOINT_DIR") or os.path.join(scratch, "checkpoints"),
         },
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 

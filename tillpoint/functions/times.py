@@ -46,3 +46,8 @@ def days_before(ts: ColumnOrName, days: int) -> Column:
 
 def hours_after(ts: ColumnOrName, hours: int) -> Column:
     return to_col(ts) + F.make_dt_interval(F.lit(0), F.lit(hours))
+
+
+def utc_format(ts: ColumnOrName, fmt: str) -> Column:
+    """Formats a timestamp's UTC wall-clock time, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(to_col(ts), F.current_timezone()), fmt)

@@ -14,7 +14,7 @@ without walking requests one at a time:
 3. Repeat with the settled requests until none is undecided.
 
 The earliest undecided request always settles (its `low` equals its `high`), so every
-round makes progress. Refused requests drop out of the line set, and each round's state is
+round makes progress. Refused requests drop out of the running sums, and each round's state is
 checkpointed to the shared checkpoint folder so the lineage stays one round deep and a lost
 executor only recomputes the current round. Running sums are bucketed by `seq`
 (`scans.running_sums`), so a resource that appears in a large share of all requests is
@@ -69,6 +69,4 @@ def admit_in_order(spark: SparkSession, demands: DataFrame, capacity: DataFrame,
                                  .when(F.col("_fits"), F.lit(ADMITTED)).otherwise(F.lit(UNDECIDED)).alias("_new"))
         status = (status.join(decided, "request_id", "left")
                   .select("request_id", "seq", F.coalesce("_new", "status").alias("status"))).checkpoint()
-        lines = lines.join(status.filter(F.col("status") == REFUSED).select("request_id"), "request_id",
-                           "left_anti").checkpoint()
     return status.select("request_id", "seq", (F.col("status") == ADMITTED).alias("admitted"))

@@ -74,18 +74,23 @@ def constraint_audit(tables: Tables) -> DataFrame:
     Exact repeated rows count once. row_key is the row's first column; rule names carry
     the column, as in 'foreign_key:sale_items.product_id'.
     """
-    frames = {n: df.dropDuplicates() for n, df in tables.as_dict().items()}
+    raw = tables.as_dict()
+    # Key rules need exact copies removed first; row rules and references do not, because
+    # the final distinct folds the reports of copies into one.
+    frames = {n: df.dropDuplicates() for n, df in raw.items()}
     parts: list[DataFrame] = []
-    for name, df in frames.items():
+    for name, df in raw.items():
         key = TABLE_KEYS[name]
-        for col in df.columns:
-            if col not in NULLABLE.get(name, set()):
-                parts.append(_violations(df.filter(F.col(col).isNull()), name, f"not_null:{name}.{col}"))
-        shared = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(
+        # Row-level rules (not-null and checks) of one table in a single pass.
+        row_rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{name}.{c}"))
+                     for c in df.columns if c not in NULLABLE.get(name, set())]
+        row_rules += [F.when(F.coalesce(failed, F.lit(False)), F.lit(f"check:{name}.{c}")) for c, failed in _checks(name)]
+        broken = df.select(F.col(key).cast("string").alias("row_key"),
+                           F.explode(F.array_compact(F.array(*row_rules))).alias("rule"))
+        parts.append(broken.select(F.lit(name).alias("table_name"), "rule", "row_key"))
+        shared = frames[name].groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(
             (F.col("_n") > 1) & F.col(key).isNotNull())
         parts.append(_violations(shared, name, f"primary_key:{name}.{key}"))
-        for col, failed in _checks(name):
-            parts.append(_violations(df.filter(F.coalesce(failed, F.lit(False))), name, f"check:{name}.{col}"))
     for name, col, skip_nulls in UNIQUE_COLUMNS:
         df = frames[name]
         values = df.filter(F.col(col).isNotNull()) if skip_nulls else df
@@ -96,8 +101,8 @@ def constraint_audit(tables: Tables) -> DataFrame:
     parts.append(_violations(defaults.join(F.broadcast(several), how="left_semi"), "customers",
                              "unique:customers.is_default"))
     for child, col, parent, parent_key, nulls_ok in REFERENCES:
-        rows = frames[child].filter(F.col(col).isNotNull()) if nulls_ok else frames[child]
-        keys = frames[parent].select(F.col(parent_key).alias(col)).distinct()
+        rows = raw[child].filter(F.col(col).isNotNull()) if nulls_ok else raw[child]
+        keys = raw[parent].select(F.col(parent_key).alias(col)).distinct()
         parts.append(_violations(rows.join(keys, col, "left_anti"), child, f"foreign_key:{child}.{col}"))
     return reduce(DataFrame.unionByName, parts).distinct()
 

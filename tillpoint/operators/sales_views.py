@@ -23,19 +23,27 @@ SALE_COLUMNS = ("id", "sale_code", "cashier_id", "customer_id", "subtotal", "dis
 ITEM_TYPE = "array<struct<product_name:string,quantity:int,unit_price:decimal(10,2),line_total:decimal(12,2)>>"
 
 
-def with_customer_name(sales: DataFrame, customers: DataFrame, out_col: str = "customer_name") -> DataFrame:
+def with_customer_name(sales: DataFrame, customers: DataFrame, out_col: str = "customer_name",
+                       salt_buckets: int = 64) -> DataFrame:
     """Adds the name of each sale's customer (null when the id is null or unknown).
 
-    Sales of the walk-in customer meet its one-row frame by broadcast; the rest are
-    joined to the customers table by the planner's usual strategy.
+    The walk-in customer's sales are spread over `salt_buckets` join keys by a hash of the
+    sale id, and its one customer row is repeated once per key, so the hot key never
+    lands in a single task. The walk-in is found by a broadcast of its one-row frame.
+    `sales` must have `id` and `customer_id`.
     """
-    hot = default_customer(customers).select(F.col("id").alias("_hot_id"), F.col("name").alias("_hot_name"))
-    tagged = sales.join(F.broadcast(hot), F.col("customer_id") == F.col("_hot_id"), "left")
-    walk_in = tagged.filter(F.col("_hot_id").isNotNull()).withColumn(out_col, F.col("_hot_name"))
-    names = customers.select(F.col("id").alias("_cust_id"), F.col("name").alias(out_col))
-    others = (tagged.filter(F.col("_hot_id").isNull())
-              .join(names, F.col("customer_id") == F.col("_cust_id"), "left").drop("_cust_id"))
-    return walk_in.unionByName(others).drop("_hot_id", "_hot_name")
+    hot = F.broadcast(default_customer(customers).select(F.col("id").alias("_hot_id")))
+    tagged = sales.join(hot, F.col("customer_id") == F.col("_hot_id"), "left").withColumn(
+        "_salt", F.when(F.col("_hot_id").isNotNull(), F.pmod(F.xxhash64("id"), F.lit(salt_buckets))).otherwise(
+            F.lit(0).cast("long")))
+    salts = F.when(F.col("_hot_id").isNotNull(), F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
+                   ).otherwise(F.array(F.lit(0).cast("long")))
+    names = (customers.select(F.col("id").alias("_cust_id"), F.col("name").alias(out_col))
+             .join(hot, F.col("_cust_id") == F.col("_hot_id"), "left")
+             .select("_cust_id", out_col, F.explode(salts).alias("_cust_salt")))
+    joined = tagged.join(names, (F.col("customer_id") == F.col("_cust_id")) & (F.col("_salt") == F.col("_cust_salt")),
+                         "left")
+    return joined.drop("_hot_id", "_salt", "_cust_id", "_cust_salt")
 
 
 def with_cashier_name(sales: DataFrame, users: DataFrame, out_col: str = "cashier_name") -> DataFrame:

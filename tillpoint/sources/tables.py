@@ -28,8 +28,17 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def once_per_key(df: DataFrame, key: str | list[str] = "id") -> DataFrame:
-    """One row per key value; rows sharing a key are identical copies."""
-    return df.dropDuplicates([key] if isinstance(key, str) else list(key))
+    """One row per key value, for tables whose rows sharing a key are identical copies.
+
+    `df` must be a projection of such a table that keeps the key. Because copies agree
+    on every column, a plain `distinct` is exact here, and it plans as a hash aggregate
+    on the row (a key-only `dropDuplicates` would sort to pick a first value per key).
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"once_per_key needs the key columns {missing}")
+    return df.distinct()
 
 
 # Column defaults the store database fills on insert.

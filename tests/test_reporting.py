@@ -21,6 +21,9 @@ CASES = [
     (R.role_counts, R.ROLE_COUNTS_SQL),
     (R.daily_sales_history, R.DAILY_SALES_HISTORY_SQL),
     (R.accrue_loyalty, R.ACCRUE_LOYALTY_SQL),
+    (R.hourly_sales_profile, R.HOURLY_SALES_PROFILE_SQL),
+    (R.category_sales, R.CATEGORY_SALES_SQL),
+    (R.stock_cover, R.STOCK_COVER_SQL),
 ]
 
 

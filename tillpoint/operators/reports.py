@@ -224,3 +224,55 @@ def accrue_loyalty(sales: DataFrame, customers: DataFrame, config: StoreConfig =
     out = earned.join(members, "customer_id", "inner")
     return out.select("customer_id", "sales", "points_earned",
                       (F.col("loyalty_points").cast("long") + F.col("points_earned")).alias("new_balance"))
+
+
+def hourly_sales_profile(sales: DataFrame) -> DataFrame:
+    """Sales count and revenue per UTC weekday (1 = Sunday) and hour, for staffing plans."""
+    once = once_per_key(sales.select("id", "created_at", "total_amount"))
+    utc = F.to_utc_timestamp("created_at", F.current_timezone())
+    return once.groupBy(F.dayofweek(utc).alias("weekday"), F.hour(utc).alias("hour")).agg(
+        F.count(F.lit(1)).cast("long").alias("transactions"), _sum_amount(F.col("total_amount")).alias("revenue"))
+
+
+def category_key(c="category") -> F.Column:
+    """Category text folded to one key: trimmed, inner blanks collapsed, lower case."""
+    return F.lower(F.trim(F.regexp_replace(F.col(c), "\\\\s+", " ")))
+
+
+def category_sales(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and line revenue per product category (current catalog category, folded case and blanks).
+
+    Lines are aggregated per product first, so only one row per product meets the catalog;
+    lines without a product or with an unknown product fall under category 'unknown'.
+    """
+    lines = once_per_key(items.select("id", "product_id", "quantity", "line_total"))
+    per_product = lines.groupBy("product_id").agg(F.sum("quantity").alias("_units"), F.sum("line_total").alias("_rev"))
+    cats = products.select(F.col("id").alias("product_id"), category_key().alias("category"))
+    joined = per_product.join(cats, "product_id", "left").withColumn(
+        "category", F.coalesce("category", F.lit("unknown")))
+    return joined.groupBy("category").agg(
+        F.count("product_id").cast("long").alias("products"),
+        F.sum("_units").cast("long").alias("units"), _sum_amount(F.col("_rev")).alias("revenue"))
+
+
+def stock_cover(products: DataFrame, stock_levels: DataFrame, sales: DataFrame, items: DataFrame, as_of,
+                days: int = 28, cover_days: int = 7, config: StoreConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Days of stock left at the recent selling rate, and whether to reorder.
+
+    units_sold: units in sales of the `days` before `as_of` (bound excluded, `as_of`
+    included). days_of_cover = stock / (units_sold / days), null without recent sales.
+    reorder when stock is at or below the product's threshold or cover is under
+    `cover_days` days.
+    """
+    t = utc_timestamp(as_of)
+    recent = once_per_key(sales.select("id", "created_at").filter(
+        (F.col("created_at") <= t) & (F.col("created_at") > days_before(t, days)))).select(F.col("id").alias("sale_id"))
+    lines = once_per_key(items.select("id", "sale_id", "product_id", "quantity").filter(F.col("product_id").isNotNull()))
+    sold = lines.join(recent, "sale_id", "left_semi").groupBy(F.col("product_id").alias("id")).agg(
+        F.sum("quantity").cast("long").alias("units_sold"))
+    base = stock_of_products(products.select("id", "name"), stock_levels, config).join(sold, "id", "left")
+    units = F.coalesce("units_sold", F.lit(0)).cast("long")
+    cover = F.when(units > 0, F.round(F.col("stock") / (units / F.lit(float(days))), 1))
+    return base.select("id", "name", "stock", "threshold", units.alias("units_sold"), cover.alias("days_of_cover"),
+                       ((F.col("stock") <= F.col("threshold")) | F.coalesce(cover < cover_days, F.lit(False)))
+                       .alias("reorder"))

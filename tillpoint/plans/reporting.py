@@ -209,3 +209,50 @@ SELECT e.customer_id, e.sales::BIGINT AS sales, e.pts::BIGINT AS points_earned,
        (c.loyalty_points + e.pts)::BIGINT AS new_balance
 FROM e JOIN customers c ON c.id = e.customer_id WHERE NOT c.is_default
 """
+
+
+def hourly_sales_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Sales and revenue per UTC weekday and hour."""
+    return reports.hourly_sales_profile(_t(spark, location, "pos_sales"))
+
+
+def category_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Units and revenue per product category."""
+    return reports.category_sales(_t(spark, location, "sale_items"), _t(spark, location, "products"))
+
+
+def stock_cover(spark: SparkSession, location: str, as_of=DEFAULT_REPORT_TIME) -> DataFrame:
+    """Days of stock left at the last four weeks' selling rate, with a reorder flag."""
+    return reports.stock_cover(_t(spark, location, "products"), _t(spark, location, "stock_levels"),
+                               _t(spark, location, "pos_sales"), _t(spark, location, "sale_items"), as_of)
+
+
+HOURLY_SALES_PROFILE_SQL = f"""
+SELECT CAST(dayofweek(timezone('UTC', created_at)) + 1 AS INTEGER) AS weekday,
+       CAST(hour(timezone('UTC', created_at)) AS INTEGER) AS hour,
+       count(*)::BIGINT AS transactions, CAST(sum(total_amount) AS DECIMAL(22,2)) AS revenue
+FROM {_SALES_ONCE} s GROUP BY 1, 2
+"""
+
+CATEGORY_SALES_SQL = f"""
+WITH p AS (SELECT product_id, sum(quantity) AS u, sum(line_total) AS r FROM {_ITEMS_ONCE} i GROUP BY 1)
+SELECT coalesce(lower(trim(regexp_replace(c.category, '\\s+', ' ', 'g'))), 'unknown') AS category,
+       count(p.product_id)::BIGINT AS products, sum(p.u)::BIGINT AS units,
+       CAST(sum(p.r) AS DECIMAL(22,2)) AS revenue
+FROM p LEFT JOIN products c ON c.id = p.product_id GROUP BY 1
+"""
+
+STOCK_COVER_SQL = f"""
+WITH r AS (SELECT DISTINCT id FROM pos_sales
+           WHERE created_at <= {_ASOF} AND created_at > TIMESTAMPTZ '2026-03-03 18:00:00+00'),
+sold AS (SELECT i.product_id, sum(i.quantity) AS u FROM {_ITEMS_ONCE} i JOIN r ON r.id = i.sale_id
+         WHERE i.product_id IS NOT NULL GROUP BY 1),
+b AS (SELECT p.id, p.name, CAST(coalesce(s.quantity, 0) AS INTEGER) AS stock,
+             CAST(coalesce(s.low_stock_threshold, 6) AS INTEGER) AS threshold, coalesce(sold.u, 0)::BIGINT AS units_sold
+      FROM products p LEFT JOIN stock_levels s ON s.product_id = p.id LEFT JOIN sold ON sold.product_id = p.id)
+SELECT id, name, stock, threshold, units_sold,
+       CASE WHEN units_sold > 0 THEN round(stock / (units_sold / 28.0), 1) END AS days_of_cover,
+       stock <= threshold OR coalesce(CASE WHEN units_sold > 0 THEN round(stock / (units_sold / 28.0), 1) END < 7, false)
+         AS reorder
+FROM b
+"""

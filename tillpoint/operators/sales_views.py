@@ -138,10 +138,11 @@ def customer_history(sales: DataFrame, items: DataFrame, users: DataFrame) -> Da
     walk-in customer's large history is never sorted in a single task.
     """
     once = once_per_key(sales.select(*SALE_COLUMNS).filter(F.col("customer_id").isNotNull()))
+    keys = once.select("id", "customer_id", "created_at")
+    ranked = rank_within_groups(keys, ["customer_id"], "created_at", "id", out_col="recency").select("id", "recency")
     counts = sale_lines(items).select(F.col("sale_id").alias("id"), "item_count", "units")
-    rows = with_cashier_name(once.join(counts, "id", "left"), users)
-    ranked = rank_within_groups(rows, ["customer_id"], "created_at", "id", out_col="recency")
-    return ranked.select(
+    rows = with_cashier_name(once.join(ranked, "id", "inner").join(counts, "id", "left"), users)
+    return rows.select(
         "customer_id", F.col("id").alias("sale_id"), "sale_code", "created_at", "cashier_name",
         "subtotal", "discount_amount", "tax_amount", "total_amount",
         F.coalesce("item_count", F.lit(0)).cast("long").alias("item_count"),

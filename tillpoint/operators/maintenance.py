@@ -22,7 +22,7 @@ from tillpoint.functions.numbers import is_number, parse_integer, parse_number
 from tillpoint.functions.text import clean_text, has_inner_whitespace, normalize_key
 from tillpoint.operators.checkout import first_failure
 from tillpoint.operators.scans import running_values
-from tillpoint.sources.requests import json_field
+from tillpoint.sources.requests import body_field, with_parsed_body
 
 DEFAULT_ADJUST_NOTE = "Manual inventory update"
 PRODUCT_CREATED_NOTE = "Product created"
@@ -30,7 +30,8 @@ PRODUCT_EDITED_NOTE = "Product stock edited from catalog form"
 
 
 def body(key: str) -> Column:
-    return json_field("body", key)
+    """A field of the request body; the frame must carry `_body` (see `with_parsed_body`)."""
+    return body_field(key)
 
 
 def derived_id(kind: str, *cols: str) -> Column:
@@ -54,6 +55,7 @@ def adjust_inventory(requests: DataFrame, products: DataFrame, stock_levels: Dat
     request is the last 'set' at or before it (or the starting stock) plus the restocks
     since, computed with bucketed running sums and maxima per product.
     """
+    requests = with_parsed_body(requests)
     raw_qty = body("quantity")
     reqs = requests.select(
         "request_id", "seq", "actor_id", "ts",
@@ -122,6 +124,7 @@ def upsert_customers(requests: DataFrame, customers: DataFrame) -> tuple[DataFra
     and not the walk-in. Points are read as numbers (junk 0), rounded half up and floored
     at 0. When several accepted requests update one id, the highest seq wins.
     """
+    requests = with_parsed_body(requests)
     reqs = requests.select(
         "request_id", "seq", "ts", clean_text(body("id")).alias("_id"), clean_text(body("name")).alias("name"),
         clean_text(body("phone")).alias("phone"), normalize_key(body("email")).alias("email"),
@@ -163,6 +166,7 @@ def upsert_products(requests: DataFrame, products: DataFrame, stock_levels: Data
     stock and logs a 'create' movement; an update sets the stock and logs an 'adjustment'
     of the difference only when it changed, each update seeing the previous accepted one.
     """
+    requests = with_parsed_body(requests)
     price_raw = body("price")
     stock_raw = body("stock")
     reqs = requests.select(
@@ -245,6 +249,7 @@ def upsert_users(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, Data
     demoting an admin leaves at least one admin ('last_admin'). Demotions are admitted in
     seq order while admins remain; usernames are stored lower-cased.
     """
+    requests = with_parsed_body(requests)
     reqs = requests.select(
         "request_id", "seq", "ts", clean_text(body("id")).alias("_id"), clean_text(body("name")).alias("name"),
         normalize_key(body("username")).alias("username"), normalize_key(body("role")).alias("role"))
@@ -300,6 +305,7 @@ def delete_products(requests: DataFrame, products: DataFrame, items: DataFrame,
     Checks against the starting tables, first failure wins: the product has sale lines
     ('has_sales'); it does not exist ('not_found'). Deletes cascade to stock and ledger.
     """
+    requests = with_parsed_body(requests)
     reqs = requests.select("request_id", "seq", clean_text(body("id")).alias("product_id"))
     sold = items.filter(F.col("product_id").isNotNull()).select("product_id").distinct().withColumn("_sold", F.lit(True))
     known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
@@ -322,6 +328,7 @@ def delete_customers(requests: DataFrame, customers: DataFrame, sales: DataFrame
     Checks against the starting tables, first failure wins: not a customer
     ('not_found'); the walk-in ('walk_in'); has sales ('has_sales').
     """
+    requests = with_parsed_body(requests)
     reqs = requests.select("request_id", "seq", clean_text(body("id")).alias("customer_id"))
     known = customers.select(F.col("id").alias("customer_id"), F.coalesce("is_default", F.lit(False)).alias("_default"))
     buyers = sales.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct().withColumn(
@@ -346,6 +353,7 @@ def delete_users(requests: DataFrame, users: DataFrame, sales: DataFrame, ledger
     ('last_admin', counting admins removed by earlier accepted requests as gone). A later
     request for a user already deleted in the batch finds no user.
     """
+    requests = with_parsed_body(requests)
     reqs = requests.select("request_id", "seq", "actor_id", clean_text(body("id")).alias("user_id"))
     known = users.select(F.col("id").alias("user_id"), F.col("role").alias("_role"))
     active = (sales.select(F.col("cashier_id").alias("user_id"))
@@ -384,6 +392,7 @@ def sync_identities(requests: DataFrame, users: DataFrame) -> DataFrame:
     new name and username and keep role and created_at; new ids become cashiers created
     at the request time.
     """
+    requests = with_parsed_body(requests)
     meta = body("raw_user_meta_data")
     full_name = F.get_json_object(meta, "$.full_name")
     reqs = requests.select("seq", "ts", body("id").alias("id"), body("email").alias("email"),

@@ -17,15 +17,53 @@ from tillpoint.sources.tables import once_per_key
 RAW_CHECKOUT_FIELDS = ("customer_id", "discount_rate", "payment_method", "amount_tendered", "payment_reference")
 
 
+# Keys read from back-office request bodies, across all routes.
+BODY_KEYS = ("productId", "mode", "quantity", "note", "id", "name", "category", "supplier", "price", "stock",
+             "barcode", "description", "phone", "email", "address", "loyaltyPoints", "username", "role",
+             "raw_user_meta_data")
+
+# Keys read from provider verification payloads.
+PAYLOAD_KEYS = ("status", "reference", "transaction_reference", "amount", "currency", "channel", "paid_at", "paidAt")
+
+_CORRUPT = "_corrupt"
+
+
+def parse_object(c: str, keys) -> Column:
+    """One parse of a JSON text into a struct of its top-level `keys` as text.
+
+    Numbers and nested values come back as their JSON text; a text that is not a JSON
+    object sets the `_corrupt` field instead.
+    """
+    schema = ", ".join(f"`{k}` string" for k in (*keys, _CORRUPT))
+    return F.from_json(F.col(c), schema, {"columnNameOfCorruptRecord": _CORRUPT})
+
+
+def parsed_ok(parsed: Column) -> Column:
+    """True when the parsed text was a well-formed JSON object."""
+    return F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
+
+
 def json_object_ok(c: str) -> Column:
     """True when the text is a well-formed JSON object."""
-    text = F.col(c)
-    return F.coalesce(F.get_json_object(text, "$").isNotNull() & F.ltrim(text).startswith("{"), F.lit(False))
+    return parsed_ok(parse_object(c, ()))
 
 
 def json_field(c: str, key: str) -> Column:
     """Text of a top-level JSON key; null when absent, JSON null, or the text is not an object."""
-    return F.when(json_object_ok(c), F.get_json_object(F.col(c), f"$['{key}']"))
+    parsed = parse_object(c, (key,))
+    return F.when(parsed_ok(parsed), parsed[key])
+
+
+def with_parsed_body(requests: DataFrame) -> DataFrame:
+    """Adds `_body`, the request body parsed once, unless already present."""
+    if "_body" in requests.columns:
+        return requests
+    return requests.withColumn("_body", parse_object("body", BODY_KEYS))
+
+
+def body_field(key: str) -> Column:
+    """A body key of a frame prepared by `with_parsed_body`; null for bodies that are not JSON objects."""
+    return F.when(parsed_ok(F.col("_body")), F.col("_body")[key])
 
 
 def trimmed_or_null(c: Column) -> Column:
@@ -52,29 +90,31 @@ def ingest_gateway_feed(feed: DataFrame) -> DataFrame:
 
     `parsed` is false for payloads that are not JSON objects; their fields are null.
     """
-    once = feed.dropDuplicates()
-    ok = json_object_ok("payload")
-    ref = json_field("payload", "reference")
-    alt = json_field("payload", "transaction_reference")
+    once = feed.dropDuplicates().withColumn("_p", parse_object("payload", PAYLOAD_KEYS))
+    ok = parsed_ok(F.col("_p"))
+
+    def field(key):
+        return F.when(ok, F.col("_p")[key])
+
+    ref = field("reference")
+    alt = field("transaction_reference")
     reference = F.when(ref.isNull() | (ref == ""), F.coalesce(alt, ref)).otherwise(ref)
-    paid_at = F.coalesce(json_field("payload", "paid_at"), json_field("payload", "paidAt"))
-    currency = json_field("payload", "currency")
     return once.select(
         "requested_reference",
         ok.alias("parsed"),
-        trimmed_or_null(json_field("payload", "status")).alias("status"),
+        trimmed_or_null(field("status")).alias("status"),
         trimmed_or_null(reference).alias("reference"),
-        json_field("payload", "amount").try_cast("double").alias("amount"),
-        F.upper(trimmed_or_null(currency)).alias("currency"),
-        json_field("payload", "channel").alias("channel"),
-        paid_at.alias("paid_at"),
+        field("amount").try_cast("double").alias("amount"),
+        F.upper(trimmed_or_null(field("currency"))).alias("currency"),
+        field("channel").alias("channel"),
+        F.coalesce(field("paid_at"), field("paidAt")).alias("paid_at"),
         "received_at",
     )
 
 
 def admin_requests_for(requests: DataFrame, route: str) -> DataFrame:
-    """Back-office requests of one route, each request id once."""
-    return once_per_key(requests.filter(F.col("route") == route), "request_id")
+    """Back-office requests of one route, each request id once, with the body parsed (`_body`)."""
+    return with_parsed_body(once_per_key(requests.filter(F.col("route") == route), "request_id"))
 
 
 def coerce_admin_requests(requests: DataFrame) -> DataFrame:
@@ -83,11 +123,11 @@ def coerce_admin_requests(requests: DataFrame) -> DataFrame:
     Bodies that are not JSON give null fields. Numbers: '' or null read as 0, junk or
     infinite values are null; stock and quantity round half up.
     """
-    once = once_per_key(requests, "request_id")
-    ok = json_object_ok("body")
+    once = with_parsed_body(once_per_key(requests, "request_id"))
+    ok = parsed_ok(F.col("_body"))
 
     def field(key):
-        return json_field("body", key)
+        return body_field(key)
 
     def number(key):
         return F.when(ok, parse_number(field(key), None))

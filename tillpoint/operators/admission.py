@@ -62,10 +62,10 @@ def admit_in_order(spark: SparkSession, demands: DataFrame, capacity: DataFrame,
             "high": F.col("units"),
         }, bucket_width)
         undecided = summed.filter(F.col("status") == UNDECIDED)
-        verdict = undecided.groupBy("request_id").agg(
+        votes = undecided.groupBy("request_id").agg(
             F.max(F.col("low") + F.col("units") > F.col("capacity")).alias("_refuse"),
             F.min(F.col("high") + F.col("units") <= F.col("capacity")).alias("_fits"))
-        decided = verdict.select("request_id", F.when(F.col("_refuse"), F.lit(REFUSED))
+        decided = votes.select("request_id", F.when(F.col("_refuse"), F.lit(REFUSED))
                                  .when(F.col("_fits"), F.lit(ADMITTED)).otherwise(F.lit(UNDECIDED)).alias("_new"))
         status = (status.join(decided, "request_id", "left")
                   .select("request_id", "seq", F.coalesce("_new", "status").alias("status"))).checkpoint()

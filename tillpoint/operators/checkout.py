@@ -112,8 +112,11 @@ def resolve_customer(requests: DataFrame, customers: DataFrame) -> DataFrame:
     once = once_per_key(requests.select("request_id", "customer_id"), "request_id")
     target = once.select("request_id", clean_text("customer_id").alias("target"))
     known = customers.select(F.col("id").alias("target"), F.col("is_default").alias("_target_default"))
-    walk_in = default_customer(customers).select(F.col("id").alias("_walk_in_id"))
-    joined = (target.join(known, "target", "left").join(F.broadcast(walk_in), how="left"))
+    walk_in = F.broadcast(default_customer(customers).select(F.col("id").alias("_walk_in_id")))
+    # Blank targets (most walk-in sales) skip the customer join instead of sharing one key.
+    named = target.filter(F.col("target") != "").join(known, "target", "left")
+    blank = target.filter(F.col("target") == "").withColumn("_target_default", F.lit(None).cast("boolean"))
+    joined = named.unionByName(blank).join(walk_in, how="left")
     found = F.col("_target_default").isNotNull()
     return joined.select(
         "request_id",

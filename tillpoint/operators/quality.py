@@ -102,8 +102,12 @@ def constraint_audit(tables: Tables) -> DataFrame:
                              "unique:customers.is_default"))
     for child, col, parent, parent_key, nulls_ok in REFERENCES:
         rows = raw[child].filter(F.col(col).isNotNull()) if nulls_ok else raw[child]
+        # Distinct child keys meet the parent keys (hot keys collapse map-side); only the
+        # missing keys go back to the child rows.
         keys = raw[parent].select(F.col(parent_key).alias(col)).distinct()
-        parts.append(_violations(rows.join(keys, col, "left_anti"), child, f"foreign_key:{child}.{col}"))
+        missing = rows.select(col).distinct().join(keys, col, "left_anti")
+        orphans = rows.join(missing, rows[col].eqNullSafe(missing[col]), "left_semi")
+        parts.append(_violations(orphans, child, f"foreign_key:{child}.{col}"))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

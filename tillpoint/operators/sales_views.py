@@ -29,13 +29,14 @@ def with_customer_name(sales: DataFrame, customers: DataFrame, out_col: str = "c
 
     The walk-in customer's sales are spread over `salt_buckets` join keys by a hash of the
     sale id, and its one customer row is repeated once per key, so the hot key never
-    lands in a single task. The walk-in is found by a broadcast of its one-row frame.
-    `sales` must have `id` and `customer_id`.
+    lands in a single task; sales without a customer are spread the same way (they match
+    nothing). The walk-in is found by a broadcast of its one-row frame. `sales` must have
+    `id` and `customer_id`.
     """
     hot = F.broadcast(default_customer(customers).select(F.col("id").alias("_hot_id")))
+    spread = F.col("_hot_id").isNotNull() | F.col("customer_id").isNull()
     tagged = sales.join(hot, F.col("customer_id") == F.col("_hot_id"), "left").withColumn(
-        "_salt", F.when(F.col("_hot_id").isNotNull(), F.pmod(F.xxhash64("id"), F.lit(salt_buckets))).otherwise(
-            F.lit(0).cast("long")))
+        "_salt", F.when(spread, F.pmod(F.xxhash64("id"), F.lit(salt_buckets))).otherwise(F.lit(0).cast("long")))
     salts = F.when(F.col("_hot_id").isNotNull(), F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))
                    ).otherwise(F.array(F.lit(0).cast("long")))
     names = (customers.select(F.col("id").alias("_cust_id"), F.col("name").alias(out_col))

@@ -15,6 +15,7 @@ delivery repeated in a later file) are skipped.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,14 @@ def checkout_batch_writer(spark: SparkSession, location: str, work_dir: str):
         return join_path(work_dir, name, f"batch={batch_id}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch feeds seven writes; keep it for their duration only.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
             stock, customers = initial["stock_levels"], initial["customers"]
             used, done = initial["payments"], spark.createDataFrame([], "request_id string")

@@ -107,3 +107,40 @@ def test_bulk_seed_load_only_into_empty_target(spark, sf001, scratch_dir):
 
 def data_dir_odd():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+def test_small_operator_options(spark, sf001):
+    from tillpoint.functions.ids import http_url, payment_reference, sale_code
+    from tillpoint.operators.catalog import backfill_inventory
+    from tillpoint.operators.maintenance import sync_identities
+    from tillpoint.operators.sales_views import customer_history
+
+    # Made-up rows: URLs with good and bad schemes, ids and times for derived codes.
+    df = spark.createDataFrame([(" https://pos.example/cb ", "r1"), ("ftp://x", "r2"), ("not a url", "r3")],
+                               "url string, rid string")
+    got = {r.rid: r.u for r in df.select("rid", http_url("url").alias("u")).collect()}
+    assert got == {"r1": "https://pos.example/cb", "r2": None, "r3": None}
+    ts = spark.createDataFrame([("2026-04-01 10:20:30", "k")], "t string, k string").select(
+        F.to_timestamp("t").alias("t"), "k")
+    row = ts.select(sale_code("t", "k").alias("c"), payment_reference("t", "k").alias("p")).first()
+    assert row.c.startswith("SALE-20260401102030-") and len(row.c) == 32
+    assert row.p.startswith("PS-") and row.p == row.p.upper() and len(row.p.split("-")[2]) == 6
+
+    products = read_table(spark, sf001, "products").withColumn("legacy", F.lit(-3))
+    levels = read_table(spark, sf001, "stock_levels")
+    added = backfill_inventory(products, levels, legacy_quantity="legacy").filter("added").collect()
+    assert added and all(r.quantity == 0 for r in added)
+
+    users = read_table(spark, sf001, "users")
+    reqs = read_table(spark, sf001, "admin_requests").filter(F.col("route") == "identity_sync")
+    up = {r.id: r for r in sync_identities(reqs, users).collect()}
+    back = {r.id: r for r in sync_identities(reqs, users, mode="backfill").collect()}
+    assert set(up) == set(back)
+    for u in users.collect():
+        assert back[u.id].name == u.name and back[u.id].username == u.username
+
+    sales = read_table(spark, sf001, "pos_sales")
+    one = sales.filter(F.col("customer_id").isNotNull()).select("customer_id").limit(1)
+    hist = customer_history(sales, read_table(spark, sf001, "sale_items"), users, one).collect()
+    assert hist and len({r.customer_id for r in hist}) == 1
+    assert sorted(r.recency for r in hist) == list(range(1, len(hist) + 1))

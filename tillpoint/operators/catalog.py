@@ -60,16 +60,20 @@ def barcode_lookup(scans: DataFrame, products: DataFrame) -> DataFrame:
     return keyed_scans.join(keyed_products, "_key", "inner").select("barcode", "product_id", "name", "price")
 
 
-def backfill_inventory(products: DataFrame, stock_levels: DataFrame,
-                       config: StoreConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Stock rows for every product: existing rows unchanged, missing ones at 0 with the default threshold.
+def backfill_inventory(products: DataFrame, stock_levels: DataFrame, config: StoreConfig = DEFAULT_CONFIG,
+                       legacy_quantity: str | None = None) -> DataFrame:
+    """Stock rows for every product: existing rows unchanged, missing ones added with the default threshold.
 
-    Stock rows of unknown products are kept as they are.
+    A missing row starts at 0, or, when `legacy_quantity` names a stock column still on
+    the products table, at that value (null and negatives read as 0). Stock rows of
+    unknown products are kept as they are.
     """
     existing = stock_levels.select("product_id", "quantity", "low_stock_threshold", F.lit(False).alias("added"))
-    missing = (products.select(F.col("id").alias("product_id"))
+    start = (F.greatest(F.coalesce(F.col(legacy_quantity).cast("int"), F.lit(0)), F.lit(0)) if legacy_quantity
+             else F.lit(0)).alias("_start")
+    missing = (products.select(F.col("id").alias("product_id"), start)
                .join(stock_levels.select("product_id"), "product_id", "left_anti")
-               .select("product_id", F.lit(0).cast("int").alias("quantity"),
+               .select("product_id", F.col("_start").cast("int").alias("quantity"),
                        F.lit(config.low_stock_threshold).cast("int").alias("low_stock_threshold"),
                        F.lit(True).alias("added")))
     return existing.unionByName(missing)

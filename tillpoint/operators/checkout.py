@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.config import DEFAULT_CONFIG, GATEWAY_METHODS, StoreConfig
+from tillpoint.functions.ids import http_url, payment_reference
 from tillpoint.functions.labels import is_known_payment_method
 from tillpoint.functions.money import round_money, to_minor_units
 from tillpoint.functions.numbers import clamp, parse_number, round_half_up
@@ -253,32 +254,36 @@ def verify_payments(totals: DataFrame, headers: DataFrame, verifications: DataFr
 
 
 def payment_requests(totals: DataFrame, headers: DataFrame, customers_of_requests: DataFrame,
-                     customers: DataFrame, config: StoreConfig = DEFAULT_CONFIG) -> DataFrame:
+                     customers: DataFrame, config: StoreConfig = DEFAULT_CONFIG,
+                     callback_url: str | None = None) -> DataFrame:
     """Gateway payloads for card and mobile-money baskets; nothing is sent.
 
     amount: the total in minor units (must be > 0); currency: the store's; reference:
     the trimmed requested one, or one derived from the request when blank; email: the
     customer's, else an address made from the slugged reference, marked 'generated'.
+    A `callback_url` is included when given; a payload is valid only if the URL parses
+    with http or https.
     """
     heads = gateway_requests(headers).select("request_id", "ts", "payment_method", "payment_reference")
     rows = (heads.join(totals.select("request_id", "total_amount"), "request_id", "inner")
             .join(customers_of_requests.select("request_id", "customer_id"), "request_id", "left")
             .join(customers.select(F.col("id").alias("customer_id"), F.col("email").alias("_email")),
                   "customer_id", "left"))
-    derived = F.upper(F.concat(F.lit("PS-"), F.unix_millis("ts").cast("string"), F.lit("-"),
-                               F.substring(F.md5(F.concat(F.lit("payment:"), F.col("request_id"))), 1, 6)))
+    derived = payment_reference("ts", "request_id")
     reference = F.when(F.col("payment_reference") != "", F.col("payment_reference")).otherwise(derived)
     email = clean_text("_email")
     generated = F.concat(F.lit("checkout+"), F.coalesce(F.nullif(slug(reference), F.lit("")), F.lit("walk-in")),
                          F.lit("@" + config.fallback_email_domain))
     amount = to_minor_units("total_amount")
+    callback = http_url(F.lit(callback_url)) if callback_url else F.lit(None).cast("string")
+    url_ok = F.lit(True) if not callback_url else callback.isNotNull()
     out = rows.select(
         "request_id", reference.alias("reference"), amount.alias("amount"), F.lit(config.currency).alias("currency"),
         F.when(email != "", email).otherwise(generated).alias("email"),
         F.when(email != "", "customer").otherwise("generated").alias("email_source"),
-        "payment_method", (amount > 0).alias("valid"))
+        "payment_method", callback.alias("callback_url"), ((amount > 0) & url_ok).alias("valid"))
     payload = F.to_json(F.struct(
-        "email", "amount", "currency", "reference",
+        "email", "amount", "currency", "reference", "callback_url",
         F.struct(F.col("payment_method"), F.col("email_source").alias("checkout_email_source")).alias("metadata")))
     return out.withColumn("payload", payload)
 

@@ -384,14 +384,16 @@ def delete_users(requests: DataFrame, users: DataFrame, sales: DataFrame, ledger
             sessions.join(gone, "user_id", "left_anti"))
 
 
-def sync_identities(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """Staff accounts after syncing identity records (mode upsert).
+def sync_identities(requests: DataFrame, users: DataFrame, mode: str = "upsert") -> DataFrame:
+    """Staff accounts after syncing identity records.
 
     Per identity id the highest seq wins. name = full_name from the record's metadata
-    when present and not blank, else the e-mail; username = the e-mail. Known ids get the
-    new name and username and keep role and created_at; new ids become cashiers created
-    at the request time.
+    when present and not blank, else the e-mail; username = the e-mail. New ids become
+    cashiers created at the request time. In `upsert` mode known ids get the new name and
+    username and keep role and created_at; in `backfill` mode known ids stay as they are.
     """
+    if mode not in ("upsert", "backfill"):
+        raise ValueError(f"unknown identity sync mode {mode!r}")
     requests = with_parsed_body(requests)
     meta = body("raw_user_meta_data")
     full_name = F.get_json_object(meta, "$.full_name")
@@ -401,6 +403,8 @@ def sync_identities(requests: DataFrame, users: DataFrame) -> DataFrame:
         F.max_by(F.struct("email", "_full", "ts"), "seq").alias("_r"))
     latest = latest.select("id", F.coalesce("_r._full", "_r.email").alias("_name"),
                            F.col("_r.email").alias("_username"), F.col("_r.ts").alias("_ts"))
+    if mode == "backfill":
+        latest = latest.join(users.select("id"), "id", "left_anti")
     merged = users.join(latest, "id", "full")
     return merged.select(
         "id", F.when(F.col("_ts").isNotNull(), F.col("_name")).otherwise(F.col("name")).alias("name"),

@@ -132,13 +132,17 @@ def receipts(sales: DataFrame, items: DataFrame, customers: DataFrame, users: Da
         F.coalesce(F.col("items"), empty).alias("items"))
 
 
-def customer_history(sales: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
+def customer_history(sales: DataFrame, items: DataFrame, users: DataFrame,
+                     customer_ids: DataFrame | None = None) -> DataFrame:
     """Every sale of a known customer with cashier name, line count, units and recency rank.
 
     Recency (1 = newest) is ranked per customer with the bucketed exact ranking, so the
-    walk-in customer's large history is never sorted in a single task.
+    walk-in customer's large history is never sorted in a single task. `customer_ids`
+    (a frame with `customer_id`) limits the history to those customers by a semi join.
     """
     once = once_per_key(sales.select(*SALE_COLUMNS).filter(F.col("customer_id").isNotNull()))
+    if customer_ids is not None:
+        once = once.join(customer_ids.select("customer_id").distinct(), "customer_id", "left_semi")
     keys = once.select("id", "customer_id", "created_at")
     ranked = rank_within_groups(keys, ["customer_id"], "created_at", "id", out_col="recency").select("id", "recency")
     counts = sale_lines(items).select(F.col("sale_id").alias("id"), "item_count", "units")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.config import DEFAULT_CONFIG, GATEWAY_METHODS, StoreConfig
-from tillpoint.functions.times import utc_format
+from tillpoint.functions.ids import sale_code
 from tillpoint.operators import checkout as co
 from tillpoint.operators.admission import admit_in_order
 from tillpoint.operators.maintenance import derived_id
@@ -70,12 +70,6 @@ class CheckoutResult:
                 "customers": self.customers, "rejects": self.rejects}
 
 
-def sale_code(ts: str, key: str) -> F.Column:
-    """SALE-<UTC yyyyMMddHHmmss>-<12 upper-case hex digits derived from the key>."""
-    return F.concat(F.lit("SALE-"), utc_format(ts, "yyyyMMddHHmmss"), F.lit("-"),
-                    F.upper(F.substring(F.md5(F.concat(F.lit("code:"), F.col(key))), 1, 12)))
-
-
 def run_checkout(spark: SparkSession, state: CheckoutState, requests: DataFrame, verifications: DataFrame,
                  config: StoreConfig = DEFAULT_CONFIG) -> CheckoutResult:
     """Runs the checkout over `requests` (raw rows, repeats allowed) against `state`.

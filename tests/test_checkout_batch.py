@@ -65,3 +65,15 @@ def test_reasons_on_made_up_requests(spark, sf001):
     out = {r.request_id: r.reason for r in run_checkout(spark, state, reqs, feed).outcomes.collect()}
     assert out == {"a": "unknown_cashier", "b": "empty_basket", "c": "unknown_product", "d": None,
                    "e": "out_of_stock", "f": "out_of_stock", "g": "out_of_stock"}
+
+
+def test_batch_laws_on_odd_tables(spark, scratch_dir):
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    out = checkout_batch(spark, odd, output=scratch_dir).collect()
+    distinct = read_table(spark, odd, "checkout_requests").select("request_id").distinct().count()
+    assert len(out) == len({r.request_id for r in out}) == distinct
+    stock = spark.read.parquet(f"{scratch_dir}/stock_levels.parquet")
+    assert stock.filter(F.col("quantity") < 0).count() == 0
+    assert spark.read.parquet(f"{scratch_dir}/pos_sales_appended.parquet").count() == \
+        sum(1 for r in out if r.status == "accepted")

@@ -146,16 +146,25 @@ def sale_totals(priced: DataFrame, headers: DataFrame, config: StoreConfig = DEF
         safe_amount(total).alias("total_amount"))
 
 
+def tender_columns(total_col: str = "total_amount") -> dict[str, F.Column]:
+    """Tender rule as columns over a frame with payment_method, tendered_raw and the total.
+
+    Cash must cover the total and earns change; other methods tender exactly the total.
+    """
+    total = F.col(total_col).cast("double")
+    tendered = F.when(F.col("payment_method") == "cash", F.col("tendered_raw")).otherwise(total)
+    return {"tendered": safe_amount(tendered), "change_due": safe_amount(round_money(F.greatest(tendered - total,
+                                                                                                 F.lit(0.0)))),
+            "covered": tendered >= total}
+
+
 def settle_tender(totals: DataFrame, headers: DataFrame) -> DataFrame:
     """Tender and change per priced basket: cash must cover the total; other methods pay it exactly."""
     joined = totals.select("request_id", "total_amount").join(
         headers.select("request_id", "payment_method", "tendered_raw"), "request_id", "inner")
-    total = F.col("total_amount").cast("double")
-    tendered = F.when(F.col("payment_method") == "cash", F.col("tendered_raw")).otherwise(total)
-    change = round_money(F.greatest(tendered - total, F.lit(0.0)))
-    return joined.select(
-        "request_id", F.col("total_amount").alias("total"), safe_amount(tendered).alias("tendered"),
-        safe_amount(change).alias("change_due"), (tendered >= total).alias("covered"))
+    cols = tender_columns()
+    return joined.select("request_id", F.col("total_amount").alias("total"), cols["tendered"].alias("tendered"),
+                         cols["change_due"].alias("change_due"), cols["covered"].alias("covered"))
 
 
 def cart_quote(requests: DataFrame, products: DataFrame, stock_levels: DataFrame,
@@ -222,6 +231,27 @@ VERIFY_REASONS = ("missing_reference", "not_successful", "reference_mismatch", "
                   "currency_mismatch")
 
 
+def gateway_columns(config: StoreConfig = DEFAULT_CONFIG) -> dict[str, F.Column]:
+    """Verification rule as columns over a frame with the request's payment_method,
+    payment_reference and total_amount and the verification's status, reference, amount,
+    currency and channel (null when there is none).
+
+    reason: the first failed check (null when verified); amount_unit: which unit of the
+    total the amount matched; provider_channel: the channel, else the payment method.
+    """
+    total = F.col("total_amount").cast("double")
+    minor = F.col("amount") == to_minor_units(total).cast("double")
+    major = F.col("amount") == total
+    reason = (F.when(F.col("payment_reference") == "", "missing_reference")
+              .when(F.coalesce(F.col("status"), F.lit("")) != "success", "not_successful")
+              .when(F.coalesce(F.col("reference"), F.lit("")) != F.col("payment_reference"), "reference_mismatch")
+              .when(~F.coalesce(minor | major, F.lit(False)), "amount_mismatch")
+              .when(F.coalesce(F.col("currency"), F.lit("")) != config.currency, "currency_mismatch"))
+    unit = F.when(F.coalesce(minor, F.lit(False)), "minor").when(F.coalesce(major, F.lit(False)), "major")
+    channel = F.coalesce(F.when(clean_text("channel") != "", clean_text("channel")), F.col("payment_method"))
+    return {"reason": reason, "amount_unit": unit, "provider_channel": channel}
+
+
 def verify_payments(totals: DataFrame, headers: DataFrame, verifications: DataFrame,
                     config: StoreConfig = DEFAULT_CONFIG) -> DataFrame:
     """Checks each card or mobile-money basket against the provider's verification.
@@ -236,21 +266,12 @@ def verify_payments(totals: DataFrame, headers: DataFrame, verifications: DataFr
     rows = heads.join(totals.select("request_id", "total_amount"), "request_id", "inner")
     latest = latest_verifications(verifications).withColumnRenamed("requested_reference", "payment_reference")
     rows = rows.join(latest, "payment_reference", "left")
-    total = F.col("total_amount").cast("double")
-    minor = F.col("amount") == to_minor_units(total).cast("double")
-    major = F.col("amount") == total
-    reason = (F.when(F.col("payment_reference") == "", "missing_reference")
-              .when(F.coalesce(F.col("status"), F.lit("")) != "success", "not_successful")
-              .when(F.coalesce(F.col("reference"), F.lit("")) != F.col("payment_reference"), "reference_mismatch")
-              .when(~F.coalesce(minor | major, F.lit(False)), "amount_mismatch")
-              .when(F.coalesce(F.col("currency"), F.lit("")) != config.currency, "currency_mismatch"))
-    unit = F.when(F.coalesce(minor, F.lit(False)), "minor").when(F.coalesce(major, F.lit(False)), "major")
-    channel = F.coalesce(F.when(clean_text("channel") != "", clean_text("channel")), F.col("payment_method"))
+    cols = gateway_columns(config)
     return rows.select(
         "request_id", "payment_method", F.col("payment_reference").alias("reference"), "total_amount",
-        reason.isNull().alias("verified"), reason.alias("reason"), unit.alias("amount_unit"),
-        F.col("status").alias("provider_status"), channel.alias("provider_channel"),
-        F.col("paid_at").alias("provider_paid_at"))
+        cols["reason"].isNull().alias("verified"), cols["reason"].alias("reason"),
+        cols["amount_unit"].alias("amount_unit"), F.col("status").alias("provider_status"),
+        cols["provider_channel"].alias("provider_channel"), F.col("paid_at").alias("provider_paid_at"))
 
 
 def payment_requests(totals: DataFrame, headers: DataFrame, customers_of_requests: DataFrame,

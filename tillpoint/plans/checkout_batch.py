@@ -76,25 +76,36 @@ def run_checkout(spark: SparkSession, state: CheckoutState, requests: DataFrame,
 
     `verifications` are parsed provider verifications (see `ingest_gateway_feed`).
     """
-    heads = co.checkout_headers(requests, config)
-    lines = co.basket_lines(requests)
+    # Headers, clean lines and priced lines feed every later stage; each is computed once
+    # and checkpointed (request-sized) instead of being re-derived in every branch.
+    heads = co.checkout_headers(requests, config).checkpoint()
+    lines = co.basket_lines(requests).checkpoint()
     priced, unknown = co.price_lines(lines, state.products)
+    priced = priced.checkpoint()
     totals = co.sale_totals(priced, heads, config)
-    tender = co.settle_tender(totals, heads)
     customer = co.resolve_customer(requests, state.customers)
-    verified = co.verify_payments(totals, heads, verifications, config)
+    latest = co.latest_verifications(verifications).withColumnRenamed("requested_reference", "payment_reference")
     recorded = state.payments.filter(F.col("provider_reference").isNotNull()).select(
         F.col("provider_reference").alias("payment_reference")).distinct().withColumn("_recorded", F.lit(True))
     staff = state.users.select(F.col("id").alias("actor_id"), F.lit(True).alias("_staff"))
     line_counts = lines.groupBy("request_id").agg(F.count(F.lit(1)).alias("_lines"))
 
-    f = (heads.join(staff, "actor_id", "left").join(line_counts, "request_id", "left")
+    # One frame of every request with its totals, joined once to each lookup; the tender
+    # and gateway rules are column expressions over it.
+    base = heads.join(totals.drop("discount_rate"), "request_id", "left")
+    f = (base.join(staff, "actor_id", "left").join(line_counts, "request_id", "left")
          .join(unknown.withColumn("_unknown", F.lit(True)), "request_id", "left")
-         .join(tender.select("request_id", "covered", "tendered", "change_due"), "request_id", "left")
          .join(customer, "request_id", "left")
-         .join(verified.select("request_id", F.col("reason").alias("_gateway_reason"), "provider_status",
-                               "provider_channel", "provider_paid_at", "amount_unit"), "request_id", "left")
+         .join(latest.select("payment_reference", "status", "reference", "amount", "currency", "channel", "paid_at"),
+               "payment_reference", "left")
          .join(recorded, "payment_reference", "left"))
+    tender = co.tender_columns()
+    check = co.gateway_columns(config)
+    f = f.withColumns({
+        "tendered": tender["tendered"], "change_due": tender["change_due"], "covered": tender["covered"],
+        "_gateway_reason": check["reason"], "amount_unit": check["amount_unit"],
+        "provider_channel": check["provider_channel"], "provider_status": F.col("status"),
+        "provider_paid_at": F.col("paid_at")})
     gateway = F.col("payment_method").isin(*GATEWAY_METHODS)
     static = co.first_failure(
         (F.col("_staff").isNull(), "unknown_cashier"),
@@ -139,7 +150,7 @@ def run_checkout(spark: SparkSession, state: CheckoutState, requests: DataFrame,
                                                                     derived_id("sale", "request_id")))
     f = f.withColumn("sale_code", F.when(F.col("reason").isNull(), sale_code("ts", "request_id"))).checkpoint()
 
-    ok = f.filter(F.col("reason").isNull()).join(totals.drop("discount_rate"), "request_id", "inner")
+    ok = f.filter(F.col("reason").isNull())
     sales = ok.select(
         "sale_id", "sale_code", F.col("actor_id").alias("cashier_id"), "customer_id", "subtotal", "discount_rate",
         "discount_amount", F.lit(config.tax_rate).cast(TAX_FRACTION).alias("tax_rate"), "tax_amount",
@@ -179,12 +190,9 @@ def run_checkout(spark: SparkSession, state: CheckoutState, requests: DataFrame,
               .agg((F.sum(F.floor(F.col("total_amount") / 10)) * config.points_per_ten).alias("_earned")))
     customers = state.customers.join(earned.withColumnRenamed("customer_id", "id"), "id", "left").withColumn(
         "loyalty_points", (F.col("loyalty_points") + F.coalesce("_earned", F.lit(0))).cast("int")).drop("_earned")
-    outcomes = f.select("request_id", "seq",
-                        F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
-                        "reason", "sale_id", "sale_code",
-                        F.col("request_id").alias("_r")).join(
-        totals.select(F.col("request_id").alias("_r"), "total_amount"), "_r", "left").drop("_r")
-    outcomes = outcomes.withColumn("total_amount", F.when(F.col("status") == "accepted", F.col("total_amount")))
+    accepted = F.col("reason").isNull()
+    outcomes = f.select("request_id", "seq", F.when(accepted, "accepted").otherwise("rejected").alias("status"),
+                        "reason", "sale_id", "sale_code", F.when(accepted, F.col("total_amount")).alias("total_amount"))
     rejects = outcomes.filter(F.col("status") == "rejected").select("request_id", "seq", "reason")
     return CheckoutResult(outcomes, sales, items, payments, stock, ledger, customers, rejects)
 

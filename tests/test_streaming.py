@@ -78,5 +78,12 @@ def test_checkout_stream_equals_batch_and_skips_repeats(spark, sf001, scratch_di
     # The first file delivered again: its requests must not be processed twice.
     os.link(paths[0], os.path.join(source, "checkout_requests-002.parquet"))
     streamed = {r.request_id: (r.status, r.reason) for r in run_checkout_stream(spark, source, sf001, work).collect()}
-    batch = {r.request_id: (r.status, r.reason) for r in checkout_batch(spark, sf001).collect()}
+    batch = {r.request_id: (r.status, r.reason) for r in checkout_batch(spark, sf001, output=os.path.join(
+        scratch_dir, "batch-out")).collect()}
     assert streamed == batch
+    # Points carried by the stream equal the batch run's.
+    from tillpoint.streaming.checkout import current_customers
+    carried = {r.id: r.loyalty_points for r in current_customers(spark, sf001, work).collect()}
+    written = {r.id: r.loyalty_points for r in spark.read.parquet(
+        os.path.join(scratch_dir, "batch-out", "customers.parquet")).collect()}
+    assert carried == written

@@ -62,6 +62,7 @@ class CheckoutResult:
     ledger: DataFrame
     customers: DataFrame
     rejects: DataFrame
+    points: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
         return {"outcomes": self.outcomes, "pos_sales_appended": self.sales,
@@ -194,7 +195,8 @@ def run_checkout(spark: SparkSession, state: CheckoutState, requests: DataFrame,
     outcomes = f.select("request_id", "seq", F.when(accepted, "accepted").otherwise("rejected").alias("status"),
                         "reason", "sale_id", "sale_code", F.when(accepted, F.col("total_amount")).alias("total_amount"))
     rejects = outcomes.filter(F.col("status") == "rejected").select("request_id", "seq", "reason")
-    return CheckoutResult(outcomes, sales, items, payments, stock, ledger, customers, rejects)
+    points = earned.select("customer_id", F.col("_earned").cast("long").alias("points"))
+    return CheckoutResult(outcomes, sales, items, payments, stock, ledger, customers, rejects, points)
 
 
 def load_state(spark: SparkSession, location: str) -> CheckoutState:

@@ -3,9 +3,11 @@
 Each micro-batch runs the whole batch checkout (`plans.checkout_batch.run_checkout`)
 against the state the previous micro-batch left:
 
-- stock levels and customer points: a snapshot per batch, `state/v=<id>`;
-- payments (for used gateway references) and processed request ids: append-only folders
-  partitioned by batch id, read with `batch < id` so only earlier batches count.
+- stock levels: a snapshot per batch, `state/v=<id>`;
+- payments (for used gateway references), processed request ids and loyalty points
+  earned: append-only folders partitioned by batch id, read with `batch < id` so only
+  earlier batches count. Points never affect a checkout decision, so the customers
+  table is not rewritten per batch; `current_customers` adds the earned points to it.
 
 A batch reads only what earlier batches wrote and writes only under its own id, and all
 ids derive from request ids, so when Spark replays a batch after a stop or failure it
@@ -52,24 +54,23 @@ def checkout_batch_writer(spark: SparkSession, location: str, work_dir: str):
             batch.unpersist()
 
     def _apply(batch: DataFrame, batch_id: int) -> None:
+        customers = initial["customers"]
         if batch_id == 0:
-            stock, customers = initial["stock_levels"], initial["customers"]
+            stock = initial["stock_levels"]
             used, done = initial["payments"], spark.createDataFrame([], "request_id string")
         else:
             prev = join_path(work_dir, "state", f"v={batch_id - 1}")
             stock = spark.read.parquet(join_path(prev, "stock_levels.parquet"))
-            customers = spark.read.parquet(join_path(prev, "customers.parquet"))
             used = initial["payments"].unionByName(_earlier(spark, join_path(work_dir, "payments"), batch_id))
             done = _earlier(spark, join_path(work_dir, "outcomes"), batch_id).select("request_id")
         fresh = once_per_key(batch, "request_id").join(done, "request_id", "left_anti")
         state = CheckoutState(initial["users"], customers, initial["products"], stock, used)
         result = run_checkout(spark, state, fresh, feed)
         for name, df in (("outcomes", result.outcomes), ("payments", result.payments), ("sales", result.sales),
-                         ("sale_items", result.sale_items), ("ledger", result.ledger)):
+                         ("sale_items", result.sale_items), ("ledger", result.ledger), ("points", result.points)):
             df.write.mode("overwrite").parquet(part(name, batch_id))
         here = join_path(work_dir, "state", f"v={batch_id}")
         result.stock_levels.write.mode("overwrite").parquet(join_path(here, "stock_levels.parquet"))
-        result.customers.write.mode("overwrite").parquet(join_path(here, "customers.parquet"))
 
     return apply
 
@@ -89,6 +90,15 @@ def run_checkout_stream(spark: SparkSession, source: str, location: str, work_di
     return outcomes.select(*[F.col(f.name).cast(f.dataType) for f in spark.createDataFrame([], OUTCOMES_SCHEMA).schema])
 
 
+def current_customers(spark: SparkSession, location: str, work_dir: str) -> DataFrame:
+    """Customers of `location` with the loyalty points earned by the processed micro-batches added."""
+    earned = (spark.read.parquet(join_path(work_dir, "points")).groupBy(F.col("customer_id").alias("id"))
+              .agg(F.sum("points").alias("_earned")))
+    customers = read_table(spark, location, "customers")
+    return customers.join(earned, "id", "left").withColumn(
+        "loyalty_points", (F.col("loyalty_points") + F.coalesce("_earned", F.lit(0))).cast("int")).drop("_earned")
+
+
 def stream_checkout(spark: SparkSession, location: str, work_dir: str | None = None) -> DataFrame:
     """Checkout of the request files under `location`, read as a stream."""
     return run_checkout_stream(spark, location, location, work_dir or new_work_dir(spark, "checkout"))

@@ -16,7 +16,13 @@ without walking requests one at a time:
 The earliest undecided request always settles (its `low` equals its `high`), so every
 round makes progress. Refused requests drop out of the running sums, and each round's state is
 checkpointed to the shared checkpoint folder so the lineage stays one round deep and a lost
-executor only recomputes the current round. Running sums are bucketed by `seq`
+executor only recomputes the current round.
+
+Every few rounds the line set is compressed: a resource with no undecided line left is
+dropped, and on the others the admitted demand that precedes the first undecided line is
+folded into the remaining capacity. Both are exact, because everything folded comes
+before every line still undecided on that resource, so later rounds only touch the
+contested tails. Running sums are bucketed by `seq`
 (`scans.running_sums`), so a resource that appears in a large share of all requests is
 never sorted in a single task.
 """
@@ -49,6 +55,7 @@ def admit_in_order(spark: SparkSession, demands: DataFrame, capacity: DataFrame,
     lines = lines.checkpoint()
     status = lines.select("request_id", "seq").distinct().withColumn("status", F.lit(UNDECIDED)).checkpoint()
     rounds = 0
+    next_compression = 1
     while True:
         pending = status.filter(F.col("status") == UNDECIDED).limit(1).count()
         if pending == 0:
@@ -69,4 +76,19 @@ def admit_in_order(spark: SparkSession, demands: DataFrame, capacity: DataFrame,
                                  .when(F.col("_fits"), F.lit(ADMITTED)).otherwise(F.lit(UNDECIDED)).alias("_new"))
         status = (status.join(decided, "request_id", "left")
                   .select("request_id", "seq", F.coalesce("_new", "status").alias("status"))).checkpoint()
+        if rounds == next_compression:
+            lines = compress_lines(lines, status).checkpoint()
+            next_compression *= 2
     return status.select("request_id", "seq", (F.col("status") == ADMITTED).alias("admitted"))
+
+
+def compress_lines(lines: DataFrame, status: DataFrame) -> DataFrame:
+    """Drops settled resources and folds admitted demand ahead of each resource's frontier into its capacity."""
+    state = lines.join(status.filter(F.col("status") != REFUSED).select("request_id", "status"), "request_id")
+    frontier = state.filter(F.col("status") == UNDECIDED).groupBy("resource").agg(F.min("seq").alias("_front"))
+    contested = state.join(frontier, "resource", "inner")
+    folded = (contested.filter((F.col("status") == ADMITTED) & (F.col("seq") < F.col("_front")))
+              .groupBy("resource").agg(F.sum("units").alias("_used")))
+    kept = contested.filter(F.col("seq") >= F.col("_front")).join(folded, "resource", "left")
+    return kept.select("resource", "request_id", "seq", "units",
+                       (F.col("capacity") - F.coalesce("_used", F.lit(0))).cast("long").alias("capacity"))

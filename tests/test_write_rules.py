@@ -103,6 +103,7 @@ def test_bulk_seed_load_only_into_empty_target(spark, sf001, scratch_dir):
     I.bulk_seed_load(spark, data_dir_odd(), target=target, reset=True).collect()
     assert spark.read.parquet(f"{target}/pos_sales.parquet").count() == \
         read_table(spark, data_dir_odd(), "pos_sales").count()
+    assert spark.read.parquet(f"{target}/user_sessions.parquet").count() == 0
 
 
 def data_dir_odd():

@@ -49,15 +49,16 @@ def bulk_seed_load(spark: SparkSession, frames: dict[str, DataFrame], target: st
     """Writes a complete store data set to `target` only when its users table is empty.
 
     With `reset`, the target tables are replaced whatever they hold. Returns whether the
-    data set was written. Every table is written with its declared columns.
+    data set was written. Every store table is written with its declared columns; a
+    table the data set lacks (such as login sessions) is written empty, so no rows of an
+    earlier data set survive.
     """
     if not reset and not is_empty_table(spark, target, "users"):
         return False
     typed = {}
     for name, schema in STORE_TABLES.items():
-        if name in frames:
-            df = fill_defaults(frames[name], name)
-            typed[name] = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        df = fill_defaults(frames[name], name) if name in frames else spark.createDataFrame([], schema)
+        typed[name] = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     write_tables(typed, target, mode="overwrite")
     return True
 

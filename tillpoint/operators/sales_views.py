@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillpoint.config import DEFAULT_CONFIG, StoreConfig
 from tillpoint.functions.labels import payment_label
 from tillpoint.functions.text import clean_text
+from tillpoint.functions.times import utc_format
 from tillpoint.operators.access import default_customer, is_cashier
 from tillpoint.operators.scans import rank_within_groups
 from tillpoint.sources.tables import once_per_key
@@ -175,8 +176,8 @@ def merge_recent_sales(recent: DataFrame, new_sales: DataFrame, length: int) ->
 def render_receipts(receipt_docs: DataFrame, config: StoreConfig = DEFAULT_CONFIG) -> DataFrame:
     """Printable text per receipt: store, code, date, method, 'name × qty  amount' lines, four totals.
 
-    Money shows two decimals; a missing date prints 'Not available'. Dates are rendered in
-    the session time zone (UTC in the recommended settings).
+    Money shows two decimals; a missing date prints 'Not available'. Dates are printed in
+    UTC whatever the session time zone.
     """
     def money(c):
         return F.concat(F.lit(config.currency + " "), F.format_number(F.col(c).cast("double"), 2))
@@ -184,7 +185,7 @@ def render_receipts(receipt_docs: DataFrame, config: StoreConfig = DEFAULT_CONFI
     line = F.transform("items", lambda x: F.concat(
         x["product_name"], F.lit(" × "), x["quantity"].cast("string"), F.lit("  "),
         F.lit(config.currency + " "), F.format_number(x["line_total"].cast("double"), 2)))
-    date = F.coalesce(F.date_format("created_at", "dd MMM yyyy, HH:mm"), F.lit("Not available"))
+    date = F.coalesce(utc_format("created_at", "dd MMM yyyy, HH:mm"), F.lit("Not available"))
     text = F.concat_ws(
         "\n",
         F.lit(config.profile.name), F.lit(config.profile.location), F.lit(config.profile.phone),

@@ -72,12 +72,14 @@ def test_checkout_stream_equals_batch_and_skips_repeats(spark, sf001, scratch_di
         paths.append(os.path.join(out, src))
     work = os.path.join(scratch_dir, "work")
     os.link(paths[0], os.path.join(source, "checkout_requests-000.parquet"))
-    first = run_checkout_stream(spark, source, sf001, work)
+    first = run_checkout_stream(spark, source, sf001, work, snapshot_every=2)
     assert first.count() == reqs.filter(F.col("seq") <= cut).select("request_id").distinct().count()
     os.link(paths[1], os.path.join(source, "checkout_requests-001.parquet"))
     # The first file delivered again: its requests must not be processed twice.
     os.link(paths[0], os.path.join(source, "checkout_requests-002.parquet"))
-    streamed = {r.request_id: (r.status, r.reason) for r in run_checkout_stream(spark, source, sf001, work).collect()}
+    streamed = {r.request_id: (r.status, r.reason)
+                for r in run_checkout_stream(spark, source, sf001, work, max_files_per_trigger=1,
+                                             snapshot_every=2).collect()}
     batch = {r.request_id: (r.status, r.reason) for r in checkout_batch(spark, sf001, output=os.path.join(
         scratch_dir, "batch-out")).collect()}
     assert streamed == batch

@@ -54,7 +54,7 @@ def _violations(rows: DataFrame, table: str, rule: str) -> DataFrame:
                        F.col(key).cast("string").alias("row_key"))
 
 
-def _checks(table: str) -> list[tuple[str, F.Column]]:
+def _check_rules(table: str) -> list[tuple[str, F.Column]]:
     """(column, failing condition) pairs of the table's check rules."""
     methods = list(STORED_PAYMENT_METHODS)
     return {
@@ -84,7 +84,7 @@ def constraint_audit(tables: Tables) -> DataFrame:
         # Row-level rules (not-null and checks) of one table in a single pass.
         row_rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{name}.{c}"))
                      for c in df.columns if c not in NULLABLE.get(name, set())]
-        row_rules += [F.when(F.coalesce(failed, F.lit(False)), F.lit(f"check:{name}.{c}")) for c, failed in _checks(name)]
+        row_rules += [F.when(F.coalesce(failed, F.lit(False)), F.lit(f"check:{name}.{c}")) for c, failed in _check_rules(name)]
         broken = df.select(F.col(key).cast("string").alias("row_key"),
                            F.explode(F.array_compact(F.array(*row_rules))).alias("rule"))
         parts.append(broken.select(F.lit(name).alias("table_name"), "rule", "row_key"))

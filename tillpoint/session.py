@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -41,13 +42,16 @@ def build_session(master: str | None = None, app_name: str = "tillpoint",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by `spark.checkpoint.dir`.
 
-    Iterative jobs cut their lineage there. The setting must name storage that every
-    executor can reach; it is an error to run such a job without it.
+    Iterative jobs cut their lineage there. On a cluster the setting must name storage
+    that every executor can reach, and it is an error to run such a job without it. A
+    local-mode session (one machine) without the setting gets a fresh temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder")
     sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder")
+        path = tempfile.mkdtemp(prefix="tillpoint-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path

@@ -1,6 +1,7 @@
 """Laws of the write jobs and documents whose output no SQL statement fixes."""
 
 import json
+from decimal import Decimal
 import os
 from collections import Counter
 
@@ -145,3 +146,28 @@ def test_small_operator_options(spark, sf001):
     hist = customer_history(sales, read_table(spark, sf001, "sale_items"), users, one).collect()
     assert hist and len({r.customer_id for r in hist}) == 1
     assert sorted(r.recency for r in hist) == list(range(1, len(hist) + 1))
+
+
+def test_purge_with_logouts_and_legacy_payments(spark):
+    from datetime import datetime, timezone
+
+    from tillpoint.operators.access import purge_sessions
+    from tillpoint.schemas import PAYMENTS, PAYMENTS_LEGACY
+    from tillpoint.sources.sinks import payments_unified
+
+    # Made-up sessions: one expired, one logged out, one still open.
+    t = datetime(2026, 3, 31, 12, tzinfo=timezone.utc)
+    sessions = spark.createDataFrame(
+        [("s1", "u1", t.replace(hour=11), t), ("s2", "u1", t.replace(hour=20), t), ("s3", "u2", t.replace(hour=21), t)],
+        "id string, user_id string, expires_at timestamp, created_at timestamp")
+    logouts = spark.createDataFrame([("s2",)], "id string")
+    assert [r.id for r in purge_sessions(sessions, "2026-03-31T12:00:00Z", logouts).collect()] == ["s3"]
+
+    # Made-up payments written before the provider columns existed, one delivered twice.
+    legacy = spark.createDataFrame(
+        [("p1", "s1", "cash", Decimal("5.00"), Decimal("10.00"), Decimal("5.00"), t),
+         ("p1", "s1", "cash", Decimal("5.00"), Decimal("10.00"), Decimal("5.00"), t)], PAYMENTS_LEGACY)
+    current = spark.createDataFrame([], PAYMENTS)
+    rows = payments_unified(current, legacy).collect()
+    assert len(rows) == 1 and rows[0].provider is None and rows[0].provider_reference is None
+    assert [f.name for f in payments_unified(current, legacy).schema.fields] == [f.name for f in PAYMENTS.fields]

@@ -171,3 +171,19 @@ def test_purge_with_logouts_and_legacy_payments(spark):
     rows = payments_unified(current, legacy).collect()
     assert len(rows) == 1 and rows[0].provider is None and rows[0].provider_reference is None
     assert [f.name for f in payments_unified(current, legacy).schema.fields] == [f.name for f in PAYMENTS.fields]
+
+
+def test_merge_recent_sales_rules(spark):
+    from datetime import datetime, timezone
+
+    from tillpoint.operators.sales_views import merge_recent_sales
+
+    t = datetime(2026, 3, 31, 9, tzinfo=timezone.utc)
+    # Made-up list of three recent sales and two new ones, one of them already listed.
+    recent = spark.createDataFrame([(1, "a", Decimal("1.00")), (2, "b", Decimal("2.00")), (3, "c", Decimal("3.00"))],
+                                   "position int, sale_id string, total_amount decimal(12,2)")
+    new = spark.createDataFrame([("b", Decimal("2.50"), t.replace(hour=10)), ("n", Decimal("9.00"), t.replace(hour=11))],
+                                "sale_id string, total_amount decimal(12,2), created_at timestamp")
+    rows = [(r.position, r.sale_id, r.total_amount) for r in merge_recent_sales(recent, new, 3).collect()]
+    assert rows == [(1, "n", Decimal("9.00")), (2, "b", Decimal("2.50")), (3, "a", Decimal("1.00"))]
+    assert [r.sale_id for r in merge_recent_sales(recent, new, 0).collect()] == ["n"]

@@ -187,3 +187,23 @@ def test_merge_recent_sales_rules(spark):
     rows = [(r.position, r.sale_id, r.total_amount) for r in merge_recent_sales(recent, new, 3).collect()]
     assert rows == [(1, "n", Decimal("9.00")), (2, "b", Decimal("2.50")), (3, "a", Decimal("1.00"))]
     assert [r.sale_id for r in merge_recent_sales(recent, new, 0).collect()] == ["n"]
+
+
+def test_unknown_roles(spark):
+    from datetime import datetime, timezone
+
+    from tillpoint.operators.access import receipt_access, role_views, sales_for_viewer
+
+    t = datetime(2026, 3, 31, 9, tzinfo=timezone.utc)
+    # Made-up staff with an unknown role and two sales.
+    users = spark.createDataFrame([("u1", "A", "a", "cashier", t), ("u2", "B", "b", "owner", t)],
+                                  "id string, name string, username string, role string, created_at timestamp")
+    sales = spark.createDataFrame([("s1", "u1"), ("s2", "u2")], "id string, cashier_id string")
+    views = sorted((r.user_id, r.position, r.view) for r in role_views(users).collect())
+    assert views == [("u1", 0, "pos"), ("u1", 1, "sales"), ("u2", 0, "pos"), ("u2", 1, "sales")]
+    pairs = sorted((r.viewer_id, r.sale_id) for r in sales_for_viewer(sales, users).collect())
+    assert pairs == [("u1", "s1"), ("u2", "s1"), ("u2", "s2")]
+    asked = spark.createDataFrame([("u1", "s2"), ("u1", "s1"), ("u2", "s1"), ("u1", "missing")],
+                                  "viewer_id string, sale_id string")
+    status = {(r.viewer_id, r.sale_id): r.status for r in receipt_access(asked, sales, users).collect()}
+    assert status == {("u1", "s2"): 403, ("u1", "s1"): 200, ("u2", "s1"): 200, ("u1", "missing"): 404}

@@ -207,3 +207,27 @@ def test_unknown_roles(spark):
                                   "viewer_id string, sale_id string")
     status = {(r.viewer_id, r.sale_id): r.status for r in receipt_access(asked, sales, users).collect()}
     assert status == {("u1", "s2"): 403, ("u1", "s1"): 200, ("u2", "s1"): 200, ("u1", "missing"): 404}
+
+
+def test_stock_check_and_quote_on_made_up_baskets(spark):
+    from tillpoint.operators.checkout import basket_lines, cart_quote, stock_check
+    from tillpoint.schemas import CHECKOUT_REQUESTS
+
+    # Made-up requests: one product on two lines, a basket over stock, an unknown product.
+    def req(rid, seq, rate, items):
+        return (rid, seq, "u", None, "", rate, "cash", "", None, [{"product_id": p, "quantity": q} for p, q in items])
+
+    reqs = spark.createDataFrame([req("a", 1, "0", [("p1", "2"), (" p1 ", "1")]),
+                                  req("b", 2, "12.345", [("p1", "5"), ("p2", "1")]),
+                                  req("c", 3, "abc", [("zz", "1")])], CHECKOUT_REQUESTS)
+    levels = spark.createDataFrame([("p1", 3, 6)], "product_id string, quantity int, low_stock_threshold int")
+    short = {r.request_id: r.short for r in stock_check(basket_lines(reqs), levels).collect()}
+    assert short == {"a": False, "b": True, "c": True}
+    products = spark.createDataFrame([("p1", Decimal("10.00")), ("p2", Decimal("4.00"))],
+                                     "id string, price decimal(10,2)")
+    quote = {r.request_id: (r.line_count, r.subtotal, r.discount, r.total) for r in
+             cart_quote(reqs, products, levels).collect()}
+    # b: p1 capped at 3 (30.00), p2 has no stock row so it is capped to 0 and dropped.
+    assert quote["a"] == (2, Decimal("30.00"), Decimal("0.00"), Decimal("33.75"))
+    assert quote["b"] == (1, Decimal("30.00"), Decimal("3.70"), Decimal("29.59"))
+    assert quote["c"] == (0, Decimal("0.00"), Decimal("0.00"), Decimal("0.00"))

@@ -57,3 +57,32 @@ def test_utc_days_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert str(row.d) == "2026-03-31"
     assert row.m == 1774915200
+
+
+def test_number_rule_property(spark):
+    import math
+    import re
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    literal = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+    def model(text):
+        t = (text or "").strip(" \t\n\r\f\v")
+        if t == "":
+            return 0.0
+        if not literal.match(t):
+            return -1.0
+        v = float(t)
+        return v if math.isfinite(v) else -1.0
+
+    texts = st.lists(st.text(alphabet=" 0123456789+-.eEx%a\t", max_size=8), min_size=1, max_size=40)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(values):
+        got = _one(spark, values, lambda c: parse_number(c, -1.0))
+        assert got == [model(v) for v in values]
+
+    check()

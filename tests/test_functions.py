@@ -86,3 +86,24 @@ def test_number_rule_property(spark):
         assert got == [model(v) for v in values]
 
     check()
+
+
+def test_cent_rounding_property(spark):
+    import math
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    def model(x):
+        return math.floor((x + 2.220446049250313e-16) * 100 + 0.5) / 100
+
+    cents = st.lists(st.integers(min_value=1, max_value=100_000), min_size=1, max_size=50)
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(cents)
+    def check(values):
+        amounts = [v / 100 for v in values]
+        got = _one(spark, amounts, lambda c: round_money(c * F.lit(0.125)), "double")
+        assert got == [model(a * 0.125) for a in amounts]
+
+    check()

@@ -91,7 +91,9 @@ def rule_ledger(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str
         F.transform("repeats", lambda at, i: F.least(
             F.lit(WINDOW), F.coalesce(F.get(F.col("repeats"), i + 1) - at, F.lit(WINDOW)))),
         F.lit(0).cast("long"), lambda total, n: total + n)
-    rows = rows.select("row", F.struct(
+    # Spark moves filters below a projection by repeating its expressions, here once per word.
+    # It does not move them below a generator, so callers can filter on the results.
+    rows = rows.select("row", F.explode(F.array(F.struct(
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _occurrences(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
@@ -100,7 +102,7 @@ def rule_ledger(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text: str
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         _occurrences(F.col("text"), CAPITALS).cast("long").alias("n_capitals"),
         _occurrences(F.col("text"), "!").cast("long").alias("n_exclamations"),
-    ).alias("measurements"))
+    ))).alias("measurements"))
     measured = rows.select("row", "measurements", "measurements.*")
     bits = [F.when(F.expr(r.fails), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, r in enumerate(rules)]
     failed = bits[0]

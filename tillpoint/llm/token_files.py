@@ -14,9 +14,9 @@ first token of each document and the end, and per level chunks, bitmap and direc
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,8 +41,7 @@ class PieceEncoder:
     up. Texts with any other white space go to the tokenizer whole.
     """
 
-    _WHOLE = re.compile(r"\s\s|[^\S \n]|\A\s|\s\Z|\x00")
-    _REMEMBERED = 400_000
+    _REMEMBERED = 1_000_000  # pieces, about 200 MB
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -52,7 +51,14 @@ class PieceEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        return [array("I", e.ids).tobytes() for e in encoded]
+
+    @staticmethod
+    def _cut(text: str | None) -> list[str] | None:
+        """The pieces of a text, or None unless each white space is one space or line break."""
+        if not text or "\x00" in text or " ".join(text.split()) != text.replace("\n", " "):
+            return None
+        return ("\x00" + text).replace("\n", " \n").split(" ")
 
     @staticmethod
     def _piece_text(piece: str) -> str:
@@ -63,8 +69,8 @@ class PieceEncoder:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
         if len(self.known) > self._REMEMBERED:
             self.known.clear()
-        cut = [None if not t or self._WHOLE.search(t) else ("\x00" + t).replace("\n", " \n").split(" ") for t in texts]
-        new = sorted(set().union(*[c for c in cut if c]).difference(self.known))
+        cut = [self._cut(t) for t in texts]
+        new = list(set().union(*[c for c in cut if c]).difference(self.known))
         self.known.update(zip(new, self._encode([self._piece_text(p) for p in new]), strict=True))
         look = self.known.__getitem__
         whole = iter(self._encode([t for t, c in zip(texts, cut, strict=True) if t and c is None]))

@@ -4,7 +4,7 @@ Shingles are ordered from rare to frequent. Two similar sets must share one of t
 shingles, so only documents that share such a key meet. The documents of a key form a tree of
 signatures: each node holds the OR of its documents' key bitmaps and the range of their set
 sizes, and pairs of nodes are descended together while their documents could still overlap
-enough. The pairs left form candidate groups, and the whole sets of each group are compared.
+enough. What they leave connected forms candidate groups, of which whole sets are compared.
 Documents with equal sets are handled as one.
 """
 
@@ -143,9 +143,11 @@ class SignatureTree:
         return a[a < b], b[a < b]
 
 
-def _candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of documents that share a key and may be similar.
+def _candidate_pairs(entries: DataFrame, percent: int, every_pair: bool = False) -> DataFrame:
+    """Pairs (a, b) that connect the documents of each key that may be similar.
 
+    A document gets one pair for each key, with the first document it is connected to, unless
+    `every_pair` asks for all the pairs that the bounds cannot rule out.
     Rows arrive sorted by key. Keys with few documents are compared many at a time, those with
     more through a tree.
     """
@@ -161,9 +163,9 @@ def _candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
             last = table.num_rows if batch is None else int(np.searchsorted(key, key[-1]))
             held = table.slice(last)
             if last:
-                yield from _pairs_of_keys(table.slice(0, last), percent, words)
+                yield _pairs_of_keys(table.slice(0, last), percent, words, every_pair)
 
-    return entries.mapInArrow(run, "a long, b long")
+    return entries.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long").distinct()
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -171,7 +173,7 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def _pairs_of_keys(table: pa.Table, percent: int, words: int) -> Iterator[pa.RecordBatch]:
+def _pairs_of_keys(table: pa.Table, percent: int, words: int, every_pair: bool) -> pa.RecordBatch:
     key, doc, size, rest, spare = (table.column(c).to_numpy() for c in ("key", "doc_id", "size", "rest", "spare"))
     bits = np.stack([table.column(f"bits{k}").to_numpy().view(np.uint64) for k in range(words)], axis=1)
     starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
@@ -183,77 +185,88 @@ def _pairs_of_keys(table: pa.Table, percent: int, words: int) -> Iterator[pa.Rec
         x = x[key[x] == key[x + step]]
         y = x + step
         fits = _may_link(bits[x], bits[y], size[x], size[x], size[y], size[y], rest[x], rest[y], spare[x], spare[y], percent)
-        found.append((doc[x[fits]], doc[y[fits]]))
+        found.append((x[fits], y[fits]))
     for start, count in zip(starts[counts > _FAN_OUT], counts[counts > _FAN_OUT], strict=True):
         members = start + np.argsort(size[start:start + count], kind="stable")
         a, b = SignatureTree(bits[members], size[members], rest[members], spare[members]).pairs(percent)
-        found.append((doc[members[a]], doc[members[b]]))
+        found.append((members[a], members[b]))
     a, b = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+    if not every_pair:
+        first, before = np.arange(len(key)), None
+        while before is None or (first != before).any():
+            before = first.copy()
+            np.minimum.at(first, a, before[b])
+            np.minimum.at(first, b, before[a])
+            first = first[first]
+        b = np.flatnonzero(first != np.arange(len(key)))
+        a = first[b]
+    a, b = doc[a], doc[b]
     pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
-    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
-def _linked(percent: int):
-    """Joins the documents of one candidate group whose whole sets are similar enough."""
+def _components(shingles: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set of a group the first one that links lead to.
 
-    def run(key, sets: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
-        ids = sets["doc_id"].to_numpy()
-        found = dict(zip(ids, (np.frombuffer(s, np.uint64) for s in sets["shingles"]), strict=True))
-        parent = {i: i for i in ids}
-
-        def root(i):
-            while parent[i] != i:
-                parent[i] = i = parent[parent[i]]
-            return i
-
-        for a, b in zip(pairs["a"], pairs["b"], strict=True):
-            x, y = root(a), root(b)
-            if x == y:
-                continue
-            if _similar(found[a], found[b], percent):
-                parent[max(x, y)] = min(x, y)
-        return pd.DataFrame({"doc_id": ids, "component_id": [root(i) for i in ids]})
-
-    return run
-
-
-def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    either = len(np.union1d(a, b))
-    return 100 * (len(a) + len(b) - either) >= percent * either
-
-
-def _compare(sets: DataFrame, pairs: DataFrame, percent: int, group_limit: int) -> DataFrame:
+    One pass over the postings of a set's shingles counts what it shares with all others. Sets
+    that are in the largest component by then need no pass: their links to the rest are found
+    from the other side.
+    """
+    n = len(shingles)
+    sizes = np.array([len(s) for s in shingles])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    _, term, counts = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(n), sizes)[np.argsort(term, kind="stable")]
+    ends = np.cumsum(counts)
+    component, waiting = np.arange(n), np.ones(n, bool)
+    while True:
+        left = np.flatnonzero(waiting & (component != np.bincount(component).argmax()))
+        if len(left) == 0:
+            return component
+        at = left[0]
+        waiting[at] = False
+        terms = term[bounds[at]:bounds[at + 1]]
+        lengths = counts[terms]
+        places = np.repeat(ends[terms] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+        shared = np.bincount(holders[places], minlength=n)
+        joined = np.unique(component[100 * shared >= percent * (sizes + sizes[at] - shared)])
+        component[np.isin(component, joined)] = joined[0]
+
+
+def _compare(sets: DataFrame, entries: DataFrame, percent: int, group_limit: int) -> DataFrame:
     """(doc_id, component_id) from comparing whole sets within candidate groups.
 
-    A group's sets go to one task, which skips pairs that are connected already. Groups of
-    more than `group_limit` documents are compared pair by pair over all tasks instead.
+    A group's sets go to one task. Groups of more than `group_limit` documents are compared
+    pair by pair over all tasks instead, after their signatures have ruled out what they can.
     """
-    sizes = stored(sets.groupBy("component").count().where(F.col("count") > group_limit), "large-groups")
-    large = sizes.select("component")
-    named = lambda df, *columns: df.select(*columns, F.col("component").alias("group"))
-    small = named(sets.join(large, "component", "left_anti"), "doc_id", "shingles")
-    small_pairs = named(pairs.join(large, "component", "left_anti"), "a", "b")
-    linked = small.groupBy("group").cogroup(small_pairs.groupBy("group")).applyInPandas(
-        _linked(percent), "doc_id long, component_id long")
-    if sizes.isEmpty():
+    large = stored(sets.groupBy("component").count().where(F.col("count") > group_limit).select("component"), "large-groups")
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("doc_id")
+        ids = group["doc_id"].to_numpy()
+        first = _components([np.frombuffer(s, np.uint64) for s in group["shingles"]], percent)
+        return pd.DataFrame({"doc_id": ids, "component_id": ids[first]})
+
+    linked = sets.join(large, "component", "left_anti").groupBy("component").applyInPandas(link, "doc_id long, component_id long")
+    if large.isEmpty():
         return linked
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = ([np.frombuffer(s, np.uint64) for s in batch.column(c).to_pylist()] for c in ("x", "y"))
-            similar = pa.array([_similar(s, t, percent) for s, t in zip(x, y, strict=True)], pa.bool_())
-            yield batch.select(["a", "b"]).filter(similar)
+            similar = [100 * (len(s) + len(t) - len(u)) >= percent * len(u) for s, t, u in zip(x, y, map(np.union1d, x, y), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     members = stored(sets.join(large, "component", "left_semi").select("doc_id", "shingles"), "large-group-sets")
+    pairs = _candidate_pairs(entries.join(members.select("doc_id"), "doc_id", "left_semi").select(entries.columns), percent, every_pair=True)
     side = lambda doc, name: members.select(F.col("doc_id").alias(doc), F.col("shingles").alias(name))
-    links = (pairs.join(large, "component", "left_semi").select("a", "b").join(side("a", "x"), "a").join(side("b", "y"), "b")
-             .select("a", "b", "x", "y").mapInArrow(check, "a long, b long"))
+    links = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
     found = connected_components(links).withColumnRenamed("id", "doc_id")
     return linked.unionAll(members.select("doc_id").join(found, "doc_id", "left")
                            .select("doc_id", F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80, group_limit: int = 20_000) -> DataFrame:
+def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80, group_limit: int = 5_000) -> DataFrame:
     """Per row: doc_id, n_shingles and component_id.
 
     Documents are linked where 100 * shared shingles >= percent * all shingles of the two,
@@ -273,14 +286,13 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80, gr
     bitmap = spark.sparkContext.broadcast(hash_filter(stored(shared.select("key"), "shared-keys"), "key"))
     entries = firsts.select("doc_id", "size", "keys").mapInArrow(
         _entries(bitmap), "key long, doc_id long, size long, rest long, spare long, " + ", ".join(f"bits{k} long" for k in range(_BITS // 64)))
-    pairs = stored(_candidate_pairs(entries.repartition("key").sortWithinPartitions("key"), percent).distinct(), "candidate-pairs")
+    pairs = _candidate_pairs(entries, percent)
     groups = stored(connected_components(pairs), "candidate-groups")
     members = spark.sparkContext.broadcast(hash_filter(groups.select(F.xxhash64("id").alias("hash")), "hash"))
     sets = (documents.select("doc_id", "text", F.xxhash64("doc_id").alias("hash")).mapInArrow(
         _whole_sets(members, length), "doc_id long, shingles binary")
         .join(groups.withColumnRenamed("id", "doc_id"), "doc_id").dropDuplicates(["doc_id"]))
-    placed = pairs.join(groups.withColumnRenamed("id", "a"), "a")
-    linked = stored(_compare(stored(sets, "shingle-sets"), placed, percent, group_limit), "linked")
+    linked = stored(_compare(stored(sets, "shingle-sets"), entries, percent, group_limit), "linked")
     classes = classes.join(linked.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "digest_a", "digest_b", F.coalesce("component_id", "first").alias("component_id"))
     component = F.when((F.col("size") > 0) & F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.config import DEFAULT_CONFIG, GATEWAY_METHODS, StoreConfig
+from tillpoint.functions import money
 from tillpoint.functions.ids import http_url, payment_reference
 from tillpoint.functions.labels import is_known_payment_method
 from tillpoint.functions.money import round_money, to_minor_units
@@ -89,8 +90,12 @@ def price_lines(lines: DataFrame, products: DataFrame) -> tuple[DataFrame, DataF
 
 
 def basket_demand(lines: DataFrame) -> DataFrame:
-    """Units asked per (request, product); a product on several lines adds up."""
-    return lines.groupBy("request_id", "product_id").agg(F.sum("quantity").cast("long").alias("units"))
+    """Units asked per (request, product); a product on several lines adds up.
+
+    Demand far beyond any stock counts as 2^40 units, so that sums over requests stay in range.
+    """
+    units = F.least(F.sum(F.col("quantity").cast("decimal(38,0)")), F.lit(1 << 40)).cast("long")
+    return lines.groupBy("request_id", "product_id").agg(units.alias("units"))
 
 
 def opening_stock(stock_levels: DataFrame) -> DataFrame:
@@ -131,14 +136,11 @@ def sale_totals(priced: DataFrame, headers: DataFrame, config: StoreConfig = DEF
     subtotal = R(sum line_total); discount = R(subtotal * rate / 100);
     taxable = R(subtotal - discount); tax = R(taxable * tax_rate); total = R(taxable + tax).
     """
-    sums = priced.groupBy("request_id").agg(F.sum("line_total").alias("_lines_sum"),
-                                             F.count(F.lit(1)).alias("line_count"))
+    # A line too large for an amount makes the basket's totals unknown; it must not drop out.
+    every_line = F.when(F.count("line_total") == F.count(F.lit(1)), F.sum("line_total"))
+    sums = priced.groupBy("request_id").agg(every_line.alias("_lines_sum"), F.count(F.lit(1)).alias("line_count"))
     joined = sums.join(headers.select("request_id", "discount_rate"), "request_id", "inner")
-    sub = round_money("_lines_sum")
-    discount = round_money(sub * (F.col("discount_rate").cast("double") / F.lit(100.0)))
-    taxable = round_money(sub - discount)
-    tax = round_money(taxable * F.lit(config.tax_rate))
-    total = round_money(taxable + tax)
+    sub, discount, taxable, tax, total = money.sale_totals("_lines_sum", "discount_rate", config.tax_rate).values()
     return joined.select(
         "request_id", F.col("line_count").cast("int").alias("line_count"), "discount_rate",
         safe_amount(sub).alias("subtotal"), safe_amount(discount).alias("discount_amount"),
@@ -155,7 +157,7 @@ def tender_columns(total_col: str = "total_amount") -> dict[str, F.Column]:
     tendered = F.when(F.col("payment_method") == "cash", F.col("tendered_raw")).otherwise(total)
     return {"tendered": safe_amount(tendered), "change_due": safe_amount(round_money(F.greatest(tendered - total,
                                                                                                  F.lit(0.0)))),
-            "covered": tendered >= total}
+            "covered": F.coalesce(tendered >= total, F.lit(False))}
 
 
 def settle_tender(totals: DataFrame, headers: DataFrame) -> DataFrame:
@@ -186,9 +188,8 @@ def cart_quote(requests: DataFrame, products: DataFrame, stock_levels: DataFrame
         F.sum(round_money(F.col("price").cast("double") * F.col("quantity"))).alias("_sum"),
         F.count(F.lit(1)).alias("line_count"))
     joined = once.select("request_id", rate.alias("_rate")).join(sums, "request_id", "left")
-    sub = round_money(F.coalesce(F.col("_sum"), F.lit(0.0)))
-    discount = round_money(sub * (F.col("_rate") / F.lit(100.0)))
-    tax = round_money(round_money(sub - discount) * F.lit(config.tax_rate))
+    sub, discount, _, tax, _ = money.sale_totals(F.coalesce(F.col("_sum"), F.lit(0.0)), "_rate", config.tax_rate,
+                                                 divide_first=False).values()
     total = round_money(sub - discount + tax)
     return joined.select(
         "request_id", F.coalesce(F.col("line_count"), F.lit(0)).cast("int").alias("line_count"),

@@ -24,9 +24,10 @@ from tillpoint.operators.checkout import first_failure
 from tillpoint.operators.scans import running_values
 from tillpoint.sources.requests import body_field, with_parsed_body
 
+LARGEST_INT = 2 ** 31 - 1
 DEFAULT_ADJUST_NOTE = "Manual inventory update"
 PRODUCT_CREATED_NOTE = "Product created"
-PRODUCT_EDITED_NOTE = "Product stock edited from catalog form"
+PRODUCT_EDITED_NOTE = "Stock changed with the product"
 
 
 def body(key: str) -> Column:
@@ -62,7 +63,7 @@ def adjust_inventory(requests: DataFrame, products: DataFrame, stock_levels: Dat
         clean_text(body("productId")).alias("product_id"),
         F.when(body("mode") == "set", F.lit("set")).otherwise(F.lit("restock")).alias("mode"),
         F.greatest(parse_integer(raw_qty, None), F.lit(0).cast("long")).alias("quantity"),
-        is_number(raw_qty).alias("_qty_ok"),
+        (is_number(raw_qty) & F.coalesce(parse_integer(raw_qty, None) <= LARGEST_INT, F.lit(False))).alias("_qty_ok"),
         clean_text(body("note")).alias("_note"))
     known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
     reqs = reqs.join(known, "product_id", "left")
@@ -129,11 +130,12 @@ def upsert_customers(requests: DataFrame, customers: DataFrame) -> tuple[DataFra
         "request_id", "seq", "ts", clean_text(body("id")).alias("_id"), clean_text(body("name")).alias("name"),
         clean_text(body("phone")).alias("phone"), normalize_key(body("email")).alias("email"),
         clean_text(body("address")).alias("address"),
-        F.greatest(parse_integer(body("loyaltyPoints"), 0), F.lit(0).cast("long")).cast("int").alias("_points"))
+        F.greatest(parse_integer(body("loyaltyPoints"), 0), F.lit(0).cast("long")).try_cast("int").alias("_points"))
     known = customers.select(F.col("id").alias("_id"), F.coalesce("is_default", F.lit(False)).alias("_default"))
     reqs = reqs.join(known, "_id", "left")
     status = F.coalesce(first_failure(
         (F.col("name") == "", "missing_name"),
+        (F.col("_points").isNull(), "bad_points"),
         ((F.col("_id") != "") & F.col("_default").isNull(), "not_found"),
         (F.coalesce(F.col("_default"), F.lit(False)), "walk_in"),
     ), F.lit("accepted"))
@@ -181,10 +183,11 @@ def upsert_products(requests: DataFrame, products: DataFrame, stock_levels: Data
     reqs = reqs.join(known, "_id", "left").join(holders, "barcode", "left")
     valid_fields = ((F.col("name") != "") & (F.col("category") != "") & (F.col("supplier") != "")
                     & (F.col("barcode") != ""))
-    price_ok = F.coalesce(F.col("_price") > 0, F.lit(False))
-    stock_ok = F.col("_stock").isNotNull()
+    price_ok = F.coalesce((F.col("_price") > 0) & (F.col("_price") < 10 ** 8), F.lit(False))
+    stock_ok = F.coalesce(F.col("_stock") <= LARGEST_INT, F.lit(False))
+    exists = (F.col("_id") == "") | F.col("_known").isNotNull()
     held = F.col("_holder").isNotNull() & (F.col("_holder") != F.col("_id"))
-    pre = valid_fields & price_ok & stock_ok & ~held
+    pre = valid_fields & price_ok & stock_ok & ~held & exists
     first_claim = (reqs.filter(pre).groupBy("barcode")
                    .agg(F.min_by("_target", "seq").alias("_claimant")))
     reqs = reqs.join(first_claim, "barcode", "left")
@@ -194,12 +197,12 @@ def upsert_products(requests: DataFrame, products: DataFrame, stock_levels: Data
         (~price_ok, "bad_price"),
         (~stock_ok, "bad_stock"),
         (held | contested, "barcode_taken"),
-        ((F.col("_id") != "") & F.col("_known").isNull(), "not_found"),
+        (~exists, "not_found"),
     ), F.lit("accepted"))
     reqs = reqs.withColumn("status", status)
     outcomes = reqs.select("request_id", "seq", F.when(F.col("_id") != "", F.col("_id")).alias("product_id"),
-                           "status", "name", "barcode", F.col("_price").cast("decimal(10,2)").alias("price"),
-                           F.col("_stock").cast("int").alias("stock"))
+                           "status", "name", "barcode", F.col("_price").try_cast("decimal(10,2)").alias("price"),
+                           F.col("_stock").try_cast("int").alias("stock"))
     ok = reqs.filter(F.col("status") == "accepted")
     created = ok.filter(F.col("_id") == "").withColumn("id", derived_id("product", "request_id"))
     updates = ok.filter(F.col("_id") != "").withColumnRenamed("_id", "id")
@@ -225,7 +228,7 @@ def upsert_products(requests: DataFrame, products: DataFrame, stock_levels: Data
         F.coalesce(F.col("_u._price").cast("decimal(10,2)"), F.col("price")).alias("price"),
         *[F.coalesce(f"_u.{c}", c).alias(c) for c in cols[3:]], "created_at")
     next_products = next_products.unionByName(created.select(
-        "id", "name", "category", "supplier", F.col("_price").cast("decimal(10,2)").alias("price"), "barcode",
+        "id", "name", "category", "supplier", F.col("_price").try_cast("decimal(10,2)").alias("price"), "barcode",
         "description", F.col("ts").alias("created_at")))
     stock_updates = last.select(F.col("id").alias("product_id"), F.col("_u._stock").alias("_q"), F.col("_u.ts").alias("_t"))
     next_levels = stock_levels.join(stock_updates, "product_id", "full").select(
@@ -277,6 +280,7 @@ def upsert_users(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, Data
     reqs = reqs.join(allowed, "_id", "left")
     status = F.coalesce(first_failure(
         (F.col("name") == "", "missing_name"),
+        (F.col("_points").isNull(), "bad_points"),
         (F.col("username") == "", "missing_username"),
         (has_inner_whitespace("username"), "bad_username"),
         (~F.col("role").isin(*roles), "bad_role"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.config import DEFAULT_CONFIG, LEDGER_ACTIONS, ROLE_LABELS, STORED_PAYMENT_METHODS, StoreConfig
-from tillpoint.functions.money import round_money
+from tillpoint.functions import money
 from tillpoint.schemas import AMOUNT, TABLE_KEYS
 from tillpoint.sources.tables import Tables, once_per_key
 
@@ -177,11 +177,7 @@ def sale_totals_audit(sales: DataFrame, items: DataFrame, config: StoreConfig =
     once = once_per_key(sales.select("id", "subtotal", "discount_rate", "discount_amount", "tax_amount",
                                      "total_amount")).withColumnRenamed("id", "sale_id")
     joined = once.join(lines, "sale_id", "inner")
-    sub = round_money("_sum")
-    discount = round_money(sub * (F.col("discount_rate").cast("double") / F.lit(100.0)))
-    taxable = round_money(sub - discount)
-    tax = round_money(taxable * F.lit(config.tax_rate))
-    total = round_money(taxable + tax)
+    sub, discount, _, tax, total = money.sale_totals("_sum", "discount_rate", config.tax_rate, divide_first=False).values()
     computed = joined.select("sale_id", F.col("total_amount").alias("stored_total"),
                              "subtotal", "discount_amount", "tax_amount", "total_amount",
                              sub.cast(AMOUNT).alias("c_sub"), discount.cast(AMOUNT).alias("c_disc"),

@@ -236,7 +236,7 @@ def hourly_sales_profile(sales: DataFrame) -> DataFrame:
 
 def category_key(c="category") -> F.Column:
     """Category text folded to one key: trimmed, inner blanks collapsed, lower case."""
-    return F.lower(F.trim(F.regexp_replace(F.col(c), "\\\\s+", " ")))
+    return F.lower(F.trim(F.regexp_replace(F.col(c), "\\s+", " ")))
 
 
 def category_sales(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ SALE_TOTALS_AUDIT_SQL = f"""
 WITH s AS (SELECT DISTINCT * FROM pos_sales),
 l AS (SELECT sale_id, sum(line_total) AS t FROM (SELECT DISTINCT * FROM sale_items) i GROUP BY 1),
 a AS (SELECT s.*, {_r('l.t')} AS c_sub FROM s JOIN l ON l.sale_id = s.id),
-b AS (SELECT *, {_r('c_sub * (CAST(discount_rate AS DOUBLE) / 100)')} AS c_disc FROM a),
+b AS (SELECT *, {_r('c_sub * CAST(discount_rate AS DOUBLE) / 100')} AS c_disc FROM a),
 c AS (SELECT *, {_r('c_sub - c_disc')} AS c_taxable FROM b),
 d AS (SELECT *, {_r('c_taxable * 0.125')} AS c_tax FROM c),
 e AS (SELECT *, {_r('c_taxable + c_tax')} AS c_total FROM d)

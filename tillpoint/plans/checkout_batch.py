@@ -34,6 +34,7 @@ from tillpoint.operators.admission import admit_in_order
 from tillpoint.operators.maintenance import derived_id
 from tillpoint.operators.scans import running_sums
 from tillpoint.schemas import AMOUNT, TAX_FRACTION
+from tillpoint.session import new_output
 from tillpoint.sources.requests import ingest_gateway_feed
 from tillpoint.sources.sinks import write_tables
 from tillpoint.sources.tables import read_table
@@ -205,9 +206,9 @@ def load_state(spark: SparkSession, location: str) -> CheckoutState:
 
 
 def checkout_batch(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Runs the checkout over every checkout request under `location`; writes all results to `output` if given."""
+    """Runs the checkout over every checkout request under `location`; writes all results."""
     result = run_checkout(spark, load_state(spark, location), read_table(spark, location, "checkout_requests"),
                           ingest_gateway_feed(read_table(spark, location, "gateway_feed")))
-    if output:
-        write_tables(result.tables(), output)
+    output = output or new_output(spark, "checkout_batch")
+    write_tables(result.tables(), output)
     return result.outcomes

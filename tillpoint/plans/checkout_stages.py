@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillpoint.functions.times import utc_timestamp
 from tillpoint.operators import checkout as co
 from tillpoint.operators.admission import admit_in_order
+from tillpoint.session import new_output
 from tillpoint.sources.requests import ingest_gateway_feed
 from tillpoint.sources.sinks import write_tables
 from tillpoint.sources.tables import once_per_key, read_table
@@ -91,17 +92,17 @@ def sold_lines_since(sales: DataFrame, items: DataFrame, since) -> DataFrame:
 
 def post_sale_stock(spark: SparkSession, location: str, since=DEFAULT_SALES_SINCE,
                     output: str | None = None) -> DataFrame:
-    """Stock after the sales made since `since`; writes next stock and ledger rows to `output` if given."""
+    """Stock after the sales made since `since`; writes next stock and ledger rows."""
     stock_levels = read_table(spark, location, "stock_levels")
     lines = sold_lines_since(read_table(spark, location, "pos_sales"), read_table(spark, location, "sale_items"), since)
     stock, ledger = co.post_sale_stock(stock_levels, lines)
-    if output:
-        thresholds = stock_levels.select("product_id", "low_stock_threshold")
-        next_levels = stock.join(thresholds, "product_id", "left").select(
-            "product_id", F.col("next").cast("int").alias("quantity"),
-            F.coalesce("low_stock_threshold", F.lit(6)).alias("low_stock_threshold"),
-            F.current_timestamp().alias("updated_at"))
-        write_tables({"stock_levels": next_levels, "stock_ledger_appended": ledger}, output)
+    output = output or new_output(spark, "post_sale_stock")
+    thresholds = stock_levels.select("product_id", "low_stock_threshold")
+    next_levels = stock.join(thresholds, "product_id", "left").select(
+        "product_id", F.col("next").cast("int").alias("quantity"),
+        F.coalesce("low_stock_threshold", F.lit(6)).alias("low_stock_threshold"),
+        F.current_timestamp().alias("updated_at"))
+    write_tables({"stock_levels": next_levels, "stock_ledger_appended": ledger}, output)
     return stock
 
 
@@ -220,7 +221,7 @@ k AS (SELECT request_id, count(*) AS n, sum({_r('price * q')}) AS s FROM c WHERE
 r AS (SELECT request_id, least(greatest({_num('discount_rate')}, 0), 50) AS rate FROM {_REQS} x),
 q1 AS (SELECT r.request_id, coalesce(k.n, 0) AS n, {_r('coalesce(k.s, 0)')} AS sub, r.rate
        FROM r LEFT JOIN k USING (request_id)),
-q2 AS (SELECT *, {_r('sub * (rate / 100)')} AS disc FROM q1),
+q2 AS (SELECT *, {_r('sub * rate / 100')} AS disc FROM q1),
 q3 AS (SELECT *, {_r(_r('sub - disc') + ' * 0.125')} AS tax FROM q2)
 SELECT request_id, CAST(n AS INTEGER) AS line_count, CAST(sub AS DECIMAL(12,2)) AS subtotal,
        CAST(disc AS DECIMAL(12,2)) AS discount, CAST(tax AS DECIMAL(12,2)) AS tax,

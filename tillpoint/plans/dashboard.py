@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillpoint.functions.times import utc_timestamp
 from tillpoint.operators import catalog, reports, sales_views
 from tillpoint.operators.access import is_cashier
 from tillpoint.plans.combine import combine_single_rows
@@ -29,7 +30,8 @@ def sales_report(tables: Tables, as_of, k: int = 8) -> DataFrame:
     top = top.select(F.transform("_top", lambda x: F.struct(
         x["product_key"].alias("product_key"), x["product_name"].alias("product_name"),
         x["units"].alias("units"), x["revenue"].alias("revenue"))).alias("top_products"))
-    sellers = reports.cashier_performance(tables.pos_sales, tables.users).select(
+    sellers = reports.cashier_performance(
+        tables.pos_sales.filter(F.col("created_at") <= utc_timestamp(as_of)), tables.users).select(
         (-F.col("total")).alias("_neg_total"), "cashier_id", "name", "transactions", "total")
     cashiers = sellers.agg(F.array_sort(F.collect_list(F.struct("_neg_total", "cashier_id", "name", "transactions",
                                                                   "total"))).alias("_c"))
@@ -122,7 +124,7 @@ g AS (SELECT coalesce(product_id, md5(product_name)) AS product_key, product_nam
       FROM (SELECT DISTINCT * FROM sale_items) i GROUP BY 1, 2),
 t AS (SELECT * FROM g ORDER BY revenue DESC, product_key, product_name LIMIT 8),
 c AS (SELECT x.cashier_id, u.name, count(*)::BIGINT AS transactions, CAST(sum(x.total_amount) AS DECIMAL(22,2)) AS total
-      FROM (SELECT DISTINCT * FROM pos_sales) x JOIN users u ON u.id = x.cashier_id GROUP BY 1, 2)
+      FROM s x JOIN users u ON u.id = x.cashier_id GROUP BY 1, 2)
 SELECT p.daily_revenue, p.weekly_revenue, p.transactions_today, p.average_basket,
   (SELECT count(*) FILTER (WHERE quantity <= low_stock_threshold)::BIGINT FROM stock_levels) AS low_stock_count,
   (SELECT CAST(coalesce(sum(pr.price * i.quantity), 0) AS DECIMAL(22,2))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillpoint.schemas import STORE_TABLES
+from tillpoint.session import new_output
 from tillpoint.sources import requests as req
 from tillpoint.sources.sinks import bulk_seed_load as write_seed
 from tillpoint.sources.sinks import payments_unified as unify_payments
@@ -13,28 +14,28 @@ from tillpoint.sources.tables import read_clean, read_table, table_inventory
 
 
 def load_pos_tables(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Rows read and rows kept per store table; writes the cleaned tables to `output` if given."""
-    if output:
-        write_tables({n: read_clean(spark, location, n) for n in STORE_TABLES}, output)
+    """Rows read and rows kept per store table; writes the cleaned tables."""
+    output = output or new_output(spark, "load_pos_tables")
+    write_tables({n: read_clean(spark, location, n) for n in STORE_TABLES}, output)
     return table_inventory(spark, location)
 
 
 def ingest_checkout_requests(spark: SparkSession, location: str, quarantine: str | None = None) -> DataFrame:
-    """Checkout requests once each with a quarantine flag; quarantined rows go to `quarantine` if given."""
+    """Checkout requests once each with a quarantine flag; quarantined rows go to `quarantine`."""
     out = req.ingest_checkout_requests(read_table(spark, location, "checkout_requests"),
                                        read_table(spark, location, "users"))
-    if quarantine:
-        out.filter("quarantined").write.mode("overwrite").parquet(quarantine)
+    quarantine = quarantine or new_output(spark, "ingest_checkout_requests")
+    out.filter("quarantined").write.mode("overwrite").parquet(quarantine)
     return out.drop("actor_id", "ts", "items")
 
 
 def ingest_gateway_feed(spark: SparkSession, location: str, quarantine: str | None = None) -> DataFrame:
-    """Parsed provider verifications; payloads that are not JSON go to `quarantine` if given."""
+    """Parsed provider verifications; payloads that are not JSON go to `quarantine`."""
     feed = read_table(spark, location, "gateway_feed")
     out = req.ingest_gateway_feed(feed)
-    if quarantine:
-        bad = feed.dropDuplicates().filter(~req.json_object_ok("payload"))
-        bad.write.mode("overwrite").parquet(quarantine)
+    quarantine = quarantine or new_output(spark, "ingest_gateway_feed")
+    bad = feed.dropDuplicates().filter(~req.json_object_ok("payload"))
+    bad.write.mode("overwrite").parquet(quarantine)
     return out
 
 
@@ -58,8 +59,8 @@ def bulk_seed_load(spark: SparkSession, location: str, target: str | None = None
     are written (or left alone when the target already has users).
     """
     frames = {n: read_table(spark, location, n) for n in STORE_TABLES if n != "user_sessions"}
-    if target:
-        write_seed(spark, frames, target, reset)
+    target = target or new_output(spark, "bulk_seed_load")
+    write_seed(spark, frames, target, reset)
     return table_inventory(spark, location, list(frames))
 
 

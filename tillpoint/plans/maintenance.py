@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.operators import maintenance as m
+from tillpoint.session import new_output
 from tillpoint.sources.requests import admin_requests_for
 from tillpoint.sources.sinks import write_tables
 from tillpoint.sources.tables import read_table
@@ -29,9 +30,9 @@ def adjust_inventory_batch(spark: SparkSession, location: str, output: str | Non
     outcomes, levels, ledger = m.adjust_inventory(_route(spark, location, "stock_adjust"),
                                                   read_table(spark, location, "products"),
                                                   read_table(spark, location, "stock_levels"))
-    if output:
-        write_tables({"stock_levels": levels, "stock_ledger_appended": ledger,
-                      "rejects": _rejects(outcomes, "accepted")}, output)
+    output = output or new_output(spark, "adjust_inventory_batch")
+    write_tables({"stock_levels": levels, "stock_ledger_appended": ledger,
+                  "rejects": _rejects(outcomes, "accepted")}, output)
     return outcomes
 
 
@@ -40,9 +41,9 @@ def upsert_products_batch(spark: SparkSession, location: str, output: str | None
     outcomes, products, levels, ledger = m.upsert_products(
         _route(spark, location, "product_upsert"), read_table(spark, location, "products"),
         read_table(spark, location, "stock_levels"))
-    if output:
-        write_tables({"products": products, "stock_levels": levels, "stock_ledger_appended": ledger,
-                      "rejects": _rejects(outcomes, "accepted")}, output)
+    output = output or new_output(spark, "upsert_products_batch")
+    write_tables({"products": products, "stock_levels": levels, "stock_ledger_appended": ledger,
+                  "rejects": _rejects(outcomes, "accepted")}, output)
     return outcomes
 
 
@@ -50,16 +51,16 @@ def upsert_customers_batch(spark: SparkSession, location: str, output: str | Non
     """Customer creations and updates with validated fields."""
     outcomes, customers = m.upsert_customers(_route(spark, location, "customer_upsert"),
                                              read_table(spark, location, "customers"))
-    if output:
-        write_tables({"customers": customers, "rejects": _rejects(outcomes, "accepted")}, output)
+    output = output or new_output(spark, "upsert_customers_batch")
+    write_tables({"customers": customers, "rejects": _rejects(outcomes, "accepted")}, output)
     return outcomes
 
 
 def upsert_users_batch(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Staff account creations and updates, keeping usernames unique and an admin in place."""
     outcomes, users = m.upsert_users(_route(spark, location, "user_upsert"), read_table(spark, location, "users"))
-    if output:
-        write_tables({"users": users, "rejects": _rejects(outcomes, "accepted")}, output)
+    output = output or new_output(spark, "upsert_users_batch")
+    write_tables({"users": users, "rejects": _rejects(outcomes, "accepted")}, output)
     return outcomes
 
 
@@ -69,8 +70,8 @@ def delete_products_batch(spark: SparkSession, location: str, output: str | None
         _route(spark, location, "product_delete"), read_table(spark, location, "products"),
         read_table(spark, location, "sale_items"), read_table(spark, location, "stock_levels"),
         read_table(spark, location, "stock_ledger"))
-    if output:
-        write_tables({"products": products, "stock_levels": levels, "stock_ledger": ledger}, output)
+    output = output or new_output(spark, "delete_products_batch")
+    write_tables({"products": products, "stock_levels": levels, "stock_ledger": ledger}, output)
     return outcomes
 
 
@@ -79,8 +80,8 @@ def delete_customers_batch(spark: SparkSession, location: str, output: str | Non
     outcomes, customers = m.delete_customers(_route(spark, location, "customer_delete"),
                                              read_table(spark, location, "customers"),
                                              read_table(spark, location, "pos_sales"))
-    if output:
-        write_tables({"customers": customers}, output)
+    output = output or new_output(spark, "delete_customers_batch")
+    write_tables({"customers": customers}, output)
     return outcomes
 
 
@@ -90,16 +91,16 @@ def delete_users_batch(spark: SparkSession, location: str, output: str | None =
         _route(spark, location, "user_delete"), read_table(spark, location, "users"),
         read_table(spark, location, "pos_sales"), read_table(spark, location, "stock_ledger"),
         read_table(spark, location, "user_sessions"))
-    if output:
-        write_tables({"users": users, "user_sessions": sessions}, output)
+    output = output or new_output(spark, "delete_users_batch")
+    write_tables({"users": users, "user_sessions": sessions}, output)
     return outcomes
 
 
 def sync_identities(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Staff accounts after syncing identity records."""
     users = m.sync_identities(_route(spark, location, "identity_sync"), read_table(spark, location, "users"))
-    if output:
-        write_tables({"users": users}, output)
+    output = output or new_output(spark, "sync_identities")
+    write_tables({"users": users}, output)
     return users.select("id", "name", "username", "role")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.operators import sales_views
+from tillpoint.session import new_output
 from tillpoint.sources.sinks import write_receipts_json
 from tillpoint.sources.tables import read_table
 
@@ -45,8 +46,8 @@ def render_receipts(spark: SparkSession, location: str) -> DataFrame:
 def export_receipts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Receipt documents as JSON text, one per sale; written to `output` as JSON lines when given."""
     docs = _receipts(spark, location)
-    if output:
-        write_receipts_json(docs, output)
+    output = output or new_output(spark, "export_receipts")
+    write_receipts_json(docs, output)
     return docs.select("sale_id", F.to_json(F.struct(*docs.columns)).alias("document"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +58,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def new_output(spark: SparkSession, job: str) -> str:
+    """A fresh folder on shared storage for the tables that one run of a job writes."""
+    return join_path(checkpoint_dir(spark), "snapshots", f"{job}-{uuid.uuid4().hex}")
+
+
 def join_path(base: str, *parts: str) -> str:
     base = base.rstrip("/")
     return "/".join([base, *parts]) if "://" in base else os.path.join(base, *parts)

@@ -59,6 +59,7 @@ def bulk_seed_load(spark: SparkSession, frames: dict[str, DataFrame], target: st
     for name, schema in STORE_TABLES.items():
         df = fill_defaults(frames[name], name) if name in frames else spark.createDataFrame([], schema)
         typed[name] = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    typed["users"] = typed.pop("users")  # last: an interrupted load leaves it empty and can be repeated
     write_tables(typed, target, mode="overwrite")
     return True
 

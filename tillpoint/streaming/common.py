@@ -23,12 +23,14 @@ STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBSt
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the files `<name>*.parquet` in `folder`, oldest first, with the table's declared schema."""
-    reader = (spark.readStream.schema(ALL_TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
-              .option("latestFirst", "false"))
+    """Stream of a table's files, oldest first, with its declared schema.
+
+    `<name>*.parquet` in `folder` may be single files or folders such as Spark writes.
+    """
+    reader = spark.readStream.schema(ALL_TABLES[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(join_path(folder, f"{name}*.parquet"))
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:

@@ -16,6 +16,17 @@ def test_held_out_documents_are_told_apart(spark, job, label, least):
     assert right >= least
 
 
+@pytest.mark.parametrize("job, label", [(jobs.document_quality, "quality"), (jobs.document_toxicity, "toxic")])
+def test_held_out_documents_of_each_class_are_found(spark, job, label):
+    location = data_dir("sf0.1")
+    scored = job(spark, location).join(spark.read.parquet(join_path(location, "labels.parquet")), "doc_id").where("held_out")
+    counts = {(r["truth"], r["predicted"]): r["count"] for r in
+              scored.where(f"{label} IS NOT NULL").groupBy(F.col(label).cast("int").alias("truth"), "predicted").count().collect()}
+    found = counts[1, 1]
+    assert found / (found + counts.get((1, 0), 0)) >= 0.85
+    assert found / (found + counts.get((0, 1), 0)) >= 0.85
+
+
 @pytest.mark.parametrize("module, score", [(quality_classifier, quality_classifier.score_quality), (toxicity, toxicity.score_toxicity)])
 @pytest.mark.parametrize("rows", [[], [("some plain words here", 1)], [("plain words here " * 9, 0), ("awful stuff there " * 9, 1)]])
 def test_any_rows_and_any_training_set_give_scores(spark, module, score, rows):

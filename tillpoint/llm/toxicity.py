@@ -1,6 +1,6 @@
 """Toxicity scores from a string-kernel support vector machine with Nyström landmarks.
 
-The kernel compares words by their common subsequences of three characters, word borders
+The kernel compares words by their common subsequences of four characters, word borders
 included. A subsequence may skip one character, at a lower weight, so an insult with an
 inserted or changed character stays close to the plain one, and stems match under any
 ending. Separated letters ("s p a c e d") are joined before words are compared.
@@ -33,8 +33,9 @@ _CLASSES[ord("A"):ord("Z") + 1] = np.arange(1, 27)
 for _sign, _letter in {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}.items():
     _CLASSES[ord(_sign)] = ord(_letter) - 96
 _CLASSES[0x80:] = 27 + np.arange(128) % 5
-_FEATURES = 32 ** 3
+_FEATURES = 32 ** 4
 _GAP = 0.5
+_CLEAR = 20.0  # log-likelihood gain from which a stem counts as typical of toxic texts
 _SPELLED_OUT = re.compile(r"(?<![^\W_])[^\W\d_]([ .*_-])[^\W\d_](?:\1[^\W\d_])+(?![^\W_])")
 
 
@@ -44,15 +45,17 @@ def join_spelled_out(text: str) -> str:
 
 
 def _sequences(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
-    """(feature index at each position, weight) for whole and gapped character triples.
+    """(feature index at each position, weight) for whole and gapped runs of four characters.
 
-    Index 0 marks positions where no triple begins: its characters leave the word.
+    Index 0 marks positions where no run begins: its characters leave the word.
     """
-    a, b, c, d = codes[:-3], codes[1:-2], codes[2:-1], codes[3:]
-    yield np.where(b > 0, (a << 10) | (b << 5) | c, 0), 1.0
+    a, b, c, d, e = (codes[k:len(codes) - 4 + k] for k in range(5))
+    code = lambda w, x, y, z: (((w << 5 | x) << 5 | y) << 5) | z
     inner = (b > 0) & (c > 0)
-    yield np.where(inner, (a << 10) | (b << 5) | d, 0), _GAP
-    yield np.where(inner, (a << 10) | (c << 5) | d, 0), _GAP
+    yield np.where(inner, code(a, b, c, d), 0), 1.0
+    inner &= d > 0
+    for run in ((a, b, c, e), (a, b, d, e), (a, c, d, e)):
+        yield np.where(inner, code(*run), 0), _GAP
 
 
 def _word_spans(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,34 +67,53 @@ def _word_spans(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _norms(lengths: np.ndarray) -> np.ndarray:
-    return np.sqrt(lengths + 2 * _GAP ** 2 * np.maximum(lengths - 1, 0))
+    """The length of a word's feature vector, taking its runs as different."""
+    return np.sqrt(np.maximum(lengths - 1, 1) + 3 * _GAP ** 2 * np.maximum(lengths - 2, 0))
 
 
-def word_features(words: list[str]) -> np.ndarray:
-    """The normalised feature vectors of some words, one row each (for training only)."""
-    out = np.zeros((len(words), _FEATURES), dtype=np.float32)
-    for row, word in zip(out, words, strict=True):
-        codes = np.concatenate([[0], _CLASSES[np.frombuffer(word.encode(), np.uint8)], [0, 0, 0]])
-        for index, weight in _sequences(codes):
-            np.add.at(row, index[index > 0], weight)
-        row /= max(float(np.linalg.norm(row)), 1e-9)
-    return out
+def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(character classes, border before each word, word length) of words set apart by one separator."""
+    data = [w.encode() for w in words]
+    lengths = np.array([len(w) for w in data], dtype=np.int64)
+    codes = np.concatenate([[0], _CLASSES[np.frombuffer(b" ".join(data), np.uint8)], [0, 0, 0, 0]])
+    return codes, np.cumsum(lengths + 1) - lengths - 1, lengths
+
+
+def word_features(words: list[str], columns: np.ndarray) -> np.ndarray:
+    """The normalised feature vectors of some words, one row each (for training only).
+
+    `columns` gives the column of each feature; column 0 gathers what is to be left out.
+    """
+    codes, starts, lengths = _codes(words)
+    out = np.zeros((len(words), int(columns.max()) + 1), dtype=np.float32)
+    word = np.repeat(np.arange(len(words)), lengths + 1)
+    for index, weight in _sequences(codes):
+        np.add.at(out, (word, columns[index[:len(word)]]), np.float32(weight))
+    out[:, 0] = 0
+    return out / _norms(lengths)[:, None].astype(np.float32)
 
 
 @dataclass
 class ToxicityModel:
-    """Feature weights, bias and calibration of a trained machine (under 1 MB)."""
+    """Feature weights, bias and calibration of a trained machine (4 MB)."""
 
     weights: np.ndarray
     bias: float
     calibration: Calibration | None = None
 
+    def margins(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each word's distance from the machine's border; above 0 means toxic."""
+        values = np.zeros(len(codes) - 4, dtype=np.float32)
+        for index, weight in _sequences(codes):
+            values += np.float32(weight) * self.weights[index]
+        return np.add.reduceat(values, starts) / _norms(lengths) + self.bias
+
     def text_features(self, column: pa.Array) -> np.ndarray:
         """Per text: its two highest word margins and the log of its number of words."""
         data, bounds = text_buffers(column)
         n = len(column)
-        # One separator before each text and three after the last keep words apart.
-        codes = np.zeros(int(bounds[-1] - bounds[0]) + n + 3, dtype=np.int32)
+        # One separator before each text and four after the last keep words apart.
+        codes = np.zeros(int(bounds[-1] - bounds[0]) + n + 4, dtype=np.int32)
         body = np.arange(bounds[0], bounds[-1])
         texts = np.repeat(np.arange(n), np.diff(bounds))
         codes[body - bounds[0] + texts + 1] = _CLASSES[data[bounds[0]:bounds[-1]]]
@@ -102,10 +124,7 @@ class ToxicityModel:
         out[:, 2] = np.log1p(counts)
         if len(starts) == 0:
             return out
-        values = np.zeros(len(codes) - 3, dtype=np.float32)
-        for index, weight in _sequences(codes):
-            values += np.float32(weight) * self.weights[index]
-        margins = np.add.reduceat(values, starts) / _norms(lengths) + self.bias
+        margins = self.margins(codes, starts, lengths)
         filled = np.flatnonzero(counts)
         best = np.maximum.reduceat(margins, first[filled])
         out[filled, 0] = best
@@ -136,59 +155,70 @@ def _machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     return w
 
 
-def train(rows: list[tuple[str, int]], landmarks: int = 512, rounds: int = 4) -> ToxicityModel:
+def _stems(word: str) -> set[str]:
+    return {word, *(word[:k] for k in range(4, len(word)))}
+
+
+def train(rows: list[tuple[str, int]], landmarks: int = 768, rounds: int = 4) -> ToxicityModel:
     """Learns from labelled texts (1: toxic) which words make a text toxic.
 
-    Labels are given per text, so the machine is trained in rounds: it starts from words
-    typical of toxic texts, then takes from each toxic text the words it finds worst, and
-    from clean texts the words that it wrongly finds bad.
+    Labels are given per text, so toxic words are looked for first: those with a stem that
+    toxic texts hold far more often than chance allows, and at least half as clearly as the
+    text's clearest one (the words of copied texts would pass too). Texts with the same words
+    count once. The machine then learns these words against
+    words of clean texts. In each round the clean words that it wrongly finds toxic are added,
+    counted by the texts that hold them.
     """
-    texts = [(sorted(set(_words(t))), y) for t, y in rows]
+    texts = sorted({(tuple(sorted(set(_words(t)))), y) for t, y in rows})
     toxic = [w for w, y in texts if y == 1 and w]
     clean = [w for w, y in texts if y == 0 and w]
     if not toxic or not clean:
         model = ToxicityModel(np.zeros(_FEATURES, np.float32), 0.0)
         model.calibration = Calibration(np.zeros((2, 3)), np.full(2, float(bool(toxic))))
         return model
-    stems = lambda word: {word, *(word[:k] for k in range(4, len(word)))}
-    seen_toxic = Counter(s for words in toxic for s in {s for w in words for s in stems(w)})
-    seen_clean = Counter(s for words in clean for s in {s for w in words for s in stems(w)})
-
-    def lift(word: str) -> float:
-        return max(np.log((seen_toxic[s] + 0.1) / len(toxic)) - np.log((seen_clean[s] + 0.5) / len(clean))
-                   + 0.5 * np.log(seen_toxic[s] + 0.1) for s in stems(word))
-
-    worst = [max(words, key=lambda w: (lift(w), w)) for words in toxic]
+    seen_toxic, seen_clean = (Counter(s for words in group for s in set().union(*map(_stems, words))) for group in (toxic, clean))
+
+    def evidence(word: str) -> float:
+        return max(seen_toxic[s] * np.log((seen_toxic[s] + 0.1) / len(toxic) / (seen_clean[s] + 0.5) * len(clean))
+                   for s in _stems(word))
+
+    typical = {w: evidence(w) for w in set().union(*toxic)}
+    best = [max(typical[w] for w in words) for words in toxic]
+    bad = Counter(w for words, top in zip(toxic, best, strict=True) for w in words if typical[w] > max(_CLEAR, top / 2))
+    bad = bad or Counter(max(words, key=lambda w: (typical[w], w)) for words in toxic)
+    held = Counter(w for words in clean for w in words)
+    vocabulary = sorted(held)
     rng = np.random.default_rng(7)
-    vocabulary = sorted({w for words in clean for w in words})
-    usual = [vocabulary[i] for i in rng.permutation(len(vocabulary))[:6000]]
-    bad, good = sorted(set(worst)), usual
-    common = [w for w, _ in Counter(worst).most_common(landmarks // 2)]
-    marks = word_features(sorted({*common, *usual[:landmarks - len(common)]}))
-    values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
+    good = {vocabulary[i] for i in rng.permutation(len(vocabulary))[:4000]}
+    all_codes = _codes(vocabulary)
+    number = {w: i for i, w in enumerate(vocabulary)}
+    numbers = [np.array([number[w] for w in words]) for words in clean]
+    common = [w for w, _ in bad.most_common(landmarks // 2)]
+    marks = sorted({*common, *sorted(good)[:landmarks - len(common)]})
+    columns = np.zeros(_FEATURES, dtype=np.int64)
+    used = np.unique(np.concatenate([index for index, _ in _sequences(_codes(marks)[0])]))
+    used = used[used > 0]
+    columns[used] = np.arange(1, len(used) + 1)
+    spanned = word_features(marks, columns)
+    values, vectors = np.linalg.eigh((spanned @ spanned.T).astype(np.float64))
     kept = values > 1e-4 * values[-1]
-    project = marks.T @ (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
-    columns = [pa.array([" ".join(w) for w in group]) for group in (toxic, clean)]
+    project = spanned.T @ (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
     for _ in range(rounds):
-        x = np.vstack([word_features(part) @ project for part in (bad, good)])
+        words = [*sorted(bad), *sorted(good)]
+        x = np.vstack([word_features(words[i:i + 1000], columns) @ project for i in range(0, len(words), 1000)])
         x = np.column_stack([x, np.ones(len(x))]).astype(np.float64)
         y = np.array([1.0] * len(bad) + [-1.0] * len(good))
-        w = _machine(x, y, np.where(y > 0, 0.5 * len(good) / len(bad), 1.0))
-        model = ToxicityModel((project @ w[:-1].astype(np.float32)), float(w[-1]))
-        model.weights[0] = 0
-        bad = sorted({_worst_word(model, words) for words in toxic})
-        hard = {_worst_word(model, words) for words in clean}
-        good = sorted({*good, *hard} - set(bad))
-    features = np.vstack([model.text_features(c) for c in columns])
-    truth = np.array([1.0] * len(toxic) + [0.0] * len(clean))
-    model.calibration = Calibration(features, truth)
+        cost = np.array([*(bad[w] / len(toxic) for w in sorted(bad)), *(held[w] / len(clean) for w in sorted(good))])
+        w = _machine(x, y, 1000 * cost)
+        model = ToxicityModel(np.zeros(_FEATURES, np.float32), float(w[-1]))
+        model.weights[used] = (project @ w[:-1].astype(np.float32))[1:]
+        margins = model.margins(*all_codes)
+        good |= {vocabulary[k[np.argmax(margins[k])]] for k in numbers}
+    features = np.vstack([model.text_features(pa.array([" ".join(w) for w in group])) for group in (toxic, clean)])
+    model.calibration = Calibration(features, np.array([1.0] * len(toxic) + [0.0] * len(clean)))
     return model
 
 
-def _worst_word(model: ToxicityModel, words: list[str]) -> str:
-    return words[int(np.argmax(model.text_features(pa.array(words))[:, 0]))]
-
-
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
     """Adds a toxicity score between 0 and 1 to each row, from its whole text.
 
@@ -196,7 +226,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     one already named like the score is replaced.
     """
     kept = documents.drop(score)
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # fixed size, under 1 MB
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # fixed size, 4 MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):

@@ -189,9 +189,9 @@ def upsert_products(requests: DataFrame, products: DataFrame, stock_levels: Data
     held = F.col("_holder").isNotNull() & (F.col("_holder") != F.col("_id"))
     pre = valid_fields & price_ok & stock_ok & ~held & exists
     first_claim = (reqs.filter(pre).groupBy("barcode")
-                   .agg(F.min_by("_target", "seq").alias("_claimant")))
+                   .agg(F.min_by("_target", "seq").alias("_claimant"), F.min("seq").alias("_claimed_at")))
     reqs = reqs.join(first_claim, "barcode", "left")
-    contested = F.col("_claimant").isNotNull() & (F.col("_claimant") != F.col("_target"))
+    contested = F.coalesce((F.col("_claimant") != F.col("_target")) & (F.col("_claimed_at") < F.col("seq")), F.lit(False))
     status = F.coalesce(first_failure(
         (~valid_fields, "missing_fields"),
         (~price_ok, "bad_price"),
@@ -267,9 +267,10 @@ def upsert_users(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, Data
     taken = F.col("_owner").isNotNull() & (F.col("_owner") != F.col("_id"))
     pre = ((F.col("name") != "") & (F.col("username") != "") & ~has_inner_whitespace("username")
            & F.col("role").isin(*roles) & exists & ~taken)
-    claims = reqs.filter(pre).groupBy("username").agg(F.min_by("_target", "seq").alias("_claimant"))
+    claims = reqs.filter(pre).groupBy("username").agg(
+        F.min_by("_target", "seq").alias("_claimant"), F.min("seq").alias("_claimed_at"))
     reqs = reqs.join(claims, "username", "left")
-    contested = F.col("_claimant").isNotNull() & (F.col("_claimant") != F.col("_target"))
+    contested = F.coalesce((F.col("_claimant") != F.col("_target")) & (F.col("_claimed_at") < F.col("seq")), F.lit(False))
     demotion = (F.col("_old_role") == "admin") & (F.col("role") != "admin")
     admins = users.filter(F.col("role") == "admin").agg(F.count(F.lit(1)).alias("_admins"))
     candidates = reqs.filter(pre & ~contested & demotion)
@@ -280,7 +281,6 @@ def upsert_users(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, Data
     reqs = reqs.join(allowed, "_id", "left")
     status = F.coalesce(first_failure(
         (F.col("name") == "", "missing_name"),
-        (F.col("_points").isNull(), "bad_points"),
         (F.col("username") == "", "missing_username"),
         (has_inner_whitespace("username"), "bad_username"),
         (~F.col("role").isin(*roles), "bad_role"),

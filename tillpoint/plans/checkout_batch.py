@@ -120,7 +120,7 @@ def run_checkout(spark: SparkSession, state: CheckoutState, requests: DataFrame,
     )
     f = f.withColumn("_static", static).checkpoint()
 
-    product_demand = priced.groupBy("request_id", "product_id").agg(F.sum("quantity").cast("long").alias("units"))
+    product_demand = co.basket_demand(priced)
     eligible = f.filter(F.col("_static").isNull()).select("request_id", "seq", "payment_method", "payment_reference")
     demands = (product_demand.join(eligible.select("request_id", "seq"), "request_id", "inner")
                .select("request_id", "seq", F.col("product_id").alias("resource"), "units"))

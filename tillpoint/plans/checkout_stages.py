@@ -92,16 +92,20 @@ def sold_lines_since(sales: DataFrame, items: DataFrame, since) -> DataFrame:
 
 def post_sale_stock(spark: SparkSession, location: str, since=DEFAULT_SALES_SINCE,
                     output: str | None = None) -> DataFrame:
-    """Stock after the sales made since `since`; writes next stock and ledger rows."""
+    """Stock after the sales made since `since`; writes next stock and ledger rows.
+
+    A sold product's stock is dated by its last sale; the others keep their date.
+    """
     stock_levels = read_table(spark, location, "stock_levels")
     lines = sold_lines_since(read_table(spark, location, "pos_sales"), read_table(spark, location, "sale_items"), since)
     stock, ledger = co.post_sale_stock(stock_levels, lines)
     output = output or new_output(spark, "post_sale_stock")
-    thresholds = stock_levels.select("product_id", "low_stock_threshold")
-    next_levels = stock.join(thresholds, "product_id", "left").select(
+    kept = stock_levels.select("product_id", "low_stock_threshold", "updated_at")
+    last_sale = lines.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.max("created_at").alias("_sold_at"))
+    next_levels = stock.join(kept, "product_id", "left").join(last_sale, "product_id", "left").select(
         "product_id", F.col("next").cast("int").alias("quantity"),
         F.coalesce("low_stock_threshold", F.lit(6)).alias("low_stock_threshold"),
-        F.current_timestamp().alias("updated_at"))
+        F.greatest("_sold_at", "updated_at").alias("updated_at"))
     write_tables({"stock_levels": next_levels, "stock_ledger_appended": ledger}, output)
     return stock
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillpoint.llm import decontamination, mixing, quality_rules, sharding, token_files
+from tillpoint.llm import decontamination, mixing, ngram_join, quality_rules, sharding, token_files
 from tillpoint.llm.ngram_join import near_duplicates
 from tillpoint.llm.substring_dedup import remove_repeated_passages
 from tillpoint.llm.url_filter import UrlRule, judge_urls
@@ -137,6 +137,22 @@ def test_shards_are_even_and_numbered_without_gaps(spark, documents):
     assert sharding.shard_documents(documents, 24).count() == documents.count()
 
 
+def test_near_copies_are_grouped_without_listing_their_pairs(spark, monkeypatch):
+    """Made-up near copies of one text: each has one word of its own, and some have more."""
+    words = prose(1, 200).split()
+    rows = []
+    for i in range(600):
+        copy = list(words)
+        for k in range(1 if i % 50 else 30):
+            copy[(i * 7 + k * 6) % 200] = f"own{i}x{k}"
+        rows.append((i, " ".join(copy)))
+    seen, components = [], ngram_join.connected_components
+    monkeypatch.setattr(ngram_join, "connected_components", lambda links: seen.append(links.count()) or components(links))
+    groups = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85, group_limit=100).collect()
+    assert {r["doc_id"]: r["component_id"] for r in groups} == {i: i if i % 50 == 0 else 1 for i in range(600)}
+    assert max(seen) < 20 * len(rows)
+
+
 @pytest.mark.parametrize("group_limit", [20_000, 1])
 def test_near_duplicate_groups_match_all_pairs(documents, texts, group_limit):
     got = {(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(documents, 4, 85, group_limit).collect()}

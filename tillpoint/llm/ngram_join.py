@@ -4,8 +4,9 @@ Shingles are ordered from rare to frequent. Two similar sets must share one of t
 shingles, so only documents that share such a key meet. The documents of a key form a tree of
 signatures: each node holds the OR of its documents' key bitmaps and the range of their set
 sizes, and pairs of nodes are descended together while their documents could still overlap
-enough. What they leave connected forms candidate groups, of which whole sets are compared.
-Documents with equal sets are handled as one.
+enough. Documents of a very frequent key count as connected without that. What is connected
+forms candidate groups, of which whole sets are compared: in one task, or for large groups in
+passes over all tasks. Documents with equal sets are handled as one.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from tillpoint.llm.words import blocks, hash_words, mixed
 _CELLS = 1 << 18
 _BITS = 256
 _FAN_OUT = 16
+_KEY_LIMIT = 2_000  # documents of a key that one task compares
+_PROBES = 4_096
+_COMMON = 1_024
+_PROBE_BYTES = 1 << 25
 
 
 def shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -129,8 +134,8 @@ class SignatureTree:
         for depth in range(len(self.levels) - 1, -1, -1):
             bits, low, high, rest, spare = self.levels[depth]
             kept = [np.zeros((2, 0), np.int64)]
-            for k in range(0, len(a), 1 << 16):
-                x, y = a[k:k + (1 << 16)], b[k:k + (1 << 16)]
+            for k in range(0, len(a), 1 << 12):
+                x, y = a[k:k + (1 << 12)], b[k:k + (1 << 12)]
                 if depth < len(self.levels) - 1:
                     step = np.arange(_FAN_OUT)
                     x, y = (np.broadcast_to(v, (len(x), _FAN_OUT, _FAN_OUT)).ravel() for v in (
@@ -143,13 +148,12 @@ class SignatureTree:
         return a[a < b], b[a < b]
 
 
-def _candidate_pairs(entries: DataFrame, percent: int, every_pair: bool = False) -> DataFrame:
+def _candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that connect the documents of each key that may be similar.
 
-    A document gets one pair for each key, with the first document it is connected to, unless
-    `every_pair` asks for all the pairs that the bounds cannot rule out.
-    Rows arrive sorted by key. Keys with few documents are compared many at a time, those with
-    more through a tree.
+    A document gets one pair for each key, with the first document it is connected to. Rows
+    arrive sorted by key. Keys with few documents are compared many at a time, those with more
+    through a tree.
     """
     words = _BITS // 64
 
@@ -163,7 +167,7 @@ def _candidate_pairs(entries: DataFrame, percent: int, every_pair: bool = False)
             last = table.num_rows if batch is None else int(np.searchsorted(key, key[-1]))
             held = table.slice(last)
             if last:
-                yield _pairs_of_keys(table.slice(0, last), percent, words, every_pair)
+                yield _pairs_of_keys(table.slice(0, last), percent, words)
 
     return entries.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long").distinct()
 
@@ -173,7 +177,7 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def _pairs_of_keys(table: pa.Table, percent: int, words: int, every_pair: bool) -> pa.RecordBatch:
+def _pairs_of_keys(table: pa.Table, percent: int, words: int) -> pa.RecordBatch:
     key, doc, size, rest, spare = (table.column(c).to_numpy() for c in ("key", "doc_id", "size", "rest", "spare"))
     bits = np.stack([table.column(f"bits{k}").to_numpy().view(np.uint64) for k in range(words)], axis=1)
     starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
@@ -191,20 +195,34 @@ def _pairs_of_keys(table: pa.Table, percent: int, words: int, every_pair: bool)
         a, b = SignatureTree(bits[members], size[members], rest[members], spare[members]).pairs(percent)
         found.append((members[a], members[b]))
     a, b = (np.concatenate([f[k] for f in found]) for k in (0, 1))
-    if not every_pair:
-        first, before = np.arange(len(key)), None
-        while before is None or (first != before).any():
-            before = first.copy()
-            np.minimum.at(first, a, before[b])
-            np.minimum.at(first, b, before[a])
-            first = first[first]
-        b = np.flatnonzero(first != np.arange(len(key)))
-        a = first[b]
-    a, b = doc[a], doc[b]
+    first, before = np.arange(len(key)), None
+    while before is None or (first != before).any():
+        before = first.copy()
+        np.minimum.at(first, a, before[b])
+        np.minimum.at(first, b, before[a])
+        first = first[first]
+    b = np.flatnonzero(first != np.arange(len(key)))
+    a, b = doc[first[b]], doc[b]
     pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
+class _Postings:
+    """Which of some sets hold a shingle."""
+
+    def __init__(self, shingles: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in shingles])
+        self.terms, self.term, self.counts = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+        self.holders = np.repeat(np.arange(len(shingles)), self.sizes)[np.argsort(self.term, kind="stable")]
+        self.ends = np.cumsum(self.counts)
+
+    def shared(self, terms: np.ndarray) -> np.ndarray:
+        """How many of these terms (places in `terms`) each set holds."""
+        lengths = self.counts[terms]
+        places = np.repeat(self.ends[terms] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+        return np.bincount(self.holders[places], minlength=len(self.sizes))
+
+
 def _components(shingles: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set of a group the first one that links lead to.
 
@@ -213,11 +231,9 @@ def _components(shingles: list[np.ndarray], percent: int) -> np.ndarray:
     from the other side.
     """
     n = len(shingles)
-    sizes = np.array([len(s) for s in shingles])
+    postings = _Postings(shingles)
+    sizes = postings.sizes
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    _, term, counts = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
-    holders = np.repeat(np.arange(n), sizes)[np.argsort(term, kind="stable")]
-    ends = np.cumsum(counts)
     component, waiting = np.arange(n), np.ones(n, bool)
     while True:
         left = np.flatnonzero(waiting & (component != np.bincount(component).argmax()))
@@ -225,19 +241,95 @@ def _components(shingles: list[np.ndarray], percent: int) -> np.ndarray:
             return component
         at = left[0]
         waiting[at] = False
-        terms = term[bounds[at]:bounds[at + 1]]
-        lengths = counts[terms]
-        places = np.repeat(ends[terms] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
-        shared = np.bincount(holders[places], minlength=n)
+        shared = postings.shared(postings.term[bounds[at]:bounds[at + 1]])
         joined = np.unique(component[100 * shared >= percent * (sizes + sizes[at] - shared)])
         component[np.isin(component, joined)] = joined[0]
 
 
-def _compare(sets: DataFrame, entries: DataFrame, percent: int, group_limit: int) -> DataFrame:
+def _against_probes(probes, percent: int):
+    """Compares every set with all probes.
+
+    A document gets one row for each set of probes that it is linked with and that no earlier
+    row of the task has connected, or else a row with itself. `nearness` sums its similarities.
+    Shingles that many probes hold are counted by a matrix product, the others by postings.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, postings = probes.value
+        first = np.arange(len(ids))
+        common = np.argsort(-postings.counts, kind="stable")[:_COMMON]
+        column = np.full(len(postings.terms), -1)
+        column[common] = np.arange(len(common))
+        holds = np.zeros((len(common), len(ids)), np.float32)
+        of_term = np.repeat(column, postings.counts)
+        holds[of_term[of_term >= 0], postings.holders[of_term >= 0]] = 1
+        for batch in batches:
+            rows = []
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in part.column("shingles")]
+                held, others = np.zeros((len(sets), len(common)), np.float32), []
+                for k, shingles in enumerate(sets):
+                    terms = np.minimum(np.searchsorted(postings.terms, shingles), len(postings.terms) - 1)
+                    terms = terms[postings.terms[terms] == shingles]
+                    at = column[terms]
+                    held[k, at[at >= 0]] = 1
+                    others.append(terms[at < 0])
+                counts = (held @ holds).astype(np.int64)
+                for doc, shingles, shared, terms in zip(part.column("doc_id").to_pylist(), sets, counts, others, strict=True):
+                    if len(terms):
+                        shared = shared + postings.shared(terms)
+                    either = postings.sizes + len(shingles) - shared
+                    linked = np.unique(first[100 * shared >= percent * either])
+                    nearness = float((shared / either).sum())
+                    rows += [(doc, int(ids[k]), nearness) for k in linked] or [(doc, doc, nearness)]
+                    if len(linked) > 1:
+                        first[np.isin(first, linked)] = linked[0]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                zip(*rows, strict=True) if rows else ((), (), ()), (pa.int64(), pa.int64(), pa.float64()), strict=True)],
+                ["doc_id", "probe", "nearness"])
+
+    return run
+
+
+def _compare_in_passes(sets: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, component_id) within groups that are too large for one task.
+
+    Each pass compares some documents, the probes, with all others, which stay spread over the
+    tasks. Documents in the largest component of their group need not become probes, as in
+    `_components`. Those nearest to the earlier probes come first: in a group of near copies
+    they resemble most others, so that few passes connect it.
+    """
+    state = stored(sets.select("doc_id", F.col("component").alias("group"), F.length("shingles").alias("bytes"),
+                               F.col("doc_id").alias("component_id"), F.lit(True).alias("waiting"), F.lit(0.0).alias("nearness")), "passes")
+    most = 64
+    while True:
+        largest = (state.groupBy("group", "component_id").count().groupBy("group")
+                   .agg(F.max_by("component_id", F.struct("count", "component_id")).alias("component_id")))
+        left = state.where("waiting").join(F.broadcast(largest), ["group", "component_id"], "left_anti")
+        chosen = left.orderBy(F.desc("nearness"), F.xxhash64("doc_id")).select("doc_id", "bytes").limit(most).collect()
+        if not chosen:
+            return state.select("doc_id", "component_id")
+        fitting = int(np.searchsorted(np.cumsum([r["bytes"] for r in chosen]), _PROBE_BYTES, side="right"))
+        chosen = [r["doc_id"] for r in chosen[:max(fitting, 1)]]
+        rows = sets.where(F.col("doc_id").isin(chosen)).select("doc_id", "shingles").collect()
+        probes = sets.sparkSession.sparkContext.broadcast(
+            (np.array([r["doc_id"] for r in rows]), _Postings([np.frombuffer(r["shingles"], np.uint64) for r in rows])))
+        found = stored(sets.select("doc_id", "shingles").mapInArrow(
+            _against_probes(probes, percent), "doc_id long, probe long, nearness double"), "probe-links")
+        links = found.select(F.col("doc_id").alias("a"), F.col("probe").alias("b")).unionAll(state.select("doc_id", "component_id"))
+        joined = connected_components(links.where("a != b")).select(F.col("id").alias("doc_id"), F.col("component").alias("joined"))
+        near = found.groupBy("doc_id").agg(F.max("nearness").alias("nearness"))
+        state = stored(state.drop("nearness").join(near, "doc_id").join(joined, "doc_id", "left").select(
+            "doc_id", "group", "bytes", F.coalesce("joined", "component_id").alias("component_id"),
+            (F.col("waiting") & ~F.col("doc_id").isin(chosen)).alias("waiting"), "nearness"), "passes")
+        most = min(4 * most, _PROBES)
+
+
+def _compare(sets: DataFrame, percent: int, group_limit: int) -> DataFrame:
     """(doc_id, component_id) from comparing whole sets within candidate groups.
 
-    A group's sets go to one task. Groups of more than `group_limit` documents are compared
-    pair by pair over all tasks instead, after their signatures have ruled out what they can.
+    A group's sets go to one task, unless it has more than `group_limit` documents.
     """
     large = stored(sets.groupBy("component").count().where(F.col("count") > group_limit).select("component"), "large-groups")
 
@@ -250,20 +342,8 @@ def _compare(sets: DataFrame, entries: DataFrame, percent: int, group_limit: int
     linked = sets.join(large, "component", "left_anti").groupBy("component").applyInPandas(link, "doc_id long, component_id long")
     if large.isEmpty():
         return linked
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = ([np.frombuffer(s, np.uint64) for s in batch.column(c).to_pylist()] for c in ("x", "y"))
-            similar = [100 * (len(s) + len(t) - len(u)) >= percent * len(u) for s, t, u in zip(x, y, map(np.union1d, x, y), strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
-
-    members = stored(sets.join(large, "component", "left_semi").select("doc_id", "shingles"), "large-group-sets")
-    pairs = _candidate_pairs(entries.join(members.select("doc_id"), "doc_id", "left_semi").select(entries.columns), percent, every_pair=True)
-    side = lambda doc, name: members.select(F.col("doc_id").alias(doc), F.col("shingles").alias(name))
-    links = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
-    found = connected_components(links).withColumnRenamed("id", "doc_id")
-    return linked.unionAll(members.select("doc_id").join(found, "doc_id", "left")
-                           .select("doc_id", F.coalesce("component", "doc_id").alias("component_id")))
+    members = stored(sets.join(F.broadcast(large), "component", "left_semi").select(sets.columns), "large-group-sets")
+    return linked.unionAll(_compare_in_passes(members, percent))
 
 
 def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80, group_limit: int = 5_000) -> DataFrame:
@@ -282,17 +362,20 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80, gr
     firsts = filled.join(classes.select(F.col("first").alias("doc_id"), "digest_a", "digest_b"), ["doc_id", "digest_a", "digest_b"])
     firsts = stored(firsts.dropDuplicates(["doc_id"]), "distinct-sets")
     shared = (firsts.select("doc_id", F.explode("keys").alias("key")).groupBy("key")
-              .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b"))
-    bitmap = spark.sparkContext.broadcast(hash_filter(stored(shared.select("key"), "shared-keys"), "key"))
+              .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("a < b"))
+    shared = stored(shared.select("key", F.when(F.col("n") > min(group_limit, _KEY_LIMIT), F.col("a")).alias("a")), "shared-keys")
+    bitmap = spark.sparkContext.broadcast(hash_filter(shared, "key"))
     entries = firsts.select("doc_id", "size", "keys").mapInArrow(
         _entries(bitmap), "key long, doc_id long, size long, rest long, spare long, " + ", ".join(f"bits{k} long" for k in range(_BITS // 64)))
-    pairs = _candidate_pairs(entries, percent)
+    frequent = F.broadcast(shared.where("a IS NOT NULL"))
+    joined = firsts.select(F.col("doc_id").alias("b"), F.explode("keys").alias("key")).join(frequent, "key").where("a < b")
+    pairs = _candidate_pairs(entries.join(frequent, "key", "left_anti"), percent).unionAll(joined.select("a", "b").distinct())
     groups = stored(connected_components(pairs), "candidate-groups")
     members = spark.sparkContext.broadcast(hash_filter(groups.select(F.xxhash64("id").alias("hash")), "hash"))
     sets = (documents.select("doc_id", "text", F.xxhash64("doc_id").alias("hash")).mapInArrow(
         _whole_sets(members, length), "doc_id long, shingles binary")
         .join(groups.withColumnRenamed("id", "doc_id"), "doc_id").dropDuplicates(["doc_id"]))
-    linked = stored(_compare(stored(sets, "shingle-sets"), entries, percent, group_limit), "linked")
+    linked = stored(_compare(stored(sets, "shingle-sets"), percent, group_limit), "linked")
     classes = classes.join(linked.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "digest_a", "digest_b", F.coalesce("component_id", "first").alias("component_id"))
     component = F.when((F.col("size") > 0) & F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))

@@ -29,15 +29,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group.
 
-    Documents without an id cannot be compared and stay; of rows with equal ids one stays.
+    Documents without an id cannot be compared and stay. Different texts under one id count as
+    documents of their own; of rows with equal ids and texts one stays.
     """
-    others = stored(near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct(), "duplicates")
-    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
     repeated = stored(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+        others = stored(near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct(), "duplicates")
+        return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.withColumn("_text", F.xxhash64("text"))
+    numbers = rows.where("doc_id IS NOT NULL").select("doc_id", "_text").distinct().orderBy("doc_id", "_text")
+    numbers = stored(numbers.withColumn("_number", F.monotonically_increasing_id()), "document-numbers")
+    rows = stored(rows.join(numbers, ["doc_id", "_text"], "left"), "numbered-documents")
+    groups = near_duplicates(rows.select(F.col("_number").alias("doc_id"), "text"))
+    others = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_number")).distinct(), "duplicates")
+    kept = rows.join(others, "_number", "left_anti")
+    return kept.where("_number IS NULL").unionByName(
+        kept.where("_number IS NOT NULL").dropDuplicates(["_number"])).select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -137,6 +137,13 @@ def test_shards_are_even_and_numbered_without_gaps(spark, documents):
     assert sharding.shard_documents(documents, 24).count() == documents.count()
 
 
+def test_all_texts_of_an_id_are_compared(spark):
+    one, two = prose(1, 200), prose(2, 200)
+    rows = [(1, one), (2, one + " more"), (2, two), (3, two + " more"), (4, prose(3, 50))]
+    groups = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in groups) == [(1, 1), (2, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_near_copies_are_grouped_without_listing_their_pairs(spark, monkeypatch):
     """Made-up near copies of one text: each has one word of its own, and some have more."""
     words = prose(1, 200).split()

@@ -72,6 +72,13 @@ def _key_count(size: np.ndarray, percent: int) -> np.ndarray:
     return size - -(-percent * size // 100) + 1
 
 
+def _digest(shingles: np.ndarray) -> tuple[int, int]:
+    """128 bits that tell sets apart."""
+    if len(shingles) == 0:
+        return 0, 0
+    return int(mixed(shingles).sum().view(np.int64)), int(mixed(shingles ^ np.uint64(0x5BD1E995)).sum().view(np.int64))
+
+
 def _documents_with_keys(documents: DataFrame, length: int, percent: int) -> DataFrame:
     """doc_id, set size, a 128-bit digest of the set, and the set's rarest shingles."""
     order = documents.sparkSession.sparkContext.broadcast(_cell_counts(documents, length))
@@ -82,7 +89,7 @@ def _documents_with_keys(documents: DataFrame, length: int, percent: int) -> Dat
             for shingles in shingle_sets(block.column("text"), length):
                 n = len(shingles)
                 sizes.append(n)
-                digests.append((int(mixed(shingles).sum().view(np.int64)), int(mixed(shingles ^ np.uint64(0x5BD1E995)).sum().view(np.int64))) if n else (0, 0))
+                digests.append(_digest(shingles))
                 if n:
                     count = int(_key_count(n, percent))
                     rank = order.value[(shingles & np.uint64(_CELLS - 1)).astype(np.int64)]
@@ -358,31 +365,49 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80, gr
     spark = documents.sparkSession
     rows = stored(_documents_with_keys(documents, length, percent), "shingle-keys")
     filled = rows.where("size > 0 AND doc_id IS NOT NULL")
-    classes = stored(filled.groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("first")), "equal-sets")
-    firsts = filled.join(classes.select(F.col("first").alias("doc_id"), "digest_a", "digest_b"), ["doc_id", "digest_a", "digest_b"])
-    firsts = stored(firsts.dropDuplicates(["doc_id"]), "distinct-sets")
+    # Distinct sets are numbered in the order of their first doc_id; the number is their doc_id until they are linked.
+    classes = filled.groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("first")).orderBy("first", "digest_a", "digest_b")
+    classes = stored(classes.withColumn("set_id", F.monotonically_increasing_id()), "equal-sets")
+    firsts = filled.withColumnRenamed("doc_id", "first").join(classes, ["first", "digest_a", "digest_b"])
+    firsts = stored(firsts.select(F.col("set_id").alias("doc_id"), "size", "keys").dropDuplicates(["doc_id"]), "distinct-sets")
     shared = (firsts.select("doc_id", F.explode("keys").alias("key")).groupBy("key")
               .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("a < b"))
     shared = stored(shared.select("key", F.when(F.col("n") > min(group_limit, _KEY_LIMIT), F.col("a")).alias("a")), "shared-keys")
     bitmap = spark.sparkContext.broadcast(hash_filter(shared, "key"))
-    entries = firsts.select("doc_id", "size", "keys").mapInArrow(
+    entries = firsts.mapInArrow(
         _entries(bitmap), "key long, doc_id long, size long, rest long, spare long, " + ", ".join(f"bits{k} long" for k in range(_BITS // 64)))
     frequent = F.broadcast(shared.where("a IS NOT NULL"))
     joined = firsts.select(F.col("doc_id").alias("b"), F.explode("keys").alias("key")).join(frequent, "key").where("a < b")
     pairs = _candidate_pairs(entries.join(frequent, "key", "left_anti"), percent).unionAll(joined.select("a", "b").distinct())
-    groups = stored(connected_components(pairs), "candidate-groups")
-    members = spark.sparkContext.broadcast(hash_filter(groups.select(F.xxhash64("id").alias("hash")), "hash"))
+    groups = stored(connected_components(pairs).withColumnRenamed("id", "set_id").join(classes, "set_id"), "candidate-groups")
+    members = spark.sparkContext.broadcast(hash_filter(groups.select(F.xxhash64("first").alias("hash")), "hash"))
     sets = (documents.select("doc_id", "text", F.xxhash64("doc_id").alias("hash")).mapInArrow(
-        _whole_sets(members, length), "doc_id long, shingles binary")
-        .join(groups.withColumnRenamed("id", "doc_id"), "doc_id").dropDuplicates(["doc_id"]))
+        _whole_sets(members, length), "first long, digest_a long, digest_b long, shingles binary")
+        .join(groups, ["first", "digest_a", "digest_b"]).select(F.col("set_id").alias("doc_id"), "component", "shingles").dropDuplicates(["doc_id"]))
     linked = stored(_compare(stored(sets, "shingle-sets"), percent, group_limit), "linked")
-    classes = classes.join(linked.withColumnRenamed("doc_id", "first"), "first", "left").select(
-        "digest_a", "digest_b", F.coalesce("component_id", "first").alias("component_id"))
+    linked = _join_texts_of_ids(filled, classes, linked)
+    names = classes.select(F.col("set_id").alias("component_id"), F.col("first").alias("name"))
+    linked = linked.join(names, "component_id").select(F.col("doc_id").alias("set_id"), "name")
+    classes = classes.join(linked, "set_id", "left").select("digest_a", "digest_b", F.coalesce("name", "first").alias("component_id"))
     component = F.when((F.col("size") > 0) & F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))
     return rows.drop("keys").join(classes, ["digest_a", "digest_b"], "left").select(
         "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"))
 
 
+def _join_texts_of_ids(filled: DataFrame, classes: DataFrame, linked: DataFrame) -> DataFrame:
+    """Connects the sets of rows that share a doc_id but differ in text."""
+    digest = F.struct("digest_a", "digest_b")
+    several = filled.groupBy("doc_id").agg(F.min(digest).alias("low"), F.max(digest).alias("high")).where("low != high")
+    several = stored(several.select("doc_id"), "ids-with-several-texts")
+    if several.isEmpty():
+        return linked
+    held = stored(filled.join(several, "doc_id", "left_semi").select("doc_id", "digest_a", "digest_b").distinct()
+                  .join(classes, ["digest_a", "digest_b"]).select("doc_id", "set_id"), "sets-of-ids")
+    links = held.join(held.groupBy("doc_id").agg(F.min("set_id").alias("to")), "doc_id").select(F.col("set_id").alias("a"), F.col("to").alias("b"))
+    links = links.unionAll(linked.select("doc_id", "component_id")).where("a != b")
+    return connected_components(links).select(F.col("id").alias("doc_id"), F.col("component").alias("component_id"))
+
+
 def _entries(bitmap):
     """One row per document and key that another document may share, with the signature."""
 
@@ -410,7 +435,10 @@ def _whole_sets(members, length: int):
         for batch in batches:
             kept = batch.filter(pa.array(in_filter(members.value, batch.column("hash").to_numpy().view(np.uint64))))
             for block in blocks(iter([kept])):
-                sets = [s.tobytes() for s in shingle_sets(block.column("text"), length)]
-                yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+                sets = list(shingle_sets(block.column("text"), length))
+                digests = np.array([_digest(s) for s in sets], np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays(
+                    [block.column("doc_id"), pa.array(digests[:, 0]), pa.array(digests[:, 1]), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    ["first", "digest_a", "digest_b", "shingles"])
 
     return run

@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.llm import decontamination, mixing, quality_classifier, quality_rules, sharding, toxicity, training
+from tillpoint.llm.hard_negatives import mine_hard_negatives
 from tillpoint.llm.ngram_join import near_duplicates
 from tillpoint.llm.substring_dedup import remove_repeated_passages
+from tillpoint.llm.suffix_dedup import remove_repeated_strings
 from tillpoint.llm.token_files import read_token_files, write_token_files
 from tillpoint.llm.url_filter import UrlRule, judge_urls
+from tillpoint.llm.vector_codes import compress_vectors
+from tillpoint.llm.vectors import whole_vectors
+from tillpoint.operators.scans import broadcast_if_small
 from tillpoint.session import join_path
 
 
@@ -86,6 +91,31 @@ def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def repeated_strings(spark: SparkSession, location: str) -> DataFrame:
+    """What remains of each document without strings of 50 bytes or more that earlier documents hold."""
+    cut = remove_repeated_strings(read(spark, location, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, location: str) -> DataFrame:
+    """Four bytes for each embedding, with its error and that of all embeddings of its label."""
+    coded = compress_vectors(whole_vectors(read(spark, location, "embeddings"), 1024))
+    by_label = coded.rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.rows.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(coded.digest()).alias("codebooks_sha256"))
+
+
+def hard_negatives(spark: SparkSession, location: str) -> DataFrame:
+    """Rows of another label that score nearly as high as a positive, for every hundredth embedding.
+
+    A seventh of the labels are moved on by one first, which gives close rows of different labels.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = whole_vectors(read(spark, location, "embeddings").where("label IS NOT NULL").withColumn("label", label), 256)
+    return mine_hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
 def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     """The near-duplicate group of every document: 4-word shingles, similarity 0.85 or more."""
     return near_duplicates(read(spark, location, "documents"), length=4, percent=85)

@@ -51,8 +51,8 @@ def test_removes_what_earlier_documents_hold(spark, length):
 
 
 def test_a_lead_spread_over_many_buckets(spark, monkeypatch):
-    """One line that all documents hold, with buckets of a few rows."""
-    monkeypatch.setattr("tillpoint.llm.suffix_dedup._BUCKET", 7)
+    """One line that all documents hold, with many small buckets."""
+    monkeypatch.setattr("tillpoint.llm.suffix_dedup._BUCKET", 400)
     line = prose(1, 11)
     rows = [(prose(10 + i // 3, 6) + line + prose(50 + i % 4, 6), i) for i in range(50)]
     found = remove_repeated_strings(spark.createDataFrame([(*r, "s", 1) for r in rows], SCHEMA)).collect()

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 18
 _HELD = 1 << 21  # lead hashes a task gathers before it passes them on
 _LONGEST_RUN = 64
-_BUCKET = 150_000
+_BUCKET = 1 << 21  # text bytes for each bucket; they have up to 150,000 runs
 _FOUND = "doc_id long, text_key int, start long, stop long, string binary"
 
 
@@ -136,9 +137,14 @@ def _repeated_hashes(table: pa.Table) -> pa.Table:
 
 
 def _suffix_runs(bitmap, length: int):
-    """Runs whose lead may be repeated, each with the text that its strings cover."""
+    """Runs whose lead may be repeated, each with the text that its strings cover.
+
+    Where the task has met the same text in a document with a smaller doc_id, the run is decided
+    and goes without its text. So passages of many documents are sent at most a few times by a task.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = {}
         for block in blocks(batches, size=_BLOCK):
             runs = _Runs(block.column("text"), length)
             chosen = np.flatnonzero(in_filter(bitmap.value, runs.leads))
@@ -149,10 +155,17 @@ def _suffix_runs(bitmap, length: int):
             inside = np.argmin(runs.pieces[starts[:, None] + np.arange(length - length // 2 + 1)], axis=1)
             data = runs.data.tobytes()
             pieces = [data[a:b] for a, b in zip(starts.tolist(), (starts + counts + length - 1).tolist(), strict=True)]
+            docs = block.column("doc_id").take(pa.array(texts))
+            for k, (piece, lead, doc) in enumerate(zip(pieces, runs.leads[chosen].tolist(), docs.to_pylist(), strict=True)):
+                key = lead << 64 | hash(piece) & (1 << 64) - 1
+                if met.setdefault(key, doc) < doc:
+                    pieces[k] = None
+                else:
+                    met[key] = doc
+            starts -= runs.bounds[texts]
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id").take(pa.array(texts)), block.column("text_key").take(pa.array(texts)),
-                 pa.array(starts - runs.bounds[texts]), pa.array(inside, pa.int32()), pa.array(pieces, pa.binary())],
-                ["doc_id", "text_key", "start", "lead", "piece"])
+                [docs, block.column("text_key").take(pa.array(texts)), pa.array(starts), pa.array(starts + counts + length - 1),
+                 pa.array(inside, pa.int32()), pa.array(pieces, pa.binary())], ["doc_id", "text_key", "start", "stop", "lead", "piece"])
 
     return run
 
@@ -207,17 +220,20 @@ def _compare_bucket(length: int):
     """Decides the strings of one bucket; those of its first and last lead are passed on if no document before has them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [b for b in batches if b.num_rows]
-        if not parts:
+        parts = []
+        for batch in batches:
+            decided = batch.column("piece").is_null()
+            done = batch.filter(decided)
+            yield _found(*(done.column(c) for c in ("doc_id", "text_key", "start", "stop")), pa.nulls(done.num_rows, pa.binary()))
+            parts.append(batch.filter(pc.invert(decided)))
+        table = pa.Table.from_batches(parts).combine_chunks() if parts else None
+        if not table:
             return
-        table = pa.Table.from_batches(parts)
         docs, keys, starts, leads = (table.column(c).to_numpy() for c in ("doc_id", "text_key", "start", "lead"))
-        pieces = table.column("piece").to_pylist()
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        data = b"".join(pieces)
+        counts = table.column("stop").to_numpy() - starts - length + 1
+        data = b"".join(table.column("piece").to_pylist())
         suffixes = _Suffixes(data)
-        base = np.cumsum(sizes) - sizes
-        counts = sizes - length + 1
+        base = np.cumsum(counts + length - 1) - (counts + length - 1)
         row = np.repeat(np.arange(len(counts)), counts)
         nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         places = base[row] + nth
@@ -266,8 +282,8 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     packed = documents.select("doc_id", "text").mapInArrow(_lead_hashes(length, 64 - bits), "slice int, hashes binary")
     repeated = stored(packed.groupBy("slice").applyInArrow(_repeated_hashes, "hash long"), "repeated-leads")
     bitmap = spark.sparkContext.broadcast(hash_filter(repeated, "hash"))
-    runs = documents.mapInArrow(_suffix_runs(bitmap, length), "doc_id long, text_key int, start long, lead int, piece binary")
-    buckets = runs.repartitionByRange(max(1, -(-runs.count() // _BUCKET)),
+    runs = documents.mapInArrow(_suffix_runs(bitmap, length), "doc_id long, text_key int, start long, stop long, lead int, piece binary")
+    buckets = runs.repartitionByRange(1 + size // _BUCKET,
                                       F.expr(f"substring(piece, lead + 1, {length // 2})"), "doc_id")
     found = stored(buckets.mapInArrow(_compare_bucket(length), _FOUND), "suffix-spans")
     unsure = found.where("string IS NOT NULL")

@@ -1,9 +1,10 @@
 """Removal of repeated byte strings against a plain dictionary of all strings."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tillpoint.llm.suffix_dedup import _Suffixes, remove_repeated_strings
+from tillpoint.llm.suffix_dedup import _runs, _Suffixes, remove_repeated_strings
 
 SCHEMA = "text string, doc_id long, start string, spans int"
 
@@ -59,6 +60,16 @@ def test_a_lead_spread_over_many_buckets(spark, monkeypatch):
     assert sorted((r[0], r[1], r[2], r[3], bytes(r[4])) for r in found) == sorted(plain(rows, 50))
 
 
+def test_runs_cover_every_string_once(monkeypatch):
+    texts = [prose(i, n) for i, n in enumerate((60, 3, 1, 200, 40))] + ["q" * 500, "", None]
+    for segment in (1 << 18, 97):
+        monkeypatch.setattr("tillpoint.llm.suffix_dedup._SEGMENT", segment)
+        covered = [r.begin + s + i for r in _runs(pa.array(texts), 50) for s, n in zip(r.starts, r.counts) for i in range(n)]
+        sizes = [len((t or "").encode()) for t in texts]
+        begins = np.cumsum([0, *sizes])
+        assert covered == [b + i for b, n in zip(begins, sizes) for i in range(n - 49)]
+
+
 def test_no_documents(spark):
     assert remove_repeated_strings(spark.createDataFrame([], SCHEMA)).collect() == []
 

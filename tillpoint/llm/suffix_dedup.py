@@ -26,8 +26,8 @@ from tillpoint.llm.storage import stored
 from tillpoint.llm.words import blocks, mixed, text_buffers
 
 _BASE = 0x9E3779B97F4A7C15
-_BLOCK = 1 << 18
-_HELD = 1 << 21  # lead hashes a task gathers before it passes them on
+_SEGMENT = 1 << 18  # bytes hashed at once
+_HELD = 1 << 20  # lead hashes a task gathers before it passes them on
 _LONGEST_RUN = 64
 _BUCKET = 1 << 21  # text bytes for each bucket; they have up to 150,000 runs
 _FOUND = "doc_id long, text_key int, start long, stop long, string binary"
@@ -68,23 +68,16 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class _Runs:
-    """The runs of neighbouring strings with one lead in a block of texts."""
+    """The runs of neighbouring strings with one lead that start in a segment of consecutive texts."""
 
-    def __init__(self, column: pa.Array, length: int):
-        data, bounds = text_buffers(column)
-        self.bounds = bounds - bounds[0]
-        self.data = data[bounds[0]:bounds[-1]]
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, begin: int, length: int):
+        self.data, self.begin, self.bounds = data[begin:begin + _SEGMENT + length - 1], begin, bounds
         self.pieces = _piece_hashes(self.data, length // 2)
-        none = np.zeros(0, np.int64)
-        if len(self.data) < length:
-            self.starts = self.counts = self.texts = none
-            self.leads = np.zeros(0, np.uint64)
-            return
         least = _smallest(self.pieces, length - length // 2 + 1)
         begins = np.ones(len(least) + 1, bool)
         begins[1:-1] = least[1:] != least[:-1]
-        edges = np.concatenate([self.bounds, np.maximum(self.bounds[1:] - length + 1, self.bounds[:-1])])
-        begins[edges[edges < len(least)]] = True
+        edges = np.concatenate([bounds, np.maximum(bounds[1:] - length + 1, bounds[:-1])]) - begin
+        begins[edges[(edges > 0) & (edges < len(least))]] = True
         cuts = np.flatnonzero(begins)
         starts, counts = cuts[:-1], np.diff(cuts)
         parts = -(-counts // _LONGEST_RUN)
@@ -92,12 +85,20 @@ class _Runs:
             nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
             left = np.repeat(counts, parts) - nth * _LONGEST_RUN
             starts, counts = np.repeat(starts, parts) + nth * _LONGEST_RUN, np.minimum(left, _LONGEST_RUN)
-        texts = np.searchsorted(self.bounds, starts, side="right") - 1
-        fits = starts + length <= self.bounds[texts + 1]
+        texts = np.searchsorted(bounds, begin + starts, side="right") - 1
+        fits = begin + starts + length <= bounds[texts + 1]
         self.starts, self.counts, self.texts = starts[fits], counts[fits], texts[fits]
         self.leads = mixed(least[self.starts])  # smallest values are low ones; spread them again
 
 
+def _runs(column: pa.Array, length: int) -> Iterator[_Runs]:
+    """All runs of a column of texts, in segments that bound the memory whatever the length of a text."""
+    data, bounds = text_buffers(column)
+    data, bounds = data[bounds[0]:bounds[-1]], bounds - bounds[0]
+    for begin in range(0, len(data) - length + 1, _SEGMENT):
+        yield _Runs(data, bounds, begin, length)
+
+
 def _lead_hashes(length: int, shift: int):
     """Packs the lead hashes of a task by their highest bits, once each, or twice if several documents have them."""
 
@@ -116,15 +117,15 @@ def _lead_hashes(length: int, shift: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, ids, held = [], [], 0
-        for block in blocks(batches, size=_BLOCK):
-            runs = _Runs(block.column("text"), length)
-            if len(runs.leads):
+        for batch in batches:
+            docs = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for runs in _runs(batch.column("text"), length):
                 hashes.append(runs.leads)
-                ids.append(block.column("doc_id").to_numpy(zero_copy_only=False)[runs.texts])
+                ids.append(docs[runs.texts])
                 held += len(runs.leads)
-            if held >= _HELD:
-                yield packed(hashes, ids)
-                hashes, ids, held = [], [], 0
+                if held >= _HELD:
+                    yield packed(hashes, ids)
+                    hashes, ids, held = [], [], 0
         if held:
             yield packed(hashes, ids)
 
@@ -136,6 +137,26 @@ def _repeated_hashes(table: pa.Table) -> pa.Table:
     return pa.table({"hash": np.unique(values[1:][values[1:] == values[:-1]]).view(np.int64)})
 
 
+class _Met:
+    """The texts of runs that a task has met, with the smallest doc_id of each."""
+
+    def __init__(self):
+        self.keys, self.docs = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def earlier(self, keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """Which texts a document with a smaller doc_id has, in these or former rows."""
+        known, which = np.unique(keys, return_inverse=True)
+        least = np.full(len(known), np.iinfo(np.int64).max)
+        np.minimum.at(least, which, docs)
+        at = np.searchsorted(self.keys, known)
+        old = at < len(self.keys)
+        old[old] = self.keys[at[old]] == known[old]
+        least[old] = np.minimum(least[old], self.docs[at[old]])
+        self.docs[at[old]] = least[old]
+        self.keys, self.docs = np.insert(self.keys, at[~old], known[~old]), np.insert(self.docs, at[~old], least[~old])
+        return least[which] < docs
+
+
 def _suffix_runs(bitmap, length: int):
     """Runs whose lead may be repeated, each with the text that its strings cover.
 
@@ -144,28 +165,25 @@ def _suffix_runs(bitmap, length: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met = {}
-        for block in blocks(batches, size=_BLOCK):
-            runs = _Runs(block.column("text"), length)
-            chosen = np.flatnonzero(in_filter(bitmap.value, runs.leads))
-            if len(chosen) == 0:
-                continue
-            starts, counts, texts = runs.starts[chosen], runs.counts[chosen], runs.texts[chosen]
-            # The first string of a run holds the lead somewhere in its first half.
-            inside = np.argmin(runs.pieces[starts[:, None] + np.arange(length - length // 2 + 1)], axis=1)
-            data = runs.data.tobytes()
-            pieces = [data[a:b] for a, b in zip(starts.tolist(), (starts + counts + length - 1).tolist(), strict=True)]
-            docs = block.column("doc_id").take(pa.array(texts))
-            for k, (piece, lead, doc) in enumerate(zip(pieces, runs.leads[chosen].tolist(), docs.to_pylist(), strict=True)):
-                key = lead << 64 | hash(piece) & (1 << 64) - 1
-                if met.setdefault(key, doc) < doc:
+        met = _Met()
+        for batch in batches:
+            for runs in _runs(batch.column("text"), length):
+                chosen = np.flatnonzero(in_filter(bitmap.value, runs.leads))
+                if len(chosen) == 0:
+                    continue
+                starts, counts, texts = runs.starts[chosen], runs.counts[chosen], runs.texts[chosen]
+                # The first string of a run holds the lead somewhere in its first half.
+                inside = np.argmin(runs.pieces[starts[:, None] + np.arange(length - length // 2 + 1)], axis=1)
+                data = runs.data.tobytes()
+                pieces = [data[a:b] for a, b in zip(starts.tolist(), (starts + counts + length - 1).tolist(), strict=True)]
+                docs = batch.column("doc_id").take(pa.array(texts))
+                keys = np.fromiter(map(hash, pieces), np.int64, len(pieces)).view(np.uint64) ^ runs.leads[chosen]
+                for k in np.flatnonzero(met.earlier(keys, docs.to_numpy())).tolist():
                     pieces[k] = None
-                else:
-                    met[key] = doc
-            starts -= runs.bounds[texts]
-            yield pa.RecordBatch.from_arrays(
-                [docs, block.column("text_key").take(pa.array(texts)), pa.array(starts), pa.array(starts + counts + length - 1),
-                 pa.array(inside, pa.int32()), pa.array(pieces, pa.binary())], ["doc_id", "text_key", "start", "stop", "lead", "piece"])
+                starts += runs.begin - runs.bounds[texts]
+                yield pa.RecordBatch.from_arrays(
+                    [docs, batch.column("text_key").take(pa.array(texts)), pa.array(starts), pa.array(starts + counts + length - 1),
+                     pa.array(inside, pa.int32()), pa.array(pieces, pa.binary())], ["doc_id", "text_key", "start", "stop", "lead", "piece"])
 
     return run
 
@@ -321,22 +339,28 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
     return judged.unionAll(rest).mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def _merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal runs covered by the spans."""
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(stops[order])
+    new = np.concatenate([[True], starts[1:] > reach[:-1]])
+    return starts[new], reach[np.append(np.flatnonzero(new)[1:], len(starts)) - 1]
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, size=1 << 22):
         data, bounds = text_buffers(block.column("text"))
         spans = block.column("spans")
         removed, runs, kept = [], [], []
         for k, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
-            text = data[a:b]
             if not spans[k].is_valid:
-                removed.append(0), runs.append(0), kept.append(text.tobytes())
+                removed.append(0), runs.append(0), kept.append(data[a:b].tobytes())
                 continue
-            starts, stops = (spans[k].values.field(c).to_numpy() for c in ("start", "stop"))
-            change = np.bincount(starts, minlength=b - a + 1) - np.bincount(stops, minlength=b - a + 1)
-            gone = np.cumsum(change[:-1]) > 0
-            removed.append(int(gone.sum()))
-            runs.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
-            kept.append(text[~gone].tobytes())
+            starts, stops = _merged(*(spans[k].values.field(c).to_numpy() for c in ("start", "stop")))
+            removed.append(int((stops - starts).sum()))
+            runs.append(len(starts))
+            edges = zip([0, *stops.tolist()], [*starts.tolist(), b - a], strict=True)
+            kept.append(b"".join(data[a + i:a + j].tobytes() for i, j in edges))
         yield pa.RecordBatch.from_arrays(
             [block.column("doc_id"), pa.array(np.diff(bounds)), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()),
              pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])

@@ -29,7 +29,7 @@ _BASE = 0x9E3779B97F4A7C15
 _SEGMENT = 1 << 18  # bytes hashed at once
 _HELD = 1 << 20  # lead hashes a task gathers before it passes them on
 _LONGEST_RUN = 64
-_BUCKET = 1 << 21  # text bytes for each bucket; they have up to 150,000 runs
+_BUCKET = 1 << 20  # text bytes for each bucket; they have up to 75,000 runs
 _FOUND = "doc_id long, text_key int, start long, stop long, string binary"
 
 
@@ -325,18 +325,22 @@ def remove_repeated_strings(documents: DataFrame, length: int = 50) -> DataFrame
         F.collect_list(F.struct("start", "stop")).alias("spans")), "document-spans")
     bitmap = documents.sparkSession.sparkContext.broadcast(hash_filter(spans, "doc_id"))
 
-    def with_spans(wanted: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                ids = batch.column("doc_id")
-                maybe = in_filter(bitmap.value, ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64))
-                yield batch.filter(pa.array((maybe & ids.is_valid().to_numpy(zero_copy_only=False)) == wanted))
+    def maybe_cut(batch: pa.RecordBatch) -> np.ndarray:
+        ids = batch.column("doc_id")
+        return in_filter(bitmap.value, ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)) & ids.is_valid().to_numpy(zero_copy_only=False)
 
-        return documents.mapInArrow(run, "doc_id long, text string, text_key int")
+    def with_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(maybe_cut(batch)))
+
+    def untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _cut(iter([batch.filter(pa.array(~maybe_cut(batch)))]))
 
-    judged = with_spans(True).join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans")
-    rest = with_spans(False).select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
-    return judged.unionAll(rest).mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    judged = documents.mapInArrow(with_spans, "doc_id long, text string, text_key int").join(spans, ["doc_id", "text_key"], "left")
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    return judged.select("doc_id", "text", "spans").mapInArrow(_cut, schema).unionAll(
+        documents.select("doc_id", "text").mapInArrow(untouched, schema))
 
 
 def _merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -350,7 +354,7 @@ def _merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, size=1 << 22):
         data, bounds = text_buffers(block.column("text"))
-        spans = block.column("spans")
+        spans = block.column("spans") if "spans" in block.schema.names else pa.nulls(block.num_rows)
         removed, runs, kept = [], [], []
         for k, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
             if not spans[k].is_valid:

@@ -31,17 +31,15 @@ def to_minor_units(x: ColumnOrName) -> Column:
     return F.floor(to_col(x).cast("double") * F.lit(100.0) + F.lit(0.5)).cast("long")
 
 
-def sale_totals(subtotal: ColumnOrName, discount_rate: ColumnOrName, tax_rate: float,
-                divide_first: bool = True) -> dict[str, Column]:
+def sale_totals(subtotal: ColumnOrName, discount_rate: ColumnOrName, tax_rate: float) -> dict[str, Column]:
     """Discount, taxable amount, tax and total of a rounded subtotal, each step rounded.
 
-    Returns double columns keyed by name; `discount_rate` is a percent. The till divides the
-    rate by 100 before it multiplies; quotes and audits multiply first. On binary doubles the
-    two can differ by a cent.
+    Returns double columns keyed by name; `discount_rate` is a percent, divided by 100 before it
+    multiplies: on binary doubles, the other order can differ by a cent.
     """
     sub = round_money(subtotal)
     rate = to_col(discount_rate).cast("double")
-    discount = round_money(sub * (rate / F.lit(100.0)) if divide_first else sub * rate / F.lit(100.0))
+    discount = round_money(sub * (rate / F.lit(100.0)))
     taxable = round_money(sub - discount)
     tax = round_money(taxable * F.lit(float(tax_rate)))
     total = round_money(taxable + tax)

@@ -188,9 +188,7 @@ def cart_quote(requests: DataFrame, products: DataFrame, stock_levels: DataFrame
         F.sum(round_money(F.col("price").cast("double") * F.col("quantity"))).alias("_sum"),
         F.count(F.lit(1)).alias("line_count"))
     joined = once.select("request_id", rate.alias("_rate")).join(sums, "request_id", "left")
-    sub, discount, _, tax, _ = money.sale_totals(F.coalesce(F.col("_sum"), F.lit(0.0)), "_rate", config.tax_rate,
-                                                 divide_first=False).values()
-    total = round_money(sub - discount + tax)
+    sub, discount, _, tax, total = money.sale_totals(F.coalesce(F.col("_sum"), F.lit(0.0)), "_rate", config.tax_rate).values()
     return joined.select(
         "request_id", F.coalesce(F.col("line_count"), F.lit(0)).cast("int").alias("line_count"),
         safe_amount(sub).alias("subtotal"), safe_amount(discount).alias("discount"),

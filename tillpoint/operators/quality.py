@@ -177,7 +177,7 @@ def sale_totals_audit(sales: DataFrame, items: DataFrame, config: StoreConfig =
     once = once_per_key(sales.select("id", "subtotal", "discount_rate", "discount_amount", "tax_amount",
                                      "total_amount")).withColumnRenamed("id", "sale_id")
     joined = once.join(lines, "sale_id", "inner")
-    sub, discount, _, tax, total = money.sale_totals("_sum", "discount_rate", config.tax_rate, divide_first=False).values()
+    sub, discount, _, tax, total = money.sale_totals("_sum", "discount_rate", config.tax_rate).values()
     computed = joined.select("sale_id", F.col("total_amount").alias("stored_total"),
                              "subtotal", "discount_amount", "tax_amount", "total_amount",
                              sub.cast(AMOUNT).alias("c_sub"), discount.cast(AMOUNT).alias("c_disc"),

@@ -225,11 +225,11 @@ k AS (SELECT request_id, count(*) AS n, sum({_r('price * q')}) AS s FROM c WHERE
 r AS (SELECT request_id, least(greatest({_num('discount_rate')}, 0), 50) AS rate FROM {_REQS} x),
 q1 AS (SELECT r.request_id, coalesce(k.n, 0) AS n, {_r('coalesce(k.s, 0)')} AS sub, r.rate
        FROM r LEFT JOIN k USING (request_id)),
-q2 AS (SELECT *, {_r('sub * rate / 100')} AS disc FROM q1),
+q2 AS (SELECT *, {_r('sub * (rate / 100)')} AS disc FROM q1),
 q3 AS (SELECT *, {_r(_r('sub - disc') + ' * 0.125')} AS tax FROM q2)
 SELECT request_id, CAST(n AS INTEGER) AS line_count, CAST(sub AS DECIMAL(12,2)) AS subtotal,
        CAST(disc AS DECIMAL(12,2)) AS discount, CAST(tax AS DECIMAL(12,2)) AS tax,
-       CAST({_r('sub - disc + tax')} AS DECIMAL(12,2)) AS total
+       CAST({_r(_r('sub - disc') + ' + tax')} AS DECIMAL(12,2)) AS total
 FROM q3
 """
 

@@ -25,7 +25,8 @@ def sales_report(tables: Tables, as_of, k: int = 8) -> DataFrame:
     period = reports.period_figures(tables.pos_sales, as_of).drop("weekly_count")
     low = reports.low_stock_count(tables.stock_levels)
     value = reports.inventory_value(tables.stock_levels, tables.products)
-    top = reports.product_performance(tables.sale_items, k).agg(F.array_sort(
+    later = tables.pos_sales.filter(F.col("created_at") > utc_timestamp(as_of)).select(F.col("id").alias("sale_id"))
+    top = reports.product_performance(tables.sale_items.join(later, "sale_id", "left_anti"), k).agg(F.array_sort(
         F.collect_list(F.struct("rank", "product_key", "product_name", "units", "revenue"))).alias("_top"))
     top = top.select(F.transform("_top", lambda x: F.struct(
         x["product_key"].alias("product_key"), x["product_name"].alias("product_name"),
@@ -121,7 +122,9 @@ p AS (SELECT
   FROM s),
 g AS (SELECT coalesce(product_id, md5(product_name)) AS product_key, product_name, sum(quantity)::BIGINT AS units,
              CAST(sum(line_total) AS DECIMAL(22,2)) AS revenue
-      FROM (SELECT DISTINCT * FROM sale_items) i GROUP BY 1, 2),
+      FROM (SELECT DISTINCT * FROM sale_items) i
+      WHERE sale_id NOT IN (SELECT id FROM pos_sales WHERE created_at > TIMESTAMPTZ '2026-03-31 18:00:00+00')
+      GROUP BY 1, 2),
 t AS (SELECT * FROM g ORDER BY revenue DESC, product_key, product_name LIMIT 8),
 c AS (SELECT x.cashier_id, u.name, count(*)::BIGINT AS transactions, CAST(sum(x.total_amount) AS DECIMAL(22,2)) AS total
       FROM s x JOIN users u ON u.id = x.cashier_id GROUP BY 1, 2)

@@ -6,9 +6,8 @@ the tables it changes. Checks run against the starting snapshot; where the store
 see an earlier request's effect (stock movements, last-admin guards, repeated ids), the
 batch is ordered by `seq` with window and running computations instead of a loop.
 
-Batch conflicts follow one documented rule: a contested barcode or username goes to the
-lowest `seq`, the last valid update to an id wins, and a key freed inside a batch can be
-reused only in the next batch.
+Barcodes and usernames go to requests in `seq` order, and one that an earlier request freed can
+be taken again. The last valid update to an id wins.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from tillpoint.functions.money import round_money
 from tillpoint.functions.numbers import is_number, parse_integer, parse_number
 from tillpoint.functions.text import clean_text, has_inner_whitespace, normalize_key
 from tillpoint.operators.checkout import first_failure
+from tillpoint.operators.ordered import last_accepted, settle_in_order, with_key_holders
 from tillpoint.operators.scans import running_values
 from tillpoint.sources.requests import body_field, with_parsed_body
 
@@ -42,15 +42,55 @@ def derived_id(kind: str, *cols: str) -> Column:
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
+def _with_target(requests: DataFrame) -> DataFrame:
+    """Adds `_target`, the record a request changes: its id, or a name of its own for a creation."""
+    return requests.withColumn("_target", F.when(F.col("_id") != "", F.col("_id")).otherwise(
+        F.concat(F.lit("new:"), F.col("request_id"))))
+
+
+def _keys_at_start(requests: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The (_target, key) rows of `keys` that can matter to the requests, stored."""
+    asked = requests.select(F.col(key).alias("_k")).distinct()
+    changed = requests.select("_target").distinct().withColumn("_changed", F.lit(True))
+    near = keys.join(asked, F.col(key) == F.col("_k"), "left").join(changed, "_target", "left")
+    return near.filter("_k IS NOT NULL OR _changed").select("_target", key).checkpoint()
+
+
 def _starting_stock(stock_levels: DataFrame) -> DataFrame:
     return stock_levels.select("product_id", F.col("quantity").cast("long").alias("start"))
 
 
+def _stock_moves(accepted: DataFrame) -> DataFrame:
+    """Stock before and after each accepted adjustment."""
+    is_set = F.col("mode") == "set"
+    restock_qty = F.when(is_set, F.lit(0).cast("long")).otherwise(F.col("quantity"))
+    set_seq = F.when(is_set, F.col("seq"))
+    after = running_values(accepted, ["product_id"], "seq", {
+        "_restocked": (restock_qty, "sum"), "_last_set": (set_seq, "max")}, inclusive=True)
+    after = running_values(after, ["product_id"], "seq", {
+        "_restocked_before": (restock_qty, "sum"), "_last_set_before": (set_seq, "max")}, inclusive=False)
+    set_base = after.filter(is_set).select("product_id", F.col("seq").alias("_set_seq"),
+                                           F.col("quantity").alias("_set_qty"), F.col("_restocked").alias("_r_at"))
+
+    def level(last_set: str, prefix: str) -> DataFrame:
+        return set_base.select("product_id", F.col("_set_seq").alias(last_set),
+                               F.col("_set_qty").alias(f"{prefix}_qty"), F.col("_r_at").alias(f"{prefix}_r"))
+
+    after = after.join(level("_last_set", "_a"), ["product_id", "_last_set"], "left")
+    after = after.join(level("_last_set_before", "_b"), ["product_id", "_last_set_before"], "left")
+    next_stock = F.when(F.col("_last_set").isNull(), F.col("start") + F.col("_restocked")).otherwise(
+        F.col("_a_qty") + F.col("_restocked") - F.col("_a_r"))
+    prev_stock = F.when(F.col("_last_set_before").isNull(), F.col("start") + F.col("_restocked_before")).otherwise(
+        F.col("_b_qty") + F.col("_restocked_before") - F.col("_b_r"))
+    return after.select("request_id", "product_id", "seq", prev_stock.alias("previous_stock"), next_stock.alias("next_stock"))
+
+
 def adjust_inventory(requests: DataFrame, products: DataFrame, stock_levels: DataFrame,
                      config: StoreConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Applies stock adjustments in seq order.
 
-    `requests` are stock_adjust requests, one row per request. Returns (outcomes, next
+    `requests` are stock_adjust requests, one row per request. One that would take the stock
+    beyond the largest int is refused as 'stock_too_large'. Returns (outcomes, next
     stock_levels, ledger rows). A 'set' replaces the stock, anything else restocks. Each
     accepted request sees the earlier accepted ones for its product: the stock after a
     request is the last 'set' at or before it (or the starting stock) plus the restocks
@@ -74,30 +114,17 @@ def adjust_inventory(requests: DataFrame, products: DataFrame, stock_levels: Dat
         ((F.col("mode") == "restock") & (F.col("quantity") == 0), "zero_restock"),
     ), F.lit("accepted"))
     reqs = reqs.withColumn("status", status)
-    accepted = reqs.filter(F.col("status") == "accepted").join(_starting_stock(stock_levels), "product_id", "left")
-    accepted = accepted.withColumn("start", F.coalesce("start", F.lit(0).cast("long")))
-    is_set = F.col("mode") == "set"
-    restock_qty = F.when(is_set, F.lit(0).cast("long")).otherwise(F.col("quantity"))
-    set_seq = F.when(is_set, F.col("seq"))
-    after = running_values(accepted, ["product_id"], "seq", {
-        "_restocked": (restock_qty, "sum"), "_last_set": (set_seq, "max")}, inclusive=True)
-    after = running_values(after, ["product_id"], "seq", {
-        "_restocked_before": (restock_qty, "sum"), "_last_set_before": (set_seq, "max")}, inclusive=False)
-    set_base = after.filter(is_set).select("product_id", F.col("seq").alias("_set_seq"),
-                                           F.col("quantity").alias("_set_qty"), F.col("_restocked").alias("_r_at"))
-
-    def level(last_set: str, prefix: str) -> DataFrame:
-        return set_base.select("product_id", F.col("_set_seq").alias(last_set),
-                               F.col("_set_qty").alias(f"{prefix}_qty"), F.col("_r_at").alias(f"{prefix}_r"))
-
-    after = after.join(level("_last_set", "_a"), ["product_id", "_last_set"], "left")
-    after = after.join(level("_last_set_before", "_b"), ["product_id", "_last_set_before"], "left")
-    next_stock = F.when(F.col("_last_set").isNull(), F.col("start") + F.col("_restocked")).otherwise(
-        F.col("_a_qty") + F.col("_restocked") - F.col("_a_r"))
-    prev_stock = F.when(F.col("_last_set_before").isNull(), F.col("start") + F.col("_restocked_before")).otherwise(
-        F.col("_b_qty") + F.col("_restocked_before") - F.col("_b_r"))
-    moved = after.select("request_id", prev_stock.cast("int").alias("previous_stock"),
-                         next_stock.cast("int").alias("next_stock"))
+    reqs = reqs.join(_starting_stock(stock_levels), "product_id", "left").withColumn(
+        "start", F.coalesce("start", F.lit(0).cast("long"))).checkpoint()
+    while True:
+        moved = _stock_moves(reqs.filter(F.col("status") == "accepted")).checkpoint()
+        # Refusing the first restock that does not fit can make room for later ones.
+        over = moved.filter(F.col("next_stock") > LARGEST_INT).groupBy("product_id").agg(F.min("seq").alias("_over"))
+        if over.isEmpty():
+            break
+        reqs = reqs.join(over, "product_id", "left").withColumn(
+            "status", F.when(F.col("seq") == F.col("_over"), "stock_too_large").otherwise(F.col("status"))).drop("_over").checkpoint()
+    moved = moved.select("request_id", F.col("previous_stock").cast("int"), F.col("next_stock").cast("int"))
     note = F.when(F.col("_note") == "", F.lit(DEFAULT_ADJUST_NOTE)).otherwise(F.col("_note"))
     outcomes = reqs.join(moved, "request_id", "left").select(
         "request_id", "seq", "product_id", "status", "previous_stock", "next_stock",
@@ -135,9 +162,9 @@ def upsert_customers(requests: DataFrame, customers: DataFrame) -> tuple[DataFra
     reqs = reqs.join(known, "_id", "left")
     status = F.coalesce(first_failure(
         (F.col("name") == "", "missing_name"),
-        (F.col("_points").isNull(), "bad_points"),
         ((F.col("_id") != "") & F.col("_default").isNull(), "not_found"),
         (F.coalesce(F.col("_default"), F.lit(False)), "walk_in"),
+        (F.col("_points").isNull(), "bad_points"),
     ), F.lit("accepted"))
     reqs = reqs.withColumn("status", status)
     outcomes = reqs.select(
@@ -162,9 +189,8 @@ def upsert_products(requests: DataFrame, products: DataFrame, stock_levels: Data
 
     Checks, first failure wins: name, category, supplier and barcode given
     ('missing_fields'); price a number > 0 ('bad_price'); stock a number ('bad_stock');
-    barcode not held by another product in the snapshot, nor claimed by an earlier
-    request of the batch for another product ('barcode_taken'); an id names an existing
-    product ('not_found'). Stock is rounded half up and floored at 0. A creation sets the
+    barcode not held by another product when the request's turn comes ('barcode_taken'); an
+    id names an existing product ('not_found'). An update to another barcode frees the old one. Stock is rounded half up and floored at 0. A creation sets the
     stock and logs a 'create' movement; an update sets the stock and logs an 'adjustment'
     of the difference only when it changed, each update seeing the previous accepted one.
     """
@@ -176,30 +202,21 @@ def upsert_products(requests: DataFrame, products: DataFrame, stock_levels: Data
         *[clean_text(body(c)).alias(c) for c in ("name", "category", "supplier", "barcode", "description")],
         round_money(parse_number(price_raw, None)).alias("_price"),
         F.greatest(parse_integer(stock_raw, None), F.lit(0).cast("long")).alias("_stock"))
-    reqs = reqs.withColumn("_target", F.when(F.col("_id") != "", F.col("_id")).otherwise(
-        F.concat(F.lit("new:"), F.col("request_id"))))
+    reqs = _with_target(reqs)
     known = products.select(F.col("id").alias("_id"), F.lit(True).alias("_known"))
-    holders = products.select(F.col("barcode"), F.col("id").alias("_holder"))
-    reqs = reqs.join(known, "_id", "left").join(holders, "barcode", "left")
+    reqs = reqs.join(known, "_id", "left").checkpoint()
+    starting = _keys_at_start(reqs, products.select(F.col("id").alias("_target"), "barcode"), "barcode")
     valid_fields = ((F.col("name") != "") & (F.col("category") != "") & (F.col("supplier") != "")
                     & (F.col("barcode") != ""))
-    price_ok = F.coalesce((F.col("_price") > 0) & (F.col("_price") < 10 ** 8), F.lit(False))
-    stock_ok = F.coalesce(F.col("_stock") <= LARGEST_INT, F.lit(False))
-    exists = (F.col("_id") == "") | F.col("_known").isNotNull()
-    held = F.col("_holder").isNotNull() & (F.col("_holder") != F.col("_id"))
-    pre = valid_fields & price_ok & stock_ok & ~held & exists
-    first_claim = (reqs.filter(pre).groupBy("barcode")
-                   .agg(F.min_by("_target", "seq").alias("_claimant"), F.min("seq").alias("_claimed_at")))
-    reqs = reqs.join(first_claim, "barcode", "left")
-    contested = F.coalesce((F.col("_claimant") != F.col("_target")) & (F.col("_claimed_at") < F.col("seq")), F.lit(False))
-    status = F.coalesce(first_failure(
+    reason = first_failure(
         (~valid_fields, "missing_fields"),
-        (~price_ok, "bad_price"),
-        (~stock_ok, "bad_stock"),
-        (held | contested, "barcode_taken"),
-        (~exists, "not_found"),
-    ), F.lit("accepted"))
-    reqs = reqs.withColumn("status", status)
+        (~F.coalesce((F.col("_price") > 0) & (F.col("_price") < 10 ** 8), F.lit(False)), "bad_price"),
+        (~F.coalesce(F.col("_stock") <= LARGEST_INT, F.lit(False)), "bad_stock"),
+        (F.col("_taken"), "barcode_taken"),
+        ((F.col("_id") != "") & F.col("_known").isNull(), "not_found"),
+    )
+    reqs = settle_in_order(reqs, lambda r: with_key_holders(r, starting, "barcode").withColumn("_reason", reason))
+    reqs = reqs.withColumn("status", F.coalesce("reason", F.lit("accepted")))
     outcomes = reqs.select("request_id", "seq", F.when(F.col("_id") != "", F.col("_id")).alias("product_id"),
                            "status", "name", "barcode", F.col("_price").try_cast("decimal(10,2)").alias("price"),
                            F.col("_stock").try_cast("int").alias("stock"))
@@ -247,48 +264,38 @@ def upsert_users(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, Data
     Checks, first failure wins: name given ('missing_name'); username given
     ('missing_username'); no white space in it ('bad_username'); role admin, manager or
     cashier after trimming and lower-casing ('bad_role'); an id names an existing user
-    ('not_found'); the username, ignoring case, is not another user's in the snapshot nor
-    claimed by an earlier request of the batch for another account ('username_taken');
-    demoting an admin leaves at least one admin ('last_admin'). Demotions are admitted in
-    seq order while admins remain; usernames are stored lower-cased.
+    ('not_found'); the username, ignoring case, is not another user's when the request's turn
+    comes ('username_taken'); demoting an admin leaves at least one admin ('last_admin'),
+    counting the promotions and demotions accepted before. Usernames are stored lower-cased.
     """
     requests = with_parsed_body(requests)
     reqs = requests.select(
         "request_id", "seq", "ts", clean_text(body("id")).alias("_id"), clean_text(body("name")).alias("name"),
         normalize_key(body("username")).alias("username"), normalize_key(body("role")).alias("role"))
-    reqs = reqs.withColumn("_target", F.when(F.col("_id") != "", F.col("_id")).otherwise(
-        F.concat(F.lit("new:"), F.col("request_id"))))
-    known = users.select(F.col("id").alias("_id"), F.col("role").alias("_old_role"),
-                         F.col("created_at").alias("_created"))
-    owners = users.select(F.lower("username").alias("username"), F.col("id").alias("_owner"))
-    reqs = reqs.join(known, "_id", "left").join(owners, "username", "left")
-    roles = list(ROLE_LABELS)
-    exists = F.col("_old_role").isNotNull() | (F.col("_id") == "")
-    taken = F.col("_owner").isNotNull() & (F.col("_owner") != F.col("_id"))
-    pre = ((F.col("name") != "") & (F.col("username") != "") & ~has_inner_whitespace("username")
-           & F.col("role").isin(*roles) & exists & ~taken)
-    claims = reqs.filter(pre).groupBy("username").agg(
-        F.min_by("_target", "seq").alias("_claimant"), F.min("seq").alias("_claimed_at"))
-    reqs = reqs.join(claims, "username", "left")
-    contested = F.coalesce((F.col("_claimant") != F.col("_target")) & (F.col("_claimed_at") < F.col("seq")), F.lit(False))
-    demotion = (F.col("_old_role") == "admin") & (F.col("role") != "admin")
-    admins = users.filter(F.col("role") == "admin").agg(F.count(F.lit(1)).alias("_admins"))
-    candidates = reqs.filter(pre & ~contested & demotion)
-    firsts = candidates.groupBy("_id").agg(F.min("seq").alias("_first"))
-    ranked = firsts.withColumn("_k", F.row_number().over(Window.orderBy("_first")))
-    allowed = ranked.join(F.broadcast(admins), how="inner").select("_id", (F.col("_k") <= F.col("_admins") - 1)
-                                                                  .alias("_allowed"))
-    reqs = reqs.join(allowed, "_id", "left")
-    status = F.coalesce(first_failure(
+    reqs = _with_target(reqs)
+    known = users.select(F.col("id").alias("_id"), F.col("role").alias("_old_role"))
+    reqs = reqs.join(known, "_id", "left").checkpoint()
+    starting = _keys_at_start(reqs, users.select(F.col("id").alias("_target"), F.lower("username").alias("username")), "username")
+    admins = users.filter(F.col("role") == "admin").count()
+    admin = lambda role: F.coalesce((role == "admin").cast("long"), F.lit(0).cast("long"))
+    was_admin = admin(F.coalesce("_last_role", "_old_role"))
+    change = F.when(F.col("_ok"), admin(F.col("role")) - was_admin).otherwise(F.lit(0).cast("long"))
+    reason = first_failure(
         (F.col("name") == "", "missing_name"),
         (F.col("username") == "", "missing_username"),
         (has_inner_whitespace("username"), "bad_username"),
-        (~F.col("role").isin(*roles), "bad_role"),
-        (~exists, "not_found"),
-        (taken | contested, "username_taken"),
-        (demotion & ~F.coalesce(F.col("_allowed"), F.lit(False)), "last_admin"),
-    ), F.lit("accepted"))
-    reqs = reqs.withColumn("status", status)
+        (~F.col("role").isin(*ROLE_LABELS), "bad_role"),
+        ((F.col("_id") != "") & F.col("_old_role").isNull(), "not_found"),
+        (F.col("_taken"), "username_taken"),
+        ((was_admin == 1) & (F.col("role") != "admin") & (F.col("_change") + admins <= 1), "last_admin"),
+    )
+
+    def decide(rows: DataFrame) -> DataFrame:
+        rows = with_key_holders(rows, starting, "username").withColumn("_last_role", last_accepted(F.col("role"), "_target"))
+        return running_values(rows.withColumn("_all", F.lit(0)), ["_all"], "seq", {"_change": (change, "sum")}).withColumn("_reason", reason)
+
+    reqs = settle_in_order(reqs, decide)
+    reqs = reqs.withColumn("status", F.coalesce("reason", F.lit("accepted")))
     outcomes = reqs.select("request_id", "seq", F.when(F.col("_id") != "", F.col("_id")).alias("user_id"),
                            "status", "name", "username", "role")
     ok = reqs.filter(F.col("status") == "accepted")
@@ -352,10 +359,9 @@ def delete_users(requests: DataFrame, users: DataFrame, sales: DataFrame, ledger
                  sessions: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Deletes staff accounts in seq order; returns (outcomes, next users, next sessions).
 
-    First failure wins: not a user ('not_found'); the actor themself ('self'); the user
-    has sales or stock movements ('has_activity'); removing an admin would leave none
-    ('last_admin', counting admins removed by earlier accepted requests as gone). A later
-    request for a user already deleted in the batch finds no user.
+    First failure wins: not a user, or deleted by an earlier request ('not_found'); the actor
+    themself ('self'); an admin while no other is left ('last_admin'); the user has sales or
+    stock movements ('has_activity').
     """
     requests = with_parsed_body(requests)
     reqs = requests.select("request_id", "seq", "actor_id", clean_text(body("id")).alias("user_id"))
@@ -363,25 +369,20 @@ def delete_users(requests: DataFrame, users: DataFrame, sales: DataFrame, ledger
     active = (sales.select(F.col("cashier_id").alias("user_id"))
               .unionByName(ledger.select("user_id")).distinct().withColumn("_active", F.lit(True)))
     reqs = reqs.join(known, "user_id", "left").join(active, "user_id", "left")
-    static = first_failure(
-        (F.col("_role").isNull(), "not_found"),
+    admins = users.filter(F.col("role") == "admin").count()
+    free = (F.col("user_id") != F.col("actor_id")) & F.col("_role").isNotNull() & F.col("_active").isNull()
+    firsts = reqs.filter(F.coalesce(free, F.lit(False))).groupBy("user_id", "_role").agg(F.min("seq").alias("_first"))
+    # All admins but one can go; from then on, every request about the remaining one fails for that.
+    going = firsts.filter(F.col("_role") == "admin").orderBy("_first").limit(max(admins - 1, 0)).select("user_id", "_first")
+    leaves = going.agg(F.when(F.count("_first") == admins - 1, F.coalesce(F.max("_first"), F.lit(-1))).alias("_one_left"))
+    gone_at = firsts.filter(F.coalesce(F.col("_role") != "admin", F.lit(True))).select("user_id", "_first").unionByName(going)
+    reqs = reqs.join(gone_at, "user_id", "left").join(F.broadcast(leaves), how="left")
+    status = F.coalesce(first_failure(
+        (F.col("_role").isNull() | F.coalesce(F.col("seq") > F.col("_first"), F.lit(False)), "not_found"),
         (F.col("user_id") == F.col("actor_id"), "self"),
+        ((F.col("_role") == "admin") & F.coalesce(F.col("seq") > F.col("_one_left"), F.lit(False)), "last_admin"),
         (F.col("_active").isNotNull(), "has_activity"),
-    )
-    reqs = reqs.withColumn("_static", static)
-    candidates = reqs.filter(F.col("_static").isNull())
-    firsts = candidates.groupBy("user_id", "_role").agg(F.min("seq").alias("_first"))
-    admins = users.filter(F.col("role") == "admin").agg(F.count(F.lit(1)).alias("_admins"))
-    ranked_admins = (firsts.filter(F.col("_role") == "admin")
-                     .withColumn("_k", F.row_number().over(Window.orderBy("_first")))
-                     .join(F.broadcast(admins), how="inner")
-                     .select("user_id", (F.col("_k") <= F.col("_admins") - 1).alias("_ok")))
-    decided = firsts.join(ranked_admins, "user_id", "left").select(
-        "user_id", "_first", F.when(F.col("_role") == "admin", F.col("_ok")).otherwise(F.lit(True)).alias("_ok"))
-    reqs = reqs.join(decided, "user_id", "left")
-    status = (F.when(F.col("_static").isNotNull(), F.col("_static"))
-              .when(F.col("seq") == F.col("_first"), F.when(F.col("_ok"), "deleted").otherwise("last_admin"))
-              .when(F.col("_ok"), "not_found").otherwise("last_admin"))
+    ), F.lit("deleted"))
     outcomes = reqs.select("request_id", "seq", "user_id", status.alias("status"))
     gone = outcomes.filter(F.col("status") == "deleted").select("user_id").distinct()
     return (outcomes, users.join(gone.withColumnRenamed("user_id", "id"), "id", "left_anti"),

@@ -185,23 +185,24 @@ FROM a LEFT JOIN customers c ON c.id = a.customer_id
 """
 
 DELETE_USERS_BATCH_SQL = f"""
-WITH a AS (SELECT request_id, seq, actor_id, {_trim(_b('id'))} AS user_id FROM {_route_sql('user_delete')} r),
-b AS (SELECT a.*, u.role,
-             CASE WHEN u.id IS NULL THEN 'not_found' WHEN a.user_id = a.actor_id THEN 'self'
-                  WHEN a.user_id IN (SELECT cashier_id FROM pos_sales)
-                    OR a.user_id IN (SELECT user_id FROM stock_ledger) THEN 'has_activity' END AS st
-      FROM a LEFT JOIN users u ON u.id = a.user_id),
-f AS (SELECT user_id, role, min(seq) AS first FROM b WHERE st IS NULL GROUP BY 1, 2),
-k AS (SELECT user_id, row_number() OVER (ORDER BY first) AS k FROM f WHERE role = 'admin'),
-d AS (SELECT f.user_id, f.first,
-             CASE WHEN f.role = 'admin' THEN k.k <= (SELECT count(*) FROM users WHERE role = 'admin') - 1
-                  ELSE true END AS ok
-      FROM f LEFT JOIN k ON k.user_id = f.user_id)
-SELECT b.request_id, b.seq, b.user_id,
-       CASE WHEN b.st IS NOT NULL THEN b.st
-            WHEN b.seq = d.first THEN CASE WHEN d.ok THEN 'deleted' ELSE 'last_admin' END
-            WHEN d.ok THEN 'not_found' ELSE 'last_admin' END AS status
-FROM b LEFT JOIN d ON d.user_id = b.user_id
+WITH RECURSIVE r AS (
+  SELECT request_id, seq, actor_id, {_trim(_b('id'))} AS user_id, row_number() OVER (ORDER BY seq) AS n
+  FROM {_route_sql('user_delete')} x),
+q AS (SELECT r.*, u.role, u.id IS NOT NULL AS known,
+             r.user_id IN (SELECT cashier_id FROM pos_sales) OR r.user_id IN (SELECT user_id FROM stock_ledger) AS active
+      FROM r LEFT JOIN users u ON u.id = r.user_id),
+w AS (
+  SELECT 0::BIGINT AS n, ''::VARCHAR AS status, []::VARCHAR[] AS gone,
+         (SELECT count(*) FROM users WHERE role = 'admin') AS admins
+  UNION ALL
+  SELECT n, status, CASE WHEN status = 'deleted' THEN list_append(gone, user_id) ELSE gone END,
+         admins - CASE WHEN status = 'deleted' AND role = 'admin' THEN 1 ELSE 0 END
+  FROM (SELECT q.n, q.user_id, q.role, w.gone, w.admins,
+               CASE WHEN NOT q.known OR list_contains(w.gone, q.user_id) THEN 'not_found'
+                    WHEN q.user_id = q.actor_id THEN 'self' WHEN q.role = 'admin' AND w.admins <= 1 THEN 'last_admin'
+                    WHEN q.active THEN 'has_activity' ELSE 'deleted' END AS status
+        FROM w JOIN q ON q.n = w.n + 1) t)
+SELECT q.request_id, q.seq, q.user_id, w.status FROM q JOIN w ON w.n = q.n
 """
 
 SYNC_IDENTITIES_SQL = f"""

@@ -29,7 +29,8 @@ _FAN_OUT = 16
 _KEY_LIMIT = 2_000  # documents of a key that one task compares
 _PROBES = 4_096
 _COMMON = 1_024
-_PROBE_BYTES = 1 << 25
+_PROBE_BYTES = 1 << 23
+_GROUP_BYTES = 1 << 24  # shingle sets that one task compares
 
 
 def shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -336,9 +337,11 @@ def _compare_in_passes(sets: DataFrame, percent: int) -> DataFrame:
 def _compare(sets: DataFrame, percent: int, group_limit: int) -> DataFrame:
     """(doc_id, component_id) from comparing whole sets within candidate groups.
 
-    A group's sets go to one task, unless it has more than `group_limit` documents.
+    A group's sets go to one task, unless it has more than `group_limit` documents or its sets
+    take more than `_GROUP_BYTES`.
     """
-    large = stored(sets.groupBy("component").count().where(F.col("count") > group_limit).select("component"), "large-groups")
+    sizes = sets.groupBy("component").agg(F.count("*").alias("n"), F.sum(F.length("shingles")).alias("bytes"))
+    large = stored(sizes.where((F.col("n") > group_limit) | (F.col("bytes") > _GROUP_BYTES)).select("component"), "large-groups")
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("doc_id")

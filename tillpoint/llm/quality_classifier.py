@@ -54,7 +54,7 @@ def compression_features(column: pa.Array, compressors: tuple) -> np.ndarray:
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:
     """A trained dictionary, or the texts themselves where they are too few to train one."""
-    samples = [t[:4096] for t in texts if t]
+    samples = [t[i:i + 4096] for t in texts for i in range(0, len(t), 4096)]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:

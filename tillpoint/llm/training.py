@@ -13,11 +13,8 @@ def held_out_fold(folds: int, fold: int, doc_id: str = "doc_id") -> Column:
 
 
 def training_rows(documents: DataFrame, labels: DataFrame, label: str, held_out: Column,
-                  max_rows: int, longest: int = 20_000) -> list[tuple[str, int]]:
-    """A seeded sample of at most about `max_rows` labelled texts per label value.
-
-    Only training texts are shortened (to `longest` characters); scoring reads whole texts.
-    """
+                  max_rows: int) -> list[tuple[str, int]]:
+    """A seeded sample of at most about `max_rows` whole labelled texts per label value."""
     known = (labels.where(~held_out & F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max(label).cast("int").alias("_label")))
     counts = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
@@ -26,8 +23,9 @@ def training_rows(documents: DataFrame, labels: DataFrame, label: str, held_out:
     for value, n in counts.items():
         share = F.when(F.col("_label") == value, min(1.0, max_rows / n)).otherwise(share)
     chosen = known.where(draw < share)
-    rows = (documents.select("doc_id", F.substring("text", 1, longest).alias("_text"))
-            .join(chosen, "doc_id").where(F.col("_text").isNotNull()).collect())
+    # The sample is small whatever the tables hold, so the texts need no shuffle.
+    rows = (documents.select("doc_id", F.col("text").alias("_text"))
+            .join(F.broadcast(chosen), "doc_id").where(F.col("_text").isNotNull()).collect())
     return [(r["_text"], r["_label"]) for r in sorted(rows, key=lambda r: (r["doc_id"], r["_text"]))]
 
 

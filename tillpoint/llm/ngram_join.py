@@ -30,7 +30,7 @@ _KEY_LIMIT = 2_000  # documents of a key that one task compares
 _PROBES = 4_096
 _COMMON = 1_024
 _PROBE_BYTES = 1 << 23
-_GROUP_BYTES = 1 << 24  # shingle sets that one task compares
+_GROUP_BYTES = 1 << 25  # shingle sets that one task compares
 
 
 def shingle_sets(column: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -325,6 +325,7 @@ def _compare_in_passes(sets: DataFrame, percent: int) -> DataFrame:
             (np.array([r["doc_id"] for r in rows]), _Postings([np.frombuffer(r["shingles"], np.uint64) for r in rows])))
         found = stored(sets.select("doc_id", "shingles").mapInArrow(
             _against_probes(probes, percent), "doc_id long, probe long, nearness double"), "probe-links")
+        probes.destroy()  # else the copies of all passes stay on the executors' disks
         links = found.select(F.col("doc_id").alias("a"), F.col("probe").alias("b")).unionAll(state.select("doc_id", "component_id"))
         joined = connected_components(links.where("a != b")).select(F.col("id").alias("doc_id"), F.col("component").alias("joined"))
         near = found.groupBy("doc_id").agg(F.max("nearness").alias("nearness"))

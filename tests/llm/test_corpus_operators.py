@@ -179,21 +179,32 @@ def test_near_duplicate_groups_match_all_pairs(documents, texts, group_limit):
     assert group[4] == 1 and group[9] == 8
 
 
-def test_repeated_passages_match_plain_python(documents, texts):
+def check_repeated_passages(documents, texts, window):
     first = {}
-    windows = lambda w: [tuple(w[i:i + 50]) for i in range(len(w) - 49)]
+    windows = lambda w: [tuple(w[i:i + window]) for i in range(len(w) - window + 1)]
     for doc_id, text, *_ in texts:
         for w in windows(words_of(text)) if doc_id is not None else ():
             first[w] = min(first.get(w, doc_id), doc_id)
     want = Counter()
     for doc_id, text, *_ in texts:
         words = words_of(text)
-        gone = {i + k for i, w in enumerate(windows(words)) if doc_id is not None and first[w] < doc_id for k in range(50)}
+        gone = {i + k for i, w in enumerate(windows(words)) if doc_id is not None and first[w] < doc_id for k in range(window)}
         want[(doc_id, len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))] += 1
-    assert Counter(map(tuple, remove_repeated_passages(documents).collect())) == want
+    assert Counter(map(tuple, remove_repeated_passages(documents, window).collect())) == want
     assert sum(n * k[2] for k, n in want.items()) > 300
 
 
+def test_repeated_passages_match_plain_python(documents, texts):
+    check_repeated_passages(documents, texts, 50)
+
+
+def test_passages_in_changing_surroundings_match_plain_python(spark):
+    rng = np.random.default_rng(7)
+    pool = [prose(100 + k, int(rng.integers(5, 30))) for k in range(12)] + ["a b " * 20, "a " * 30]
+    texts = [(int(rng.integers(0, 150)), " ".join(pool[k] for k in rng.integers(0, len(pool), rng.integers(1, 9)))) for _ in range(200)]
+    check_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string"), texts, 20)
+
+
 def test_benchmark_passages_match_plain_python(spark, documents, texts):
     words = texts[0][1].split()
     items = [(1, " ".join(words[45:60]).upper()), (2, "Two, words!"), (3, None), (None, "..."), (4, " ".join(words[100:130])), (5, "not there at all")]

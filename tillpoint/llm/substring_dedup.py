@@ -5,20 +5,27 @@ window with the smallest hash takes part: equal full windows choose equal halves
 repeat is lost and one window in thirteen is compared. Those that no other document has end
 there; around the repeated ones the windows of twice the length are compared. Longer repeats
 consist of such windows, so doubling stops at the wanted length, or when no candidate is left.
+
+Neighbouring full windows that chose the same half form a stretch. Where an earlier document
+has the whole stretch, all its windows are repeats, so only the first document of each stretch
+hands in its windows one by one. Copies therefore cost one row per stretch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.llm.hash_filters import hash_filter, in_filter
 from tillpoint.llm.storage import stored
-from tillpoint.llm.words import Words, blocks, hash_words
+from tillpoint.llm.words import Words, blocks, hash_words, mixed
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -38,21 +45,67 @@ def _chosen_halves(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return places, _sliding_min(words.windows(half), window - half + 1)[places]
 
 
-def _halves(documents: DataFrame, window: int) -> DataFrame:
-    """(hash, doc_id) of the half windows that take part; neighbours often share theirs."""
+@dataclass
+class _Stretches:
+    """Full windows around repeated halves: their places and hashes, and the stretches they form."""
+
+    places: np.ndarray
+    hashes: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+    ids: np.ndarray
+
+    def first_in(self, firsts: np.ndarray) -> np.ndarray:
+        """Per window, False if an earlier document surely has its whole stretch."""
+        return np.repeat(in_filter(firsts, self.keys ^ self.ids.view(np.uint64)), self.counts)
+
+
+def _stretches(words: Words, doc_ids: np.ndarray, window: int, halves: np.ndarray) -> _Stretches:
+    places, chosen = _chosen_halves(words, window)
+    if len(places):
+        known = in_filter(halves, chosen)
+        places, chosen = places[known], chosen[known]
+    if len(places) == 0:
+        none = np.zeros(0, np.int64)
+        return _Stretches(none, none.view(np.uint64), none.view(np.uint64), none, none)
+    hashes = words.windows(window)[places]
+    texts = words.text_of()[places]
+    new = np.ones(len(places), bool)
+    new[1:] = (chosen[1:] != chosen[:-1]) | (places[1:] != places[:-1] + 1) | (texts[1:] != texts[:-1])
+    starts = np.flatnonzero(new)
+    offsets = np.arange(len(places)) - np.repeat(starts, np.diff(np.append(starts, len(places))))
+    # At most half a window long, so the first and the last window of a stretch overlap and
+    # their hashes stand for every word in it.
+    starts = np.flatnonzero(offsets % (window // 2) == 0)
+    counts = np.diff(np.append(starts, len(places)))
+    keys = mixed(mixed(hashes[starts] + counts.astype(np.uint64)) + hashes[starts + counts - 1])
+    return _Stretches(places, hashes, keys, counts, doc_ids[texts[starts]])
+
+
+def _hashes(documents: DataFrame, choose: Callable[[Words, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """(hash, doc_id) as `choose` picks them from the words and ids of some documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            words = hash_words(block.column("text"))
-            places, halves = _chosen_halves(words, window)
-            ids = block.column("doc_id").to_numpy(zero_copy_only=False)[words.text_of()[places]]
-            new = np.ones(len(places), bool)
-            new[1:] = (halves[1:] != halves[:-1]) | (ids[1:] != ids[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(halves[new].view(np.int64)), pa.array(ids[new], pa.int64())], ["hash", "doc_id"])
+            hashes, ids = choose(hash_words(block.column("text")), block.column("doc_id").to_numpy(zero_copy_only=False))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids, pa.int64())], ["hash", "doc_id"])
 
     return documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "hash long, doc_id long")
 
 
+def _halves(window: int):
+    """The half windows that take part; neighbours often share theirs."""
+
+    def choose(words: Words, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places, halves = _chosen_halves(words, window)
+        ids = doc_ids[words.text_of()[places]]
+        new = np.ones(len(places), bool)
+        new[1:] = (halves[1:] != halves[:-1]) | (ids[1:] != ids[:-1])
+        return halves[new], ids[new]
+
+    return choose
+
+
 def _repeated(windows: DataFrame) -> DataFrame:
     """(hash, first) of the windows that more than one document has."""
     return (windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -67,50 +120,59 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     a null doc_id neither lose words nor take any from others, and rows that share a doc_id
     don't take words from each other.
     """
-    halves = _repeated(_halves(documents, window)).select("hash")
-    bitmap = documents.sparkSession.sparkContext.broadcast(hash_filter(stored(halves, "half-windows"), "hash"))
+    share = documents.sparkSession.sparkContext.broadcast
+    halves = share(hash_filter(stored(_repeated(_hashes(documents, _halves(window))).select("hash"), "half-windows"), "hash"))
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            words = hash_words(block.column("text"))
-            places, chosen = _chosen_halves(words, window)
-            places = places[in_filter(bitmap.value, chosen)] if len(places) else places
-            hashes = words.windows(window)[places].view(np.int64) if len(places) else np.zeros(0, np.int64)
-            cuts = np.searchsorted(places, words.bounds)
-            lists = lambda values, kind: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), block.column("text"), lists(hashes, pa.int64()),
-                 lists(places - words.bounds[words.text_of()[places]] if len(places) else places, pa.int32())],
-                ["doc_id", "text", "hashes", "places"])
-
-    schema = "doc_id long, text string, hashes array<long>, places array<int>"
-    rows = documents.select("doc_id", "text").mapInArrow(extend, schema)
-    candidates = stored(rows.where("size(hashes) > 0 AND doc_id IS NOT NULL"), "passage-candidates")
-    windows = candidates.select("doc_id", F.explode(F.array_distinct("hashes")).alias("hash"))
-    taken = (windows.join(_repeated(windows), "hash").where("first < doc_id")
-             .groupBy("doc_id").agg(F.collect_set("hash").alias("taken")))
-    judged = candidates.join(taken, "doc_id", "left")
-    rest = rows.where("size(hashes) = 0 OR doc_id IS NULL").select("doc_id", "text", "hashes", "places", F.lit(None).cast("array<long>").alias("taken"))
-    return judged.unionAll(rest).mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, kept_text string")
+    def stretches(words: Words, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = _stretches(words, doc_ids, window, halves.value)
+        return found.keys, found.ids
 
+    holders = _hashes(documents, stretches).groupBy("hash").agg(F.min("doc_id").alias("first"))
+    firsts = share(hash_filter(stored(holders.select(F.col("hash").bitwiseXOR(F.col("first")).alias("holder")), "stretches"), "holder"))
+
+    def single(words: Words, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = _stretches(words, doc_ids, window, halves.value)
+        first = found.first_in(firsts.value)
+        return found.hashes[first], np.repeat(found.ids, found.counts)[first]
+
+    windows = stored(_hashes(documents, single), "windows")
+    taken = (windows.join(stored(_repeated(windows), "repeated-windows"), "hash").where("first < doc_id")
+             .groupBy("doc_id").agg(F.collect_set("hash").alias("taken")))
+    texts = documents.select("doc_id", "text")
+    judged = texts.where("doc_id IS NOT NULL").join(taken, "doc_id", "left")
+    rest = texts.where("doc_id IS NULL").withColumn("taken", F.lit(None).cast("array<long>"))
+    cut = lambda rows, known: rows.mapInArrow(_cut(window, halves, firsts, known), "doc_id long, n_words long, n_removed long, kept_text string")
+    return cut(judged, True).unionAll(cut(rest, False))
+
+
+def _cut(window: int, halves: Broadcast, firsts: Broadcast, known: bool):
+    """Leaves out the words of repeated windows; rows whose id is not known keep all words."""
+
+    def gone(words: Words, doc_ids: np.ndarray, taken: pa.Array) -> np.ndarray:
+        """Per word, whether a repeated window covers it."""
+        found = _stretches(words, doc_ids, window, halves.value)
+        repeated = ~found.first_in(firsts.value)
+        cuts = np.searchsorted(found.places, words.bounds)
+        for k in np.flatnonzero(taken.is_valid().to_numpy(zero_copy_only=False)):
+            here = slice(cuts[k], cuts[k + 1])
+            repeated[here] |= np.isin(found.hashes[here].view(np.int64), taken[k].values.to_numpy())
+        change = np.zeros(len(words.hashes) + 1, np.int64)
+        change[found.places[repeated]] += 1
+        change[found.places[repeated] + window] -= 1
+        return np.cumsum(change[:-1]) > 0
 
-def _cut(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            out = []
-            hashes, places, taken = (block.column(c) for c in ("hashes", "places", "taken"))
-            for k, text in enumerate(block.column("text").to_pylist()):
-                words = (text or "").encode().split()  # bytes split at ASCII blanks only
-                count = len(words)
-                if taken[k].is_valid:
-                    gone = np.isin(hashes[k].values.to_numpy(), taken[k].values.to_numpy())
-                    starts = places[k].values.to_numpy()[gone]
-                    change = np.zeros(count + 1, np.int64)
-                    np.add.at(change, starts, 1)
-                    np.add.at(change, starts + window, -1)
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
-                out.append((count, count - len(words), b" ".join(words).decode()))
-            counts, removed, kept = zip(*out, strict=True)
+            words = hash_words(block.column("text"))
+            counts = np.diff(words.bounds)
+            out = np.zeros(len(words.hashes), bool)
+            if known:
+                out = gone(words, block.column("doc_id").to_numpy(zero_copy_only=False), block.column("taken"))
+            removed = np.diff(np.append(0, np.cumsum(out))[words.bounds])
+            kept = []
+            for text, a, b in zip(block.column("text").to_pylist(), words.bounds[:-1], words.bounds[1:], strict=True):
+                parts = (text or "").encode().split()  # bytes split at ASCII blanks only
+                kept.append(b" ".join(compress(parts, ~out[a:b])).decode())
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept_text"])

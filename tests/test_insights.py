@@ -12,7 +12,8 @@ from tillpoint.plans import insights as I
 from tillpoint.sources.tables import read_table
 
 CASES = [(I.bought_together, I.BOUGHT_TOGETHER_SQL), (I.month_end_stock, I.MONTH_END_STOCK_SQL),
-         (I.customer_segments, I.CUSTOMER_SEGMENTS_SQL), (I.discount_review, I.DISCOUNT_REVIEW_SQL)]
+         (I.customer_segments, I.CUSTOMER_SEGMENTS_SQL), (I.discount_review, I.DISCOUNT_REVIEW_SQL),
+         (I.customer_retention, I.CUSTOMER_RETENTION_SQL), (I.stockout_losses, I.STOCKOUT_LOSSES_SQL)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -80,3 +81,19 @@ def test_month_ends_follow_the_movements(spark):
     assert [(r.product_id, r.month.month, r.units) for r in rows] == [
         ("p", 1, 5), ("p", 2, 10), ("p", 3, 9), ("q", 1, 9), ("q", 2, 9), ("q", 3, 9), ("r", 1, 0), ("r", 2, 0), ("r", 3, 0)]
     assert insights.month_end_stock(products, levels, ledger.limit(0)).collect() == []
+
+
+def test_outages_are_measured_between_movements(spark):
+    t = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    hour = lambda n: t + timedelta(hours=n)
+    # Made-up movements: p starts with 4, is empty from hour 2 to 5 (a failed correction at 3) and from 8 on.
+    moves = [("a", "q", "restock", 1, hour(0)), ("b", "p", "sale", -4, hour(2)), ("b", "p", "sale", -4, hour(2)),
+             ("c", "p", "adjust", -1, hour(3)), ("d", "p", "restock", 3, hour(5)), ("e", "p", "sale", -2, hour(8)),
+             ("f", "q", "sale", -1, hour(10)), ("g", "q", "restock", 1, hour(10))]
+    ledger = spark.createDataFrame(moves, "id string, product_id string, action_type string, quantity_change int, created_at timestamp")
+    products = spark.createDataFrame([(p, Decimal("2.00"), c) for p, c in (("p", hour(-9)), ("q", hour(4)), ("r", None), ("late", hour(10)))],
+                                     "id string, price decimal(10,2), created_at timestamp")
+    levels = spark.createDataFrame([("p", 0, hour(9))], "product_id string, quantity int, updated_at timestamp")
+    got = {r.product_id: tuple(r)[1:] for r in insights.stockout_losses(products, levels, ledger).collect()}
+    assert got == {"p": (2, 5.0, 6, 6.0, 12.0), "q": (0, 0.0, 1, 0.0, 0.0), "r": (1, 10.0, 0, None, None)}
+    assert insights.stockout_losses(products, levels, ledger.limit(0)).collect() == []

@@ -17,6 +17,7 @@ from tillpoint.sources.tables import once_per_key
 _PHONE_DIGITS = 9
 _BASKET_PART = 1000
 _HALF_LIFE_DAYS = 182.0
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 def duplicate_customers(accounts: DataFrame) -> DataFrame:
@@ -107,6 +108,66 @@ def customer_segments(customers: DataFrame, sales: DataFrame, as_of) -> DataFram
     return scored.groupBy("customer_id").agg(*[F.max(F.when(F.col("score") == k, fifth)).alias(k) for k in values])
 
 
+def customer_retention(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """How many customers of each first month came back, and what they spent, month by month.
+
+    Everything after the first grouping has one row per customer and month at most.
+    """
+    members = customers.filter(~F.coalesce("is_default", F.lit(False))).select(F.col("id").alias("customer_id"))
+    once = once_per_key(sales.select("id", "customer_id", "created_at", "total_amount"))
+    active = (once.groupBy("customer_id", F.trunc(utc_day("created_at"), "month").alias("month"))
+              .agg(F.sum("total_amount").alias("revenue")).join(members, "customer_id", "left_semi"))
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    months = active.join(first, "customer_id").groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("returned"), F.sum("revenue").alias("revenue"))
+    last = months.agg(F.max("month").alias("_last"))
+    grid = (months.filter("cohort = month").select("cohort", F.col("returned").alias("customers"))
+            .join(F.broadcast(last), how="inner")
+            .select("cohort", "customers", F.explode(F.expr("sequence(cohort, _last, interval 1 month)")).alias("month")))
+    return grid.join(months, ["cohort", "month"], "left").select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_after"), "customers",
+        F.coalesce("returned", F.lit(0).cast("long")).alias("returned"),
+        F.coalesce("revenue", F.lit(0)).cast(SUM_AMOUNT).alias("revenue"))
+
+
+def stockout_losses(products: DataFrame, stock_levels: DataFrame, ledger: DataFrame) -> DataFrame:
+    """How often and how long each product was out of stock, and the sales that this cost.
+
+    Each moment with movements closes the interval since the moment before it, through which the
+    stock stayed the same. Two added moments without movements open and close the product's
+    period. Missed units assume that the product would have sold at the pace it had in stock.
+    """
+    moves = once_per_key(ledger.select("id", "product_id", "action_type", "quantity_change", "created_at"))
+    span = ledger.agg(F.min("created_at").alias("_first"), F.max("created_at").alias("_last"))
+    periods = products.select(F.col("id").alias("product_id"), "price", "created_at").join(F.broadcast(span), how="inner").select(
+        "product_id", "price", F.unix_micros(F.greatest("_first", "created_at")).alias("start"),
+        F.unix_micros("_last").alias("end")).filter("start < end")
+    known = stock_levels.select("product_id", F.col("quantity").cast("long").alias("_known"), F.unix_micros("updated_at").alias("_at"))
+    at = F.unix_micros("created_at").alias("at")
+    sold = F.when(F.col("action_type") == "sale", -F.col("quantity_change")).otherwise(0)
+    moments = moves.groupBy("product_id", at).agg(F.sum("quantity_change").alias("change"), F.sum(sold).alias("sold"))
+    before = (known.join(moments, "product_id", "left").groupBy("product_id", "_known")
+              .agg(F.sum(F.when(F.col("at") <= F.col("_at"), F.col("change"))).alias("_seen"))
+              .select("product_id", (F.coalesce("_known", F.lit(0)) - F.coalesce("_seen", F.lit(0))).alias("_initial")))
+    borders = periods.select("product_id", F.explode(F.array("start", "end")).alias("at"), F.lit(0).cast("long").alias("change"),
+                             F.lit(0).cast("long").alias("sold"))
+    events = moments.unionByName(borders).groupBy("product_id", "at").agg(F.sum("change").alias("change"), F.sum("sold").alias("sold"))
+    events = running_values(events, ["product_id"], "at", {"_moved": (F.col("change"), "sum"), "since": (F.col("at"), "max")},
+                            bucket_width=24 * _MICROS_PER_HOUR)
+    events = events.join(periods, "product_id").join(before, "product_id", "left").filter("at >= start")
+    stock = F.coalesce("_initial", F.lit(0)) + F.col("_moved")
+    length = F.when(F.col("at") > F.col("start"), F.col("at") - F.col("since")).otherwise(0)
+    ends = (F.col("at") == F.col("end")) | (stock + F.col("change") > 0)
+    totals = events.groupBy("product_id", "price").agg(
+        F.count(F.when((length > 0) & (stock <= 0) & ends, 1)).alias("outages"),
+        (F.sum(F.when(stock <= 0, length).otherwise(0)) / _MICROS_PER_HOUR).alias("hours_out"),
+        (F.sum(F.when(stock > 0, length).otherwise(0)) / _MICROS_PER_HOUR).alias("_hours_in"),
+        F.sum(F.when(stock > 0, F.col("sold")).otherwise(0)).alias("units_sold"))
+    missed = F.when(F.col("_hours_in") > 0, F.col("hours_out") * F.col("units_sold") / F.col("_hours_in"))
+    return totals.select("product_id", "outages", "hours_out", "units_sold", missed.alias("missed_units"),
+                         (missed * F.col("price").cast("double")).alias("missed_value"))
+
+
 def discount_review(sales: DataFrame, users: DataFrame) -> DataFrame:
     """Discounts that each staff member granted per month, beside those of everyone else that month."""
     once = once_per_key(sales.select("id", "cashier_id", "created_at", "subtotal", "discount_amount"))

@@ -45,6 +45,16 @@ def customer_segments(spark: SparkSession, location: str, as_of=DEFAULT_REPORT_T
     return insights.customer_segments(read_table(spark, location, "customers"), read_table(spark, location, "pos_sales"), as_of)
 
 
+def customer_retention(spark: SparkSession, location: str) -> DataFrame:
+    """Customers by the month of their first purchase, and how many bought again in each month since."""
+    return insights.customer_retention(read_table(spark, location, "customers"), read_table(spark, location, "pos_sales"))
+
+
+def stockout_losses(spark: SparkSession, location: str) -> DataFrame:
+    """Hours each product was out of stock and the sales missed meanwhile, to decide where more stock pays."""
+    return insights.stockout_losses(*[read_table(spark, location, t) for t in ("products", "stock_levels", "stock_ledger")])
+
+
 def discount_review(spark: SparkSession, location: str) -> DataFrame:
     """Discounts of each staff member and month beside those of their colleagues."""
     return insights.discount_review(read_table(spark, location, "pos_sales"), read_table(spark, location, "users"))
@@ -95,3 +105,36 @@ SELECT g.cashier_id AS user_id, g.month, u.name,
         WHERE s.month = g.month AND s.cashier_id <> g.cashier_id) AS others_share
 FROM g JOIN users u ON u.id = g.cashier_id
 """
+
+CUSTOMER_RETENTION_SQL = """
+WITH s AS (SELECT DISTINCT p.id, p.customer_id, p.total_amount, CAST(date_trunc('month', p.created_at) AS DATE) AS month
+           FROM pos_sales p WHERE p.customer_id IN (SELECT id FROM customers WHERE NOT coalesce(is_default, false))),
+f AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort FROM s),
+c AS (SELECT cohort, count(DISTINCT customer_id) AS customers FROM f GROUP BY 1),
+g AS (SELECT c.*, CAST(unnest(generate_series(cohort, (SELECT max(month) FROM s), INTERVAL 1 MONTH)) AS DATE) AS month FROM c)
+SELECT g.cohort, CAST(date_diff('month', g.cohort, g.month) AS INTEGER) AS months_after, g.customers,
+       count(DISTINCT f.customer_id) AS returned, CAST(coalesce(sum(f.total_amount), 0) AS DECIMAL(22,2)) AS revenue
+FROM g LEFT JOIN f ON f.cohort = g.cohort AND f.month = g.month GROUP BY ALL
+"""
+
+STOCKOUT_LOSSES_SQL = """
+WITH l AS (SELECT DISTINCT id, product_id, action_type, quantity_change AS q, created_at AS t FROM stock_ledger),
+p AS (SELECT * FROM (SELECT id AS product_id, price, greatest(created_at, (SELECT min(t) FROM l)) AS a, (SELECT max(t) FROM l) AS z
+                     FROM products) WHERE a < z),
+b AS (SELECT s.product_id, s.quantity - coalesce((SELECT sum(q) FROM l WHERE l.product_id = s.product_id AND l.t <= s.updated_at), 0) AS n
+      FROM stock_levels s),
+m AS (SELECT product_id, t, sum(q) AS q, sum(sold) AS sold
+      FROM (SELECT product_id, t, q, CASE WHEN action_type = 'sale' THEN -q ELSE 0 END AS sold FROM l
+            UNION ALL SELECT product_id, a, 0, 0 FROM p UNION ALL SELECT product_id, z, 0, 0 FROM p) GROUP BY 1, 2),
+r AS (SELECT m.*, p.a, p.price, coalesce(b.n, 0) + sum(m.q) OVER w AS after, epoch_us(lead(m.t) OVER w) - epoch_us(m.t) AS us
+      FROM m JOIN p USING (product_id) LEFT JOIN b USING (product_id) WINDOW w AS (PARTITION BY m.product_id ORDER BY m.t)),
+o AS (SELECT *, coalesce(after <= 0 AND us > 0, false) AS empty FROM r WHERE t >= a),
+e AS (SELECT *, lag(empty, 1, false) OVER (PARTITION BY product_id ORDER BY t) AS was FROM o),
+h AS (SELECT product_id, price, count(*) FILTER (WHERE empty AND NOT was) AS outages,
+             coalesce(sum(us) FILTER (WHERE after <= 0), 0) / 3.6e9 AS hours_out,
+             coalesce(sum(us) FILTER (WHERE after > 0), 0) / 3.6e9 AS hours_in,
+             CAST(coalesce(sum(sold) FILTER (WHERE after - q > 0), 0) AS BIGINT) AS units_sold FROM e GROUP BY 1, 2)
+SELECT product_id, outages, hours_out, units_sold, hours_out * units_sold / nullif(hours_in, 0) AS missed_units,
+       hours_out * units_sold / nullif(hours_in, 0) * price::DOUBLE AS missed_value
+FROM h
+"""

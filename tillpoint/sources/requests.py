@@ -85,10 +85,11 @@ def ingest_checkout_requests(requests: DataFrame, users: DataFrame) -> DataFrame
                          *RAW_CHECKOUT_FIELDS, "actor_id", "ts", "items")
 
 
-def ingest_gateway_feed(feed: DataFrame) -> DataFrame:
+def ingest_gateway_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Provider verifications parsed into typed fields, alternative key names resolved.
 
-    `parsed` is false for payloads that are not JSON objects; their fields are null.
+    `parsed` is false for payloads that are not JSON objects; their fields are null. Columns
+    of the feed named in `keep` are passed on as well.
     """
     once = feed.dropDuplicates().withColumn("_p", parse_object("payload", PAYLOAD_KEYS))
     ok = parsed_ok(F.col("_p"))
@@ -108,7 +109,7 @@ def ingest_gateway_feed(feed: DataFrame) -> DataFrame:
         F.upper(trimmed_or_null(field("currency"))).alias("currency"),
         field("channel").alias("channel"),
         F.coalesce(field("paid_at"), field("paidAt")).alias("paid_at"),
-        "received_at",
+        "received_at", *keep,
     )
 
 

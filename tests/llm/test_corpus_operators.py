@@ -225,7 +225,7 @@ def test_benchmark_passages_match_plain_python(spark, documents, texts):
     for per_search in (20_000, 2):
         found = decontamination.find_benchmark_text(documents, benchmark, F.col("doc_id"), items_per_search=per_search)
         got = Counter((r["key"], r["n_words"], r["n_hit"], ",".join(r["items"])) for r in found.collect())
-        assert set(got) == set(want)
+        assert got == want
     assert Counter(k[2] > 0 for k in want)[True] >= 7
 
 

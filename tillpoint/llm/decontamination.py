@@ -22,7 +22,7 @@ from tillpoint.llm.words import NON_ALPHANUMERIC, blocks, hash_words
 
 WINDOW = 10
 INDEX_SCHEMA = ("segment long, keys array<long>, n_words array<long>, terms array<long>, counts array<int>, positions binary")
-MATCH_SCHEMA = "key long, n_words long, matches array<struct<start: long, end: long, item: string>>"
+MATCH_SCHEMA = "segment long, place int, key long, n_words long, matches array<struct<start: long, end: long, item: string>>"
 
 
 @dataclass
@@ -94,14 +94,15 @@ def _intersect(terms: np.ndarray, order: np.ndarray, lists: dict[int, np.ndarray
 
 
 def search(index: DataFrame, wanted: list[Phrases], tolerance: int = 0) -> DataFrame:
-    """One row per indexed document with the places and items of all phrase matches.
+    """One row per indexed document with its segment, its place there, and all phrase matches.
 
     Terms are tried from the rarest in the whole index on. A match spans its phrase's length
     from where the phrase starts; it never crosses from one document into the next.
     """
-    frequency = {r["term"]: r["n"] for r in index.select(F.explode(F.arrays_zip("terms", "counts")).alias("t"))
-                 .groupBy(F.col("t.terms").alias("term")).agg(F.sum("t.counts").alias("n")).collect()}
     vocabulary = np.unique(np.concatenate([p.terms.ravel() for p in wanted] or [np.zeros(0, np.uint64)]))
+    asked = index.sparkSession.createDataFrame(pa.table({"term": vocabulary.view(np.int64)}))
+    held = index.select(F.explode(F.arrays_zip("terms", "counts")).alias("t")).select(F.col("t.terms").alias("term"), "t.counts")
+    frequency = {r["term"]: r["n"] for r in held.join(F.broadcast(asked), "term").groupBy("term").agg(F.sum("counts").alias("n")).collect()}
     counts = np.array([frequency.get(int(t), 0) for t in vocabulary.view(np.int64)])
     plan = []
     for p in wanted:
@@ -136,7 +137,9 @@ def search(index: DataFrame, wanted: list[Phrases], tolerance: int = 0) -> DataF
                                 matches[doc] += [{"start": first, "end": first + length, "item": i} for i in items[k]]
                 kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("item", pa.string())]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("keys")[row].values, pa.array(n_words), pa.array(matches, kind)], ["key", "n_words", "matches"])
+                    [pa.array(np.full(len(n_words), batch.column("segment")[row].as_py(), np.int64)), pa.array(np.arange(len(n_words), dtype=np.int32)),
+                     batch.column("keys")[row].values, pa.array(n_words), pa.array(matches, kind)],
+                    ["segment", "place", "key", "n_words", "matches"])
 
     return index.mapInArrow(run, MATCH_SCHEMA)
 
@@ -155,22 +158,22 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, key: Column,
     """Per document row: key, n_words, n_hit and the sorted ids of items found in it.
 
     Benchmarks of any size are searched in blocks of `items_per_search` items, each held by
-    every task in turn. Null texts have no words and no hits; rows with equal keys share
-    their result where several blocks are searched.
+    every task in turn. One block needs the postings of its own terms only; for several, all
+    terms are indexed once. Null texts have no words and no hits.
     """
-    blocks_of_items = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, -(-benchmark.count() // items_per_search))))
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text", blocks_of_items.alias("block"))
-    results = []
-    for number in sorted(r["block"] for r in items.select("block").distinct().collect()):
-        wanted = phrases([(r["item"], r["text"]) for r in items.where(F.col("block") == number).collect()], window)
+    n_blocks = max(1, -(-benchmark.count() // items_per_search))
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text",
+                             F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)).alias("block"))
+    of_block = lambda number: phrases([(r["item"], r["text"]) for r in items.where(F.col("block") == number).collect()], window)
+    if n_blocks == 1:
+        wanted = of_block(0)
         vocabulary = np.unique(np.concatenate([p.terms.ravel() for p in wanted] or [np.zeros(0, np.uint64)]))
-        results.append(search(stored(build_index(documents, key, vocabulary), "postings"), wanted, tolerance))
-    if not results:
-        results = [search(build_index(documents, key, np.zeros(0, np.uint64)), [])]
-    found = results[0]
-    if len(results) > 1:
-        for more in results[1:]:
-            found = found.unionAll(more)
-        found = found.groupBy("key", "n_words").agg(F.flatten(F.collect_list("matches")).alias("matches"))
+        found = search(stored(build_index(documents, key, vocabulary), "postings"), wanted, tolerance)
+    else:
+        index = stored(build_index(documents, key).withColumn("segment", F.monotonically_increasing_id()), "postings")
+        found = search(index, of_block(0), tolerance)
+        for number in range(1, n_blocks):
+            found = found.unionAll(search(index, of_block(number), tolerance))
+        found = found.groupBy("segment", "place", "key", "n_words").agg(F.flatten(F.collect_list("matches")).alias("matches"))
     return found.select("key", "n_words", covered_words().alias("n_hit"),
                         F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item"]))).alias("items"))

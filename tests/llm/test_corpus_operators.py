@@ -160,6 +160,17 @@ def test_near_copies_are_grouped_without_listing_their_pairs(spark, monkeypatch)
     assert max(seen) < 20 * len(rows)
 
 
+def test_long_texts_with_few_common_passages_are_no_candidates(spark, monkeypatch):
+    """Made-up long texts, each of 30 out of 300 passages: two of them have about three in common."""
+    passages = [prose(i, 150) for i in range(300)]
+    rows = [(i, " ".join(passages[k] for k in np.random.default_rng(i).choice(300, 30, replace=False))) for i in range(30)]
+    seen, components = [], ngram_join.connected_components
+    monkeypatch.setattr(ngram_join, "connected_components", lambda links: seen.append(links.count()) or components(links))
+    groups = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert all(r["doc_id"] == r["component_id"] for r in groups)
+    assert seen == [0]
+
+
 @pytest.mark.parametrize("group_limit", [20_000, 1])
 def test_near_duplicate_groups_match_all_pairs(documents, texts, group_limit):
     got = {(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(documents, 4, 85, group_limit).collect()}

@@ -1,10 +1,11 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles, exactly.
 
-Shingles are ordered from rare to frequent. Two similar sets must share one of their first
-shingles, so only documents that share such a key meet. The documents of a key form a tree of
-signatures: each node holds the OR of its documents' key bitmaps and the range of their set
-sizes, and pairs of nodes are descended together while their documents could still overlap
-enough. Documents of a very frequent key count as connected without that. What is connected
+Hashes split large sets into parts of under about 256 shingles. If two sets are similar, they
+are so in at least one part, and there they share one of the rarest shingles, so only documents
+that share such a key meet. The documents of a key form a tree of signatures: each node holds
+the OR of its documents' bitmaps of the part and the range of their set sizes, and pairs of
+nodes are descended together while their documents could still overlap enough. Documents of a
+very frequent key count as connected without that. What is connected
 forms candidate groups, of which whole sets are compared: in one task, or for large groups in
 passes over all tasks. Documents with equal sets are handled as one.
 """
@@ -70,7 +71,33 @@ def least_overlap(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 
 def _key_count(size: np.ndarray, percent: int) -> np.ndarray:
     """How many of a set's rarest shingles must be looked at to miss no partner."""
-    return size - -(-percent * size // 100) + 1
+    return np.where(size > 0, size - -(-percent * size // 100) + 1, 0)
+
+
+def _part_count(size: int) -> int:
+    """Into how many parts a set of this size is split: a power of 4, for 64 to 255 shingles a part."""
+    return 4 ** max(0, (size.bit_length() - 7) // 2)
+
+
+def _keys_and_parts(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each part of a set, and (keys, size, bitmap) of each part.
+
+    A pair of sets is compared in the parts of the smaller one, so a set that may have partners
+    with fewer parts is also split like them. The keys of different splits differ.
+    """
+    n = len(shingles)
+    keys, parts = [], []
+    for count in sorted({_part_count(n), _part_count(-(-percent * n // 100))}):
+        part = ((shingles >> np.uint64(32)) & np.uint64(count - 1)).astype(np.int64)
+        order = np.argsort((part << 44) + frequency, kind="stable")
+        sizes = np.bincount(part, minlength=count)
+        taken = _key_count(sizes, percent)
+        place = np.arange(n) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        keys.append(shingles[order[place < np.repeat(taken, sizes)]] ^ np.uint64(count))
+        bits = np.zeros(count * _BITS, bool)
+        bits[part * _BITS + (shingles & np.uint64(_BITS - 1)).astype(np.int64)] = True
+        parts.append(np.column_stack([taken, sizes, np.packbits(bits).view(np.int64).reshape(count, -1)]))
+    return np.concatenate(keys), np.concatenate(parts)
 
 
 def _digest(shingles: np.ndarray) -> tuple[int, int]:
@@ -80,67 +107,60 @@ def _digest(shingles: np.ndarray) -> tuple[int, int]:
     return int(mixed(shingles).sum().view(np.int64)), int(mixed(shingles ^ np.uint64(0x5BD1E995)).sum().view(np.int64))
 
 
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(np.concatenate(arrays)))
+
+
 def _documents_with_keys(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """doc_id, set size, a 128-bit digest of the set, and the set's rarest shingles."""
+    """doc_id, set size, a 128-bit digest of the set, its rarest shingles and its parts."""
     order = documents.sparkSession.sparkContext.broadcast(_cell_counts(documents, length))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            sizes, digests, keys = [], [], []
+            sizes, digests, keys, parts = [], [], [], []
             for shingles in shingle_sets(block.column("text"), length):
-                n = len(shingles)
-                sizes.append(n)
+                sizes.append(len(shingles))
                 digests.append(_digest(shingles))
-                if n:
-                    count = int(_key_count(n, percent))
-                    rank = order.value[(shingles & np.uint64(_CELLS - 1)).astype(np.int64)]
-                    shingles = shingles[np.lexsort((shingles, rank))[:count]]
-                keys.append(shingles.view(np.int64))
+                frequency = order.value[(shingles & np.uint64(_CELLS - 1)).astype(np.int64)]
+                rarest, split = _keys_and_parts(shingles, frequency, percent)
+                keys.append(rarest.view(np.int64))
+                parts.append(split.ravel())
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array([d[0] for d in digests], pa.int64()),
-                 pa.array([d[1] for d in digests], pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "size", "digest_a", "digest_b", "keys"])
+                 pa.array([d[1] for d in digests], pa.int64()), _lists(keys), _lists(parts)],
+                ["doc_id", "size", "digest_a", "digest_b", "keys", "parts"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, size long, digest_a long, digest_b long, keys array<long>")
-
-
-def _bitmaps(keys: list[np.ndarray]) -> np.ndarray:
-    """One row of 64-bit words per key list."""
-    out = np.zeros((len(keys), _BITS // 64), np.uint64)
-    rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-    flat = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
-    np.bitwise_or.at(out, (rows, ((flat >> np.uint64(6)) % np.uint64(_BITS // 64)).astype(np.int64)), np.uint64(1) << (flat & np.uint64(63)))
-    return out
+        run, "doc_id long, size long, digest_a long, digest_b long, keys array<long>, parts array<long>")
 
 
-def _may_link(bits_a, bits_b, low_a, high_a, low_b, high_b, rest_a, rest_b, spare_a, spare_b, percent):
-    """Whether documents below two nodes could overlap enough.
+def _may_link(bits_a, bits_b, low_a, high_a, low_b, high_b, part_a, part_b, spare_a, spare_b, percent):
+    """Whether documents below two nodes could be similar in the part.
 
-    Of two similar sets, what they share lies in both key lists or among the shingles after
-    the keys (`rest`). Keys that fell on one bit (`spare`) are not seen in the bitmap.
+    `low` and `high` bound the sizes of whole sets, `part` is the least size of the part.
+    Shingles that fell on one bit (`spare`) are not seen in the bitmap.
     """
     shared = np.bitwise_count(bits_a & bits_b).sum(axis=-1).astype(np.int64) + np.minimum(spare_a, spare_b)
     sizes_fit = (100 * high_a >= percent * low_b) & (100 * high_b >= percent * low_a)
-    return sizes_fit & (shared > 0) & (shared + np.maximum(rest_a, rest_b) >= least_overlap(low_a, low_b, percent))
+    return sizes_fit & (shared >= least_overlap(part_a, part_b, percent))
 
 
 class SignatureTree:
     """Levels of nodes over documents sorted by size; level 0 holds the documents."""
 
-    def __init__(self, bits: np.ndarray, size: np.ndarray, rest: np.ndarray, spare: np.ndarray):
-        self.levels = [(bits, size, size, rest, spare)]
+    def __init__(self, bits: np.ndarray, size: np.ndarray, part: np.ndarray, spare: np.ndarray):
+        self.levels = [(bits, size, size, part, spare)]
         while len(self.levels[-1][0]) > 1:
-            bits, low, high, rest, spare = self.levels[-1]
+            bits, low, high, part, spare = self.levels[-1]
             at = np.arange(0, len(bits), _FAN_OUT)
             self.levels.append((np.bitwise_or.reduceat(bits, at), np.minimum.reduceat(low, at), np.maximum.reduceat(high, at),
-                                np.maximum.reduceat(rest, at), np.maximum.reduceat(spare, at)))
+                                np.minimum.reduceat(part, at), np.maximum.reduceat(spare, at)))
 
     def pairs(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of documents (a < b) that the bounds cannot rule out."""
         a = b = np.zeros(1, np.int64)
         for depth in range(len(self.levels) - 1, -1, -1):
-            bits, low, high, rest, spare = self.levels[depth]
+            bits, low, high, part, spare = self.levels[depth]
             kept = [np.zeros((2, 0), np.int64)]
             for k in range(0, len(a), 1 << 12):
                 x, y = a[k:k + (1 << 12)], b[k:k + (1 << 12)]
@@ -150,7 +170,7 @@ class SignatureTree:
                         (x[:, None] * _FAN_OUT + step)[:, :, None], (y[:, None] * _FAN_OUT + step)[:, None, :]))
                     inside = (x < len(bits)) & (y < len(bits)) & (x <= y if depth else x < y)
                     x, y = x[inside], y[inside]
-                fits = _may_link(bits[x], bits[y], low[x], high[x], low[y], high[y], rest[x], rest[y], spare[x], spare[y], percent)
+                fits = _may_link(bits[x], bits[y], low[x], high[x], low[y], high[y], part[x], part[y], spare[x], spare[y], percent)
                 kept.append(np.stack([x[fits], y[fits]]))
             a, b = np.concatenate(kept, axis=1)
         return a[a < b], b[a < b]
@@ -186,8 +206,9 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def _pairs_of_keys(table: pa.Table, percent: int, words: int) -> pa.RecordBatch:
-    key, doc, size, rest, spare = (table.column(c).to_numpy() for c in ("key", "doc_id", "size", "rest", "spare"))
+    key, doc, size, part = (table.column(c).to_numpy() for c in ("key", "doc_id", "size", "part"))
     bits = np.stack([table.column(f"bits{k}").to_numpy().view(np.uint64) for k in range(words)], axis=1)
+    spare = part - np.bitwise_count(bits).sum(axis=1).astype(np.int64)
     starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
     counts = np.diff(np.append(starts, len(key)))
     found = []
@@ -196,11 +217,11 @@ def _pairs_of_keys(table: pa.Table, percent: int, words: int) -> pa.RecordBatch:
         x = x[x + step < len(key)]
         x = x[key[x] == key[x + step]]
         y = x + step
-        fits = _may_link(bits[x], bits[y], size[x], size[x], size[y], size[y], rest[x], rest[y], spare[x], spare[y], percent)
+        fits = _may_link(bits[x], bits[y], size[x], size[x], size[y], size[y], part[x], part[y], spare[x], spare[y], percent)
         found.append((x[fits], y[fits]))
     for start, count in zip(starts[counts > _FAN_OUT], counts[counts > _FAN_OUT], strict=True):
         members = start + np.argsort(size[start:start + count], kind="stable")
-        a, b = SignatureTree(bits[members], size[members], rest[members], spare[members]).pairs(percent)
+        a, b = SignatureTree(bits[members], size[members], part[members], spare[members]).pairs(percent)
         found.append((members[a], members[b]))
     a, b = (np.concatenate([f[k] for f in found]) for k in (0, 1))
     first, before = np.arange(len(key)), None
@@ -373,13 +394,13 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80, gr
     classes = filled.groupBy("digest_a", "digest_b").agg(F.min("doc_id").alias("first")).orderBy("first", "digest_a", "digest_b")
     classes = stored(classes.withColumn("set_id", F.monotonically_increasing_id()), "equal-sets")
     firsts = filled.withColumnRenamed("doc_id", "first").join(classes, ["first", "digest_a", "digest_b"])
-    firsts = stored(firsts.select(F.col("set_id").alias("doc_id"), "size", "keys").dropDuplicates(["doc_id"]), "distinct-sets")
+    firsts = stored(firsts.select(F.col("set_id").alias("doc_id"), "size", "keys", "parts").dropDuplicates(["doc_id"]), "distinct-sets")
     shared = (firsts.select("doc_id", F.explode("keys").alias("key")).groupBy("key")
               .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("a < b"))
     shared = stored(shared.select("key", F.when(F.col("n") > min(group_limit, _KEY_LIMIT), F.col("a")).alias("a")), "shared-keys")
     bitmap = spark.sparkContext.broadcast(hash_filter(shared, "key"))
     entries = firsts.mapInArrow(
-        _entries(bitmap), "key long, doc_id long, size long, rest long, spare long, " + ", ".join(f"bits{k} long" for k in range(_BITS // 64)))
+        _entries(bitmap), "key long, doc_id long, size long, part long, " + ", ".join(f"bits{k} long" for k in range(_BITS // 64)))
     frequent = F.broadcast(shared.where("a IS NOT NULL"))
     joined = firsts.select(F.col("doc_id").alias("b"), F.explode("keys").alias("key")).join(frequent, "key").where("a < b")
     pairs = _candidate_pairs(entries.join(frequent, "key", "left_anti"), percent).unionAll(joined.select("a", "b").distinct())
@@ -394,7 +415,7 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80, gr
     linked = linked.join(names, "component_id").select(F.col("doc_id").alias("set_id"), "name")
     classes = classes.join(linked, "set_id", "left").select("digest_a", "digest_b", F.coalesce("name", "first").alias("component_id"))
     component = F.when((F.col("size") > 0) & F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))
-    return rows.drop("keys").join(classes, ["digest_a", "digest_b"], "left").select(
+    return rows.drop("keys", "parts").join(classes, ["digest_a", "digest_b"], "left").select(
         "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"))
 
 
@@ -413,23 +434,19 @@ def _join_texts_of_ids(filled: DataFrame, classes: DataFrame, linked: DataFrame)
 
 
 def _entries(bitmap):
-    """One row per document and key that another document may share, with the signature."""
+    """One row per document and key that another document may share, with the signature of the key's part."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("keys")
-            offsets = keys.offsets.to_numpy()
-            flat = keys.values.to_numpy().view(np.uint64)
-            held = in_filter(bitmap.value, flat)
-            lists = [flat[a:b][held[a:b]] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            counts = np.array([len(k) for k in lists], np.int64)
-            bits = _bitmaps(lists)
-            size = batch.column("size").to_numpy()
-            columns = [batch.column("doc_id").to_numpy(), size, size - np.diff(offsets),
-                       counts - np.bitwise_count(bits).sum(axis=1).astype(np.int64), *bits.view(np.int64).T]
-            out = [np.concatenate(lists).view(np.int64) if lists else np.zeros(0, np.int64), *[np.repeat(c, counts) for c in columns]]
+            keys = batch.column("keys").flatten().to_numpy()
+            width = 2 + _BITS // 64
+            parts = batch.column("parts").flatten().to_numpy().reshape(-1, width)
+            row = np.repeat(np.arange(batch.num_rows), np.diff(batch.column("parts").offsets.to_numpy()) // width)
+            held = in_filter(bitmap.value, keys.view(np.uint64))
+            at = np.repeat(np.arange(len(parts)), parts[:, 0])[held]
+            out = [keys[held], batch.column("doc_id").to_numpy()[row[at]], batch.column("size").to_numpy()[row[at]], *parts[at, 1:].T]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out],
-                                             ["key", "doc_id", "size", "rest", "spare", *[f"bits{k}" for k in range(_BITS // 64)]])
+                                             ["key", "doc_id", "size", "part", *[f"bits{k}" for k in range(_BITS // 64)]])
 
     return run
 

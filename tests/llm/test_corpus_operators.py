@@ -171,6 +171,19 @@ def test_long_texts_with_few_common_passages_are_no_candidates(spark, monkeypatc
     assert seen == [0]
 
 
+def test_long_texts_link_with_shorter_ones_up_to_the_bound(spark):
+    """The shingles of a text's beginning are a part of the text's, so their share is the similarity."""
+    rows, linked = [], {}
+    for k, n in enumerate((250, 256, 290, 301, 1023, 1030, 1200, 4100, 4800)):
+        words = prose(k, n + 3).split()
+        least = -(-85 * n // 100)
+        for j, size in enumerate((n, least, least - 1)):
+            rows.append((10 * k + j, " ".join(words[:size + 3]) if j < 2 else " ".join(words[-size - 3:])))
+        linked |= {10 * k: 10 * k, 10 * k + 1: 10 * k, 10 * k + 2: 10 * k + 2}
+    groups = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in groups} == linked
+
+
 @pytest.mark.parametrize("group_limit", [20_000, 1])
 def test_near_duplicate_groups_match_all_pairs(documents, texts, group_limit):
     got = {(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(documents, 4, 85, group_limit).collect()}

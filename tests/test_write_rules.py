@@ -93,6 +93,15 @@ def test_export_receipts_round_trip(spark, sf001, scratch_dir):
     assert got == want
 
 
+def test_exported_documents_are_read_from_the_written_files(spark, sf001, scratch_dir):
+    target = os.path.join(scratch_dir, "receipts")
+    result = S.export_receipts(spark, sf001, output=target)
+    assert result.inputFiles() and all(target in f for f in result.inputFiles())
+    docs = S.receipts(spark, sf001)
+    want = docs.select("sale_id", F.to_json(F.struct(*docs.columns)).alias("document"))
+    assert result.count() == want.count() and result.exceptAll(want).isEmpty()
+
+
 def test_bulk_seed_load_only_into_empty_target(spark, sf001, scratch_dir):
     target = os.path.join(scratch_dir, "store")
     I.bulk_seed_load(spark, sf001, target=target).collect()

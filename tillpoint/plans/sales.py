@@ -44,11 +44,11 @@ def render_receipts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def export_receipts(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Receipt documents as JSON text, one per sale; written to `output` as JSON lines when given."""
-    docs = _receipts(spark, location)
+    """Receipt documents as JSON text, one per sale, read from the JSON lines written to `output`."""
     output = output or new_output(spark, "export_receipts")
-    write_receipts_json(docs, output)
-    return docs.select("sale_id", F.to_json(F.struct(*docs.columns)).alias("document"))
+    write_receipts_json(_receipts(spark, location), output)
+    written = spark.read.text(output)  # as the joins behind the documents are too large to run twice
+    return written.select(F.get_json_object("value", "$.sale_id").alias("sale_id"), F.col("value").alias("document"))
 
 
 _SALES = "(SELECT DISTINCT * FROM pos_sales)"

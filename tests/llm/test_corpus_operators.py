@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillpoint.llm import decontamination, mixing, ngram_join, quality_rules, sharding, token_files
+from tillpoint.llm import decontamination, mixing, ngram_join, quality_rules, sharding, token_files, url_filter
 from tillpoint.llm.ngram_join import near_duplicates
 from tillpoint.llm.substring_dedup import remove_repeated_passages
 from tillpoint.llm.url_filter import UrlRule, judge_urls
@@ -293,6 +293,16 @@ def test_urls_follow_the_longest_rule_and_the_models_beyond(spark):
     assert got[8][3] == "allow" and got[9][3] == "block"
 
 
+def test_characters_of_urls_are_not_broadcast(spark, monkeypatch, capsys):
+    frames, keep = {}, url_filter.stored
+    monkeypatch.setattr(url_filter, "stored", lambda df, name: frames.update({name: df}) or keep(df, name))
+    rows = spark.range(200).selectExpr("concat('https://a.com/', id) AS url")
+    assert judge_urls(rows, (UrlRule("com", "/1", "block"),)).count() == 200
+    frames["url-scores"].explain()
+    joins = re.findall(r"(\w+Join) \[", capsys.readouterr().out)
+    assert joins[0] == "SortMergeJoin"
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

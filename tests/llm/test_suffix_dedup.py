@@ -2,9 +2,10 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from tillpoint.llm.suffix_dedup import _runs, _Suffixes, remove_repeated_strings
+from tillpoint.llm.suffix_dedup import _lead_hashes, _repeated_hashes, _runs, _Suffixes, remove_repeated_strings
 
 SCHEMA = "text string, doc_id long, start string, spans int"
 
@@ -81,3 +82,17 @@ def test_suffixes_are_sorted_as_bytes():
     strings = [data[p:p + 11] for p in places[order]]
     assert strings == sorted(strings)
     assert [a == b for a, b in zip(strings, strings[1:])] == (group[1:] == group[:-1]).tolist()
+
+
+def test_repeated_leads_are_found_from_four_bytes_each():
+    repeated = "".join(f"passage {n} of the made-up text, " for n in range(40))
+    texts = pa.array([repeated + "first", "second " + repeated])
+    rows = pa.RecordBatch.from_arrays([pa.array([1, 2]), texts], ["doc_id", "text"])
+    packed = pa.Table.from_batches(_lead_hashes(50, 60)(iter([rows])))
+    leads = np.concatenate([runs.leads for runs in _runs(texts, 50)])
+    values, counts = np.unique(leads, return_counts=True)
+    assert pc.sum(pc.binary_length(packed["hashes"])).as_py() <= 4 * np.minimum(counts, 2).sum()
+    found = np.concatenate([_repeated_hashes(packed.filter(pc.equal(packed["slice"], s)))["hash"].to_numpy()
+                            for s in packed["slice"].unique()])
+    both = np.intersect1d(*(np.concatenate([runs.leads for runs in _runs(texts[k:k + 1], 50)]) for k in (0, 1)))
+    assert len(both) > 20 and set(both.astype(np.uint32)) <= set(found.view(np.uint32))

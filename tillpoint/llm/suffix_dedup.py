@@ -100,7 +100,11 @@ def _runs(column: pa.Array, length: int) -> Iterator[_Runs]:
 
 
 def _lead_hashes(length: int, shift: int):
-    """Packs the lead hashes of a task by their highest bits, once each, or twice if several documents have them."""
+    """Packs the lead hashes of a task by their highest bits, once each, or twice if several documents have them.
+
+    Within a slice their lowest 32 bits are sent. Leads that agree in those count as repeated,
+    which costs a few sorted strings but loses none.
+    """
 
     def packed(hashes: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
         values, docs = np.concatenate(hashes), np.concatenate(ids)
@@ -111,9 +115,10 @@ def _lead_hashes(length: int, shift: int):
         kept = np.repeat(values[first], 1 + several)
         slices = kept >> np.uint64(shift) if shift < 64 else np.zeros(len(kept), np.uint64)
         cuts = np.flatnonzero(np.concatenate([[True], slices[1:] != slices[:-1], [True]]))
+        low = kept.astype(np.uint32)
         return pa.RecordBatch.from_arrays(
             [pa.array(slices[cuts[:-1]].astype(np.int32)),
-             pa.array([kept[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())], ["slice", "hashes"])
+             pa.array([low[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())], ["slice", "hashes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, ids, held = [], [], 0
@@ -133,8 +138,8 @@ def _lead_hashes(length: int, shift: int):
 
 
 def _repeated_hashes(table: pa.Table) -> pa.Table:
-    values = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("hashes")]))
-    return pa.table({"hash": np.unique(values[1:][values[1:] == values[:-1]]).view(np.int64)})
+    values = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table.column("hashes")]))
+    return pa.table({"hash": np.unique(values[1:][values[1:] == values[:-1]])})
 
 
 class _Met:
@@ -298,7 +303,7 @@ def repeated_spans(documents: DataFrame, length: int = 50) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, (size // (16 << 20)).bit_length())
     packed = documents.select("doc_id", "text").mapInArrow(_lead_hashes(length, 64 - bits), "slice int, hashes binary")
-    repeated = stored(packed.groupBy("slice").applyInArrow(_repeated_hashes, "hash long"), "repeated-leads")
+    repeated = stored(packed.groupBy("slice").applyInArrow(_repeated_hashes, "hash int"), "repeated-leads")
     bitmap = spark.sparkContext.broadcast(hash_filter(repeated, "hash"))
     runs = documents.mapInArrow(_suffix_runs(bitmap, length), "doc_id long, text_key int, start long, stop long, lead int, piece binary")
     buckets = runs.repartitionByRange(1 + size // _BUCKET,

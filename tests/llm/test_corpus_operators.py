@@ -184,6 +184,18 @@ def test_long_texts_link_with_shorter_ones_up_to_the_bound(spark):
     assert {r["doc_id"]: r["component_id"] for r in groups} == linked
 
 
+def test_keys_of_a_set_do_not_depend_on_the_sets_beside_it():
+    rng = np.random.default_rng(3)
+    sizes = np.array([5, 0, 300, 1, 256, 5000, 0])
+    sets = [np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64)) for n in sizes]
+    frequency = [rng.integers(0, 9, n) for n in sizes]
+    together = ngram_join._keys_and_parts(np.concatenate(sets), sizes, np.concatenate(frequency), 85)
+    for k in range(len(sets)):
+        alone = ngram_join._keys_and_parts(sets[k], sizes[k:k + 1], frequency[k], 85)
+        assert [a.to_pylist() for a in alone] == [t[k:k + 1].to_pylist() for t in together]
+    assert together[0][0].as_py() == [int(sets[0][np.argmin(frequency[0])] ^ np.uint64(1))]
+
+
 @pytest.mark.parametrize("group_limit", [20_000, 1])
 def test_near_duplicate_groups_match_all_pairs(documents, texts, group_limit):
     got = {(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(documents, 4, 85, group_limit).collect()}

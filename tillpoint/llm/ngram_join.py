@@ -79,36 +79,47 @@ def _part_count(size: int) -> int:
     return 4 ** max(0, (size.bit_length() - 7) // 2)
 
 
-def _keys_and_parts(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rarest shingles of each part of a set, and (keys, size, bitmap) of each part.
+def _keys_and_parts(shingles: np.ndarray, sizes: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[pa.Array, pa.Array]:
+    """For each set the rarest shingles of its parts, and (keys, size, bitmap) of each part.
 
-    A pair of sets is compared in the parts of the smaller one, so a set that may have partners
-    with fewer parts is also split like them. The keys of different splits differ.
+    `shingles` holds sets of these sizes one after another. A pair of sets is compared in the
+    parts of the smaller one, so a set that may have partners with fewer parts is also split
+    like them. The keys of different splits differ.
     """
-    n = len(shingles)
-    keys, parts = [], []
-    for count in sorted({_part_count(n), _part_count(-(-percent * n // 100))}):
-        part = ((shingles >> np.uint64(32)) & np.uint64(count - 1)).astype(np.int64)
-        order = np.argsort((part << 44) + frequency, kind="stable")
-        sizes = np.bincount(part, minlength=count)
-        taken = _key_count(sizes, percent)
-        place = np.arange(n) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        keys.append(shingles[order[place < np.repeat(taken, sizes)]] ^ np.uint64(count))
-        bits = np.zeros(count * _BITS, bool)
-        bits[part * _BITS + (shingles & np.uint64(_BITS - 1)).astype(np.int64)] = True
-        parts.append(np.column_stack([taken, sizes, np.packbits(bits).view(np.int64).reshape(count, -1)]))
-    return np.concatenate(keys), np.concatenate(parts)
-
-
-def _digest(shingles: np.ndarray) -> tuple[int, int]:
-    """128 bits that tell sets apart."""
-    if len(shingles) == 0:
-        return 0, 0
-    return int(mixed(shingles).sum().view(np.int64)), int(mixed(shingles ^ np.uint64(0x5BD1E995)).sum().view(np.int64))
-
-
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(np.concatenate(arrays)))
+    counts = {n: sorted({_part_count(n), _part_count(-(-percent * n // 100))}) for n in set(sizes.tolist())}
+    owner, count = np.array([(k, c) for k, n in enumerate(sizes.tolist()) for c in counts[n]], np.int64).T
+    lengths = sizes[owner]
+    split = np.repeat(np.arange(len(owner)), lengths)
+    at = np.arange(len(split)) + np.repeat(np.cumsum(sizes)[owner] - np.cumsum(lengths), lengths)
+    held = shingles[at]
+    part = (np.cumsum(count) - count)[split] + ((held >> np.uint64(32)).astype(np.int64) & (count[split] - 1))
+    order = np.argsort((part << 44) + frequency[at], kind="stable")
+    part_sizes = np.bincount(part, minlength=count.sum())
+    taken = _key_count(part_sizes, percent)
+    place = np.arange(len(part)) - np.repeat(np.cumsum(part_sizes) - part_sizes, part_sizes)
+    chosen = order[place < np.repeat(taken, part_sizes)]
+    keys = held[chosen] ^ count[split[chosen]].astype(np.uint64)
+    bits = np.zeros(len(taken) * _BITS, bool)
+    bits[part * _BITS + (held & np.uint64(_BITS - 1)).astype(np.int64)] = True
+    parts = np.column_stack([taken, part_sizes, np.packbits(bits).view(np.int64).reshape(len(taken), -1)])
+    n_keys = np.bincount(owner[split[chosen]], minlength=len(sizes))
+    n_parts = np.bincount(owner, count, minlength=len(sizes)).astype(np.int64)
+    return _lists(keys.view(np.int64), n_keys), _lists(parts.ravel(), n_parts * parts.shape[1])
+
+
+def _digests(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """128 bits for each set that tell sets apart."""
+    ends = np.cumsum(sizes)
+    halves = []
+    for salt in (0, 0x5BD1E995):
+        sums = np.zeros(len(shingles) + 1, np.uint64)
+        np.cumsum(mixed(shingles ^ np.uint64(salt)), out=sums[1:])
+        halves.append((sums[ends] - sums[ends - sizes]).view(np.int64))
+    return halves[0], halves[1]
+
+
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(values))
 
 
 def _documents_with_keys(documents: DataFrame, length: int, percent: int) -> DataFrame:
@@ -117,17 +128,12 @@ def _documents_with_keys(documents: DataFrame, length: int, percent: int) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            sizes, digests, keys, parts = [], [], [], []
-            for shingles in shingle_sets(block.column("text"), length):
-                sizes.append(len(shingles))
-                digests.append(_digest(shingles))
-                frequency = order.value[(shingles & np.uint64(_CELLS - 1)).astype(np.int64)]
-                rarest, split = _keys_and_parts(shingles, frequency, percent)
-                keys.append(rarest.view(np.int64))
-                parts.append(split.ravel())
+            sets = list(shingle_sets(block.column("text"), length))
+            sizes, shingles = np.array([len(s) for s in sets]), np.concatenate(sets)
+            frequency = order.value[(shingles & np.uint64(_CELLS - 1)).astype(np.int64)]
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array([d[0] for d in digests], pa.int64()),
-                 pa.array([d[1] for d in digests], pa.int64()), _lists(keys), _lists(parts)],
+                [block.column("doc_id"), pa.array(sizes), *map(pa.array, _digests(shingles, sizes)),
+                 *_keys_and_parts(shingles, sizes, frequency, percent)],
                 ["doc_id", "size", "digest_a", "digest_b", "keys", "parts"])
 
     return documents.select("doc_id", "text").mapInArrow(
@@ -457,9 +463,9 @@ def _whole_sets(members, length: int):
             kept = batch.filter(pa.array(in_filter(members.value, batch.column("hash").to_numpy().view(np.uint64))))
             for block in blocks(iter([kept])):
                 sets = list(shingle_sets(block.column("text"), length))
-                digests = np.array([_digest(s) for s in sets], np.int64).reshape(-1, 2)
+                digests = _digests(np.concatenate(sets), np.array([len(s) for s in sets]))
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("doc_id"), pa.array(digests[:, 0]), pa.array(digests[:, 1]), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    [block.column("doc_id"), *map(pa.array, digests), pa.array([s.tobytes() for s in sets], pa.binary())],
                     ["first", "digest_a", "digest_b", "shingles"])
 
     return run

@@ -282,6 +282,16 @@ def test_token_files_return_what_the_tokenizer_gives(spark, documents, texts):
     assert got == sorted((i, len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for i, x in ids)
 
 
+def test_new_pieces_are_encoded_a_few_thousand_at_once(monkeypatch):
+    encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    text = " ".join(f"piece{n}" for n in range(20_000))
+    seen, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: seen.append(len(texts)) or encode(texts))
+    ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.encode([text]) == [np.array(ids, "<u4").tobytes()]
+    assert sum(seen) == 20_000 and max(seen) < 10_000
+
+
 def test_single_tokens_are_read_without_the_rest():
     ids = np.random.default_rng(0).choice([3, 255, 256, 50_000, 70_000_000], 5000).astype("<u4")
     packed = token_files.file_bytes([4, None], np.array([0, 10, 5000]), [token_files.pack_levels(p) for p in (ids[:10], ids[10:])])

@@ -42,6 +42,7 @@ class PieceEncoder:
     """
 
     _REMEMBERED = 1_000_000  # pieces, about 200 MB
+    _AT_ONCE = 8_192  # pieces given to the tokenizer, which takes far more memory than their ids
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -71,7 +72,9 @@ class PieceEncoder:
             self.known.clear()
         cut = [self._cut(t) for t in texts]
         new = list(set().union(*[c for c in cut if c]).difference(self.known))
-        self.known.update(zip(new, self._encode([self._piece_text(p) for p in new]), strict=True))
+        for k in range(0, len(new), self._AT_ONCE):
+            part = new[k:k + self._AT_ONCE]
+            self.known.update(zip(part, self._encode([self._piece_text(p) for p in part]), strict=True))
         look = self.known.__getitem__
         whole = iter(self._encode([t for t, c in zip(texts, cut, strict=True) if t and c is None]))
         return [b"" if not t else next(whole) if c is None else b"".join(map(look, c))

@@ -1,6 +1,7 @@
 """Corpus operators against plain Python on small made-up texts, odd rows included."""
 
 import io
+import itertools
 import os
 import re
 import zlib
@@ -292,6 +293,29 @@ def test_new_pieces_are_encoded_a_few_thousand_at_once(monkeypatch):
     assert sum(seen) == 20_000 and max(seen) < 10_000
 
 
+def test_pieces_are_cut_only_where_the_tokenizer_cuts():
+    encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up strings of everything that can stand at a cut, in all orders.
+    parts = ["word", "É", "e\u0301", " ", "\n", "  ", "\xa0", "\x00", "'s", "don't", ",", '!"', "7", "\u4e2d", "<|endoftext|>", "text|>"]
+    texts = ["".join(p) for n in (1, 2, 3) for p in itertools.product(parts, repeat=n)]
+    ids = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert encoder.encode(texts) == [np.array(i, "<u4").tobytes() for i in ids]
+
+
+def test_words_before_punctuation_are_encoded_once(monkeypatch):
+    encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    seen, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda pieces: seen.extend(pieces) or encode(pieces))
+    encoder.encode(["a river, a river. a river! a river"])
+    assert sum("river" in p for p in seen) == 1
+
+
+def test_the_last_level_of_a_token_file_has_no_bitmap():
+    ids = np.full(64_000, 300, "<u4")
+    packed = token_files.file_bytes([1], np.array([0, 64_000]), [token_files.pack_levels(ids)])
+    assert len(packed) < 2.2 * len(ids)  # two chunks and one flag each
+
+
 def test_single_tokens_are_read_without_the_rest():
     ids = np.random.default_rng(0).choice([3, 255, 256, 50_000, 70_000_000], 5000).astype("<u4")
     packed = token_files.file_bytes([4, None], np.array([0, 10, 5000]), [token_files.pack_levels(p) for p in (ids[:10], ids[10:])])

@@ -2,8 +2,8 @@
 
 Documents are tokenized in ascending id order and written to one binary file per range of
 ids. An id is cut into 8-bit chunks. The lowest chunks of all tokens form level 0; a bitmap
-marks the tokens that go on at the next level, which holds only those. A directory of bit
-counts turns a token's place at one level into its place at the next, so any token can be
+marks the tokens that go on at the next level, which holds only those; the last level needs
+none. A directory of bit counts turns a token's place at one level into its place at the next, so any token can be
 read by a few small reads, without decoding what stands before it.
 
 File layout, little-endian: the magic bytes, an int64 header (documents, tokens, levels),
@@ -14,13 +14,16 @@ first token of each document and the end, and per level chunks, bitmap and direc
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -37,48 +40,75 @@ class PieceEncoder:
     """Encodes texts piece by piece, remembering pieces it has seen.
 
     A byte-level tokenizer never joins characters across a single space or line break that
-    stands between two others, so such texts can be cut there and the frequent pieces looked
-    up. Texts with any other white space go to the tokenizer whole.
+    stands between two others, nor across the end of a word before a punctuation mark, so such
+    texts can be cut there and the frequent pieces looked up. Texts with any other white space
+    or with special tokens go to the tokenizer whole.
     """
 
     _REMEMBERED = 1_000_000  # pieces, about 200 MB
     _AT_ONCE = 8_192  # pieces given to the tokenizer, which takes far more memory than their ids
+    _IN_LINE = 32  # pieces that the tokenizer gets as one text
+    # NUL, which marks pieces without white space before them, and white space other than one space or line break between two characters.
+    _UNCUT = (r"[\x00\t\x0b-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+              r"|[ \n][ \n]|\A[ \n]|[ \n]\z")
+    _WORD_END = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-/:-@\[-`{-~])"
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = "|".join([self._UNCUT, *special])
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a byte-level token has a character for each byte
+        self.n_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded]
 
-    @staticmethod
-    def _cut(text: str | None) -> list[str] | None:
-        """The pieces of a text, or None unless each white space is one space or line break."""
-        if not text or "\x00" in text or " ".join(text.split()) != text.replace("\n", " "):
-            return None
-        return ("\x00" + text).replace("\n", " \n").split(" ")
-
-    @staticmethod
-    def _piece_text(piece: str) -> str:
-        """Pieces follow a space, but for a text's first (marked by NUL) and those of new lines."""
-        return piece[1:] if piece[0] == "\x00" else piece if piece[0] == "\n" else " " + piece
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces. They follow a space, but for those marked by NUL and those of new lines.
+
+        Where pieces begin with white space, the tokenizer gets several in a line, whose ids are cut where the pieces end.
+        """
+        bare = [p[1:] for p in pieces if p[0] == "\x00"]
+        spaced = [p if p[0] == "\n" else " " + p for p in pieces if p[0] != "\x00"]
+        ids = b"".join(self._encode_whole(["".join(spaced[k:k + self._IN_LINE]) for k in range(0, len(spaced), self._IN_LINE)]))
+        token_ends = np.cumsum(self.n_bytes[np.frombuffer(ids, "<u4")])
+        piece_ends = np.cumsum([len(p.encode()) for p in spaced])
+        cuts = (4 * np.searchsorted(token_ends, piece_ends, side="right")).tolist()
+        bare_ids, spaced_ids = iter(self._encode_whole(bare)), (ids[a:b] for a, b in pairwise([0, *cuts]))
+        return [next(bare_ids if p[0] == "\x00" else spaced_ids) for p in pieces]
+
+    def _encode_cut(self, texts: pa.Array) -> list[bytes]:
+        """The ids of texts that can be cut at every space, line break and word end."""
+        mark, nothing = pa.scalar("\x00", texts.type), pa.scalar("", texts.type)
+        texts = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " \n"), self._WORD_END, "\\1 \x00\\2")
+        cut = pc.split_pattern(pc.binary_join_element_wise(mark, texts, nothing), " ")
+        pieces = cut.flatten().dictionary_encode()
+        names = pieces.dictionary.to_pylist()
+        new = [p for p in names if p not in self.known]
+        for k in range(0, len(new), self._AT_ONCE):
+            part = new[k:k + self._AT_ONCE]
+            self.known.update(zip(part, self._encode(part), strict=True))
+        ids = np.array([self.known[p] for p in names], object)[pieces.indices.to_numpy()].tolist()
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(cut).to_numpy())]).tolist()
+        return [b"".join(ids[a:b]) for a, b in pairwise(bounds)]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
         if len(self.known) > self._REMEMBERED:
             self.known.clear()
-        cut = [self._cut(t) for t in texts]
-        new = list(set().union(*[c for c in cut if c]).difference(self.known))
-        for k in range(0, len(new), self._AT_ONCE):
-            part = new[k:k + self._AT_ONCE]
-            self.known.update(zip(part, self._encode([self._piece_text(p) for p in part]), strict=True))
-        look = self.known.__getitem__
-        whole = iter(self._encode([t for t, c in zip(texts, cut, strict=True) if t and c is None]))
-        return [b"" if not t else next(whole) if c is None else b"".join(map(look, c))
-                for t, c in zip(texts, cut, strict=True)]
+        texts = pa.array([t or "" for t in texts], pa.large_string())
+        whole = pc.match_substring_regex(texts, self.uncut).to_numpy(zero_copy_only=False)
+        filled = pc.not_equal(texts, "").to_numpy(zero_copy_only=False)
+        out = np.full(len(texts), b"", object)
+        for places, encode in ((whole, lambda t: self._encode_whole(t.to_pylist())), (filled & ~whole, self._encode_cut)):
+            if places.any():
+                out[places] = encode(texts.filter(pa.array(places)))
+        return out.tolist()
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
@@ -114,7 +144,8 @@ def file_bytes(doc_ids: list[int | None], starts: np.ndarray, parts: list[list[t
     sections = [np.array([i or 0 for i in doc_ids], "<i8"), np.array([i is None for i in doc_ids], np.uint8), starts.astype("<i8")]
     for k in range(depth):
         chunks = [p[k][0] for p in parts if len(p) > k]
-        bitmap = np.packbits(np.concatenate([p[k][1] for p in parts if len(p) > k] or [np.zeros(0, bool)]), bitorder="little")
+        more = [p[k][1] for p in parts if len(p) > k] if k < depth - 1 else []
+        bitmap = np.packbits(np.concatenate(more or [np.zeros(0, bool)]), bitorder="little")
         sections += [np.concatenate(chunks or [np.zeros(0, np.uint8)]), bitmap,
                      _directory(bitmap) if len(bitmap) else np.zeros(0, "<u4")]
     for s in sections:
@@ -161,6 +192,8 @@ class TokenFile:
         for k in range(self.depth):
             chunks, bitmap, ranks = 3 + 3 * k, 4 + 3 * k, 5 + 3 * k
             value |= self._read(chunks, place, 1)[0] << (8 * k)
+            if k == self.depth - 1:
+                break
             entry = place // (8 * _RANK_BYTES)
             bits = np.frombuffer(self._read(bitmap, entry * _RANK_BYTES, place // 8 + 1 - entry * _RANK_BYTES), np.uint8)
             if not bits[-1] >> (place % 8) & 1:
@@ -174,7 +207,8 @@ class TokenFile:
         ids, places = None, None
         for k in range(self.depth):
             chunks = self._all(3 + 3 * k, np.uint8)
-            more = np.unpackbits(self._all(4 + 3 * k, np.uint8), count=len(chunks), bitorder="little").astype(bool)
+            n_flags = len(chunks) if k < self.depth - 1 else 0
+            more = np.unpackbits(self._all(4 + 3 * k, np.uint8), count=n_flags, bitorder="little").astype(bool)
             if ids is None:
                 ids, places = chunks.astype("<u4"), np.flatnonzero(more)
             else:

@@ -61,3 +61,15 @@ def test_a_stopped_run_goes_on_where_it_was_committed(spark, two_days, scratch_d
 def test_versions_keep_tables_together(spark, scratch_dir):
     store = VersionedStore(spark, scratch_dir)
     assert store.newest() is None and store.commits().count() == 0
+
+
+def test_only_small_tables_are_broadcast_while_days_run(spark, tmp_path, monkeypatch, capsys):
+    def joins_by_broadcast() -> bool:
+        spark.range(1_000_000).join(spark.range(200_000), "id").explain()  # the smaller side has 1.6 MB
+        return "BroadcastHashJoin" in capsys.readouterr().out
+
+    meanwhile = []
+    monkeypatch.setattr(store_days, "_run_days", lambda *_: meanwhile.append(joins_by_broadcast()))
+    before = joins_by_broadcast()
+    store_days.run_store_days(spark, str(tmp_path), str(tmp_path / "store"))
+    assert (before, meanwhile, joins_by_broadcast()) == (True, [False], True)

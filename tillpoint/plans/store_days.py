@@ -8,7 +8,8 @@ rows of deleted products are left out when the ledger is read.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from tillpoint.sources.tables import read_table, table_path
 from tillpoint.sources.versions import Version, VersionedStore
 
 DELETED_PRODUCTS = "deleted_products"
+# A broadcast table passes through Spark's driver. The days' jobs have hundreds of joins, so only tables up to this size are broadcast.
+BROADCAST_LIMIT = "256KB"
 REPORT = T.ArrayType(T.StructType([
     T.StructField("day", T.DateType()), T.StructField("job", T.StringType()), T.StructField("requests", T.LongType()),
     T.StructField("accepted", T.LongType()), T.StructField("units_on_hand", T.LongType())]))
@@ -130,6 +133,19 @@ def _checkout(day: _Day, requests: DataFrame, verifications: DataFrame) -> DataF
     return result.outcomes
 
 
+@contextmanager
+def _few_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Joins planned meanwhile broadcast small tables only; the session's own limit is restored after."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    if not before.startswith("-"):
+        spark.conf.set(name, BROADCAST_LIMIT)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_store_days(spark: SparkSession, location: str, store: str | None = None, last_day: date | None = None) -> DataFrame:
     """Runs every day of the request logs; returns what each job did: day, job, requests, accepted, units_on_hand.
 
@@ -139,6 +155,13 @@ def run_store_days(spark: SparkSession, location: str, store: str | None = None,
     """
     checkpoint_dir(spark)
     versions = VersionedStore(spark, store or new_output(spark, "store-days"), REPORT)
+    with _few_broadcasts(spark):
+        _run_days(spark, location, versions, last_day)
+    return versions.commits().select(F.explode("note").alias("r")).select("r.*")
+
+
+def _run_days(spark: SparkSession, location: str, versions: VersionedStore, last_day: date | None) -> None:
+    """Runs and commits the days after the newest version."""
     newest = versions.newest() or Version(0, {t: [table_path(location, t)] for t in STORE_TABLES})
     admin = read_table(spark, location, "admin_requests").withColumn("day", utc_day("ts"))
     tills = read_table(spark, location, "checkout_requests").withColumn("day", utc_day("ts"))
@@ -166,4 +189,3 @@ def run_store_days(spark: SparkSession, location: str, store: str | None = None,
             report.append((today, job, requests, accepted, units))
         newest = Version(newest.number + 1, day.folders, report)
         versions.commit(newest)
-    return versions.commits().select(F.explode("note").alias("r")).select("r.*")

@@ -21,5 +21,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     results that depend on it may be read; clear the checkpoint folder between runs.
     """
     path = shared_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

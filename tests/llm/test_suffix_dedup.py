@@ -1,11 +1,14 @@
 """Removal of repeated byte strings against a plain dictionary of all strings."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from tillpoint.llm.suffix_dedup import _lead_hashes, _repeated_hashes, _runs, _Suffixes, remove_repeated_strings
+from tillpoint.llm.suffix_dedup import (_compare_bucket, _lead_hashes, _repeated_hashes, _runs, _suffix_runs, _Suffixes,
+                                        remove_repeated_strings)
 
 SCHEMA = "text string, doc_id long, start string, spans int"
 
@@ -96,3 +99,44 @@ def test_repeated_leads_are_found_from_four_bytes_each():
                             for s in packed["slice"].unique()])
     both = np.intersect1d(*(np.concatenate([runs.leads for runs in _runs(texts[k:k + 1], 50)]) for k in (0, 1)))
     assert len(both) > 20 and set(both.astype(np.uint32)) <= set(found.view(np.uint32))
+
+
+def compared(rows, length=50):
+    """The strings that one bucket with all runs of the texts finds in earlier documents, as (doc_id, start)."""
+    batches = [pa.RecordBatch.from_arrays([pa.array([n]), pa.array([text]), pa.array([0], pa.int32())], ["doc_id", "text", "text_key"])
+               for text, n in rows]
+    every_lead = SimpleNamespace(value=np.full(1, -1, np.int64).view(np.uint64))
+    runs = [r for batch in batches for r in _suffix_runs(every_lead, length)(iter([batch]))]
+    spans = pa.Table.from_batches(list(_compare_bucket(length)(iter(runs)))).to_pylist()
+    return len(pa.Table.from_batches(runs)), {(s["doc_id"], i) for s in spans if s["string"] is None
+                                              for i in range(s["start"], s["stop"] - length + 1)}
+
+
+def repeated(rows, length=50):
+    first = {}
+    for text, n in rows:
+        for i in range(len(text.encode()) - length + 1):
+            s = text.encode()[i:i + length]
+            first[s] = min(first.get(s, n), n)
+    return {(n, i) for text, n in rows for i in range(len(text.encode()) - length + 1) if first[text.encode()[i:i + length]] < n}
+
+
+def test_a_bucket_sorts_leads_not_strings(monkeypatch):
+    sorted_places = []
+    classes = _Suffixes.classes
+    monkeypatch.setattr(_Suffixes, "classes", lambda self, places, n: sorted_places.append(len(places)) or classes(self, places, n))
+    base = prose(1, 300)
+    rows = [(base, 3), (base[:900] + "X" + base[901:], 1), (base[400:], 2)]
+    runs, found = compared(rows)
+    assert found == repeated(rows) and len(found) > 1500
+    assert sum(sorted_places) <= 2 * runs
+
+
+def test_text_that_repeats_itself_within_a_string():
+    rng = np.random.default_rng(8)
+    rows = []
+    for n in rng.permutation(40).tolist():
+        period = "".join(rng.choice(list("ab\0"), rng.integers(1, 5)))
+        rows.append((prose(n % 3, 3) + period * int(rng.integers(10, 90)) + prose(n % 4, 12), n))
+    for length in (50, 21):
+        assert compared(rows, length)[1] == repeated(rows, length)

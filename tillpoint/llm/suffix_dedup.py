@@ -6,9 +6,11 @@ lead occurs in one document only are unique, and a bitmap of the repeated leads
 them out. The neighbouring strings that share a lead travel together, as one piece of text.
 
 Sampled splitters then range-partition the pieces by their leading bytes, ties by doc_id, which
-splits leads that very many documents share over several buckets. Each bucket sorts its suffixes
-by multikey quicksort, eight bytes at a time, and compares neighbours. A lead may go on in the
-next bucket, so strings of a bucket's first and last lead are compared across the boundaries.
+splits leads that very many documents share over several buckets. Each bucket sorts the suffixes
+that begin with a lead, and the reversed text before the leads, by multikey quicksort, eight bytes
+at a time. The bytes that neighbours have in common then tell which strings around the leads are
+equal, so no string is sorted by itself. A lead may go on in the next bucket, so strings of a
+bucket's first and last lead are compared across the boundaries.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ _SEGMENT = 1 << 18  # bytes hashed at once
 _HELD = 1 << 20  # lead hashes a task gathers before it passes them on
 _LONGEST_RUN = 64
 _BUCKET = 1 << 20  # text bytes for each bucket; they have up to 75,000 runs
+_BYTE_VALUES = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)  # the least number with 1, 2, ... bytes
 _FOUND = "doc_id long, text_key int, start long, stop long, string binary"
 
 
@@ -166,7 +169,8 @@ def _suffix_runs(bitmap, length: int):
     """Runs whose lead may be repeated, each with the text that its strings cover.
 
     Where the task has met the same text in a document with a smaller doc_id, the run is decided
-    and goes without its text. So passages of many documents are sent at most a few times by a task.
+    and goes without its text, in one row with decided neighbours. So passages of many documents
+    are sent at most a few times by a task.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,12 +187,18 @@ def _suffix_runs(bitmap, length: int):
                 pieces = [data[a:b] for a, b in zip(starts.tolist(), (starts + counts + length - 1).tolist(), strict=True)]
                 docs = batch.column("doc_id").take(pa.array(texts))
                 keys = np.fromiter(map(hash, pieces), np.int64, len(pieces)).view(np.uint64) ^ runs.leads[chosen]
-                for k in np.flatnonzero(met.earlier(keys, docs.to_numpy())).tolist():
+                decided = met.earlier(keys, docs.to_numpy())
+                for k in np.flatnonzero(decided).tolist():
                     pieces[k] = None
                 starts += runs.begin - runs.bounds[texts]
-                yield pa.RecordBatch.from_arrays(
-                    [docs, batch.column("text_key").take(pa.array(texts)), pa.array(starts), pa.array(starts + counts + length - 1),
-                     pa.array(inside, pa.int32()), pa.array(pieces, pa.binary())], ["doc_id", "text_key", "start", "stop", "lead", "piece"])
+                stops = starts + counts + length - 1
+                goes_on = decided[1:] & decided[:-1] & (texts[1:] == texts[:-1]) & (starts[1:] <= stops[:-1])
+                first = np.flatnonzero(np.concatenate([[True], ~goes_on]))
+                stops = stops[np.append(first[1:], len(stops)) - 1]
+                sent = pa.RecordBatch.from_arrays(
+                    [docs, batch.column("text_key").take(pa.array(texts)), pa.array(starts), pa.array(inside, pa.int32()),
+                     pa.array(pieces, pa.binary())], ["doc_id", "text_key", "start", "lead", "piece"]).take(pa.array(first))
+                yield sent.add_column(3, "stop", pa.array(stops))
 
     return run
 
@@ -230,13 +240,43 @@ class _Suffixes:
             open_places = open_places[np.repeat(sizes > 1, sizes)]
         return order, group
 
-    def extreme(self, places: np.ndarray, length: int, pick) -> np.ndarray:
-        """Which suffixes have the smallest or largest first `length` bytes."""
-        left = np.arange(len(places))
-        for k in range(-(-length // 8)):
-            values = self.word(places[left], k, length)
-            left = left[values == pick(values)]
-        return left
+    def prefix_classes(self, places: np.ndarray, shortest: int, longest: int) -> np.ndarray:
+        """For each length from `shortest` to `longest`, the class of every suffix by its first bytes, numbered in their order.
+
+        Suffixes that begin alike are neighbours once sorted, so one sort serves all lengths.
+        """
+        order, _ = self.classes(places, longest)
+        shared = np.zeros(len(order), np.int64)  # bytes in common with the suffix before
+        alike = np.arange(1, len(order))
+        for k in range(-(-longest // 8)):
+            differ = self.word(places[order[alike]], k, longest) ^ self.word(places[order[alike - 1]], k, longest)
+            shared[alike] += min(8, longest - 8 * k) - np.searchsorted(_BYTE_VALUES, differ, side="right")
+            alike = alike[differ == 0]
+        found = np.empty((longest - shortest + 1, len(order)), np.int32)
+        for n, row in enumerate(found, shortest):
+            row[order] = np.cumsum(np.concatenate([[False], shared[1:] < n]))
+        return found
+
+
+def _lead_parts(data: bytes, base: np.ndarray, leads: np.ndarray, counts: np.ndarray, half: int, width: int):
+    """(row, first, stop, place): the strings `first` to `stop` of a run and the place of their first lead.
+
+    That is one part for a run, except in text that repeats itself within a few bytes.
+    """
+    parts = np.stack([np.arange(len(counts)), np.zeros(len(counts), np.int64), np.minimum(counts, leads + 1), base + leads])
+    more = []
+    for k in np.flatnonzero(counts > leads + 1).tolist():
+        begin, count, place = int(base[k]), int(counts[k]), int(base[k] + leads[k])
+        lead = data[place:place + half]
+        while (first := place + 1 - begin) < count:
+            place = data.find(lead, place + 1, begin + first + width - 1 + half)
+            if place < 0:  # another text with the hash of the lead
+                place = begin + first
+            more.append((k, first, min(count, place + 1 - begin), place))
+    if more:
+        parts = np.concatenate([parts, np.array(more).T], axis=1)
+        parts = parts[:, np.argsort(parts[0], kind="stable")]
+    return parts
 
 
 def _compare_bucket(length: int):
@@ -246,28 +286,35 @@ def _compare_bucket(length: int):
         parts = []
         for batch in batches:
             decided = batch.column("piece").is_null()
-            done = batch.filter(decided)
-            yield _found(*(done.column(c) for c in ("doc_id", "text_key", "start", "stop")), pa.nulls(done.num_rows, pa.binary()))
+            yield _whole_runs(batch.filter(decided))
             parts.append(batch.filter(pc.invert(decided)))
-        table = pa.Table.from_batches(parts).combine_chunks() if parts else None
-        if not table:
+        if not sum(map(len, parts)):
             return
-        docs, keys, starts, leads = (table.column(c).to_numpy() for c in ("doc_id", "text_key", "start", "lead"))
-        counts = table.column("stop").to_numpy() - starts - length + 1
-        data = b"".join(table.column("piece").to_pylist())
-        suffixes = _Suffixes(data)
-        base = np.cumsum(counts + length - 1) - (counts + length - 1)
-        row = np.repeat(np.arange(len(counts)), counts)
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        places = base[row] + nth
-        edge = np.zeros(len(counts), bool)
-        for pick in (np.min, np.max):
-            edge[suffixes.extreme(base + leads, length // 2, pick)] = True
-
-        order, group = suffixes.classes(places, length)
-        doc = docs[row[order]]
-        firsts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-        smallest = np.repeat(np.minimum.reduceat(doc, firsts), np.diff(np.append(firsts, len(group))))
+        table = pa.concat_batches(parts)
+        docs, pieces = table.column("doc_id").to_numpy(), table.column("piece").to_numpy(zero_copy_only=False)
+        copied = _Met().earlier(np.fromiter(map(hash, pieces), np.int64, len(pieces)).view(np.uint64), docs)
+        yield _whole_runs(table.filter(pa.array(copied)))
+
+        docs, keys, starts, stops, leads = (table.column(c).to_numpy()[~copied] for c in ("doc_id", "text_key", "start", "stop", "lead"))
+        data = b"".join(pieces[~copied])
+        counts = stops - starts - length + 1
+        base = np.cumsum(stops - starts) - (stops - starts)
+        half = length // 2
+        rows, firsts, ends, places = _lead_parts(data, base, leads, counts, half, length - half + 1)
+        after = _Suffixes(data + bytes(length)).prefix_classes(places, half, length)
+        before = _Suffixes(data[::-1] + bytes(length)).prefix_classes(len(data) - places, 0, length - half)
+
+        # Equal strings have their lead at the same place, and the same bytes before it and from it on.
+        sizes = ends - firsts
+        part = np.repeat(np.arange(len(sizes)), sizes)
+        row = rows[part]
+        nth = np.arange(len(part)) + np.repeat(firsts - np.cumsum(sizes) + sizes, sizes)
+        ahead = places[part] - base[row] - nth
+        string = (ahead * len(sizes) + after[length - half - ahead, part]) * len(sizes) + before[ahead, part]
+        order = np.argsort(string)
+        string, doc = string[order], docs[row[order]]
+        new = np.flatnonzero(np.concatenate([[True], string[1:] != string[:-1]]))
+        smallest = np.repeat(np.minimum.reduceat(doc, new), np.diff(np.append(new, len(string))))
         gone = np.zeros(len(row), bool)
         gone[order] = doc > smallest
 
@@ -280,15 +327,21 @@ def _compare_bucket(length: int):
             at = row[hit[first]]
             yield _found(docs[at], keys[at], starts[at] + nth[hit[first]], starts[at] + nth[hit[last]] + length,
                          pa.nulls(len(at), pa.binary()))
-        unsure = np.flatnonzero(~gone & edge[row])
-        for part in np.array_split(unsure, -(-len(unsure) // 100_000)) if len(unsure) else ():
-            at = row[part]
-            strings = pa.array([data[p:p + length] for p in places[part].tolist()], pa.binary())
-            yield _found(docs[at], keys[at], starts[at] + nth[part], starts[at] + nth[part] + length, strings)
+        edge = (after[0] == 0) | (after[0] == after[0].max())
+        unsure = np.flatnonzero(~gone & edge[part])
+        for some in np.array_split(unsure, -(-len(unsure) // 100_000)) if len(unsure) else ():
+            at = row[some]
+            strings = pa.array([data[p:p + length] for p in (base[at] + nth[some]).tolist()], pa.binary())
+            yield _found(docs[at], keys[at], starts[at] + nth[some], starts[at] + nth[some] + length, strings)
 
     return run
 
 
+def _whole_runs(runs: pa.RecordBatch) -> pa.RecordBatch:
+    """Runs of which an earlier document has every string."""
+    return _found(*(runs.column(c) for c in ("doc_id", "text_key", "start", "stop")), pa.nulls(runs.num_rows, pa.binary()))
+
+
 def _found(docs, keys, starts, stops, strings) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(keys, pa.int32()), pa.array(starts, pa.int64()),
                                        pa.array(stops, pa.int64()), strings], ["doc_id", "text_key", "start", "stop", "string"])

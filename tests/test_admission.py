@@ -1,9 +1,11 @@
 """Ordered admission against a plain sequential walk over the same baskets."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 from tillpoint.operators.admission import admit_in_order
 from tillpoint.plans import checkout_stages as C
+from tillpoint.sources.sinks import stored
 from tests.helpers import duck_rows
 
 
@@ -42,6 +44,28 @@ def test_small_baskets_with_odd_rows(spark):
     assert got == sequential(demands, dict(capacity))
 
 
+def test_decisions_of_many_rounds_come_back_once(spark):
+    draw = random.Random(5)
+    demands = [(f"r{i}", i, f"p{p}", draw.randint(1, 4)) for i in range(300) for p in draw.sample(range(6), 2)]
+    capacity = [(f"p{p}", 90 + 20 * p) for p in range(6)]
+    d = spark.createDataFrame(demands, "request_id string, seq long, resource string, units long")
+    rows = admit_in_order(spark, d, spark.createDataFrame(capacity, "resource string, capacity long")).collect()
+    assert set(Counter(r.request_id for r in rows).values()) == {1}
+    assert {r.request_id: r.admitted for r in rows} == sequential(demands, dict(capacity))
+
+
+def test_stored_rows_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = stored(spark.range(100).mapInArrow(count, "id long"), "numbers")
+    assert sorted(r.id for r in rows.collect()) == list(range(100)) and computed.value == 100
+
+
 def test_stock_admission_matches_sequential_walk(spark, sf001, con001):
     got = {r.request_id: r.admitted for r in C.stock_admission(spark, sf001).collect()}
     lines_sql = (f"WITH {C._LINES_CTE}, {C._PRICED_CTE} SELECT l.request_id, r.seq, l.product_id, l.quantity "

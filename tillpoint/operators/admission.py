@@ -15,27 +15,31 @@ without walking requests one at a time:
 
 The earliest undecided request always settles (its `low` equals its `high`), so every
 round makes progress. Refused requests drop out of the running sums, and each round's state is
-checkpointed to the shared checkpoint folder so the lineage stays one round deep and a lost
+stored in the shared checkpoint folder so the lineage stays one round deep and a lost
 executor only recomputes the current round.
 
 Every few rounds the line set is compressed: a resource with no undecided line left is
 dropped, and on the others the admitted demand that precedes the first undecided line is
 folded into the remaining capacity. Both are exact, because everything folded comes
 before every line still undecided on that resource, so later rounds only touch the
-contested tails. Running sums are bucketed by `seq`
+contested tails. Decisions made until then are put aside, and only requests that still have
+lines stay in play. Running sums are bucketed by `seq`
 (`scans.running_sums`), so a resource that appears in a large share of all requests is
 never sorted in a single task.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.operators.scans import running_sums
-from tillpoint.session import checkpoint_dir
+from tillpoint.sources.sinks import stored
 
 ADMITTED, REFUSED, UNDECIDED = "A", "R", "U"
+SETTLED = "S"  # admitted, and put aside already
 
 
 def admit_in_order(spark: SparkSession, demands: DataFrame, capacity: DataFrame,
@@ -48,24 +52,21 @@ def admit_in_order(spark: SparkSession, demands: DataFrame, capacity: DataFrame,
     `max_rounds` only guards against a broken input (such as repeated seq values); the
     loop itself always ends.
     """
-    checkpoint_dir(spark)
     lines = (demands.groupBy("request_id", "seq", "resource").agg(F.sum("units").cast("long").alias("units"))
              .join(capacity.select("resource", F.col("capacity").cast("long").alias("capacity")), "resource", "left")
              .withColumn("capacity", F.coalesce("capacity", F.lit(0).cast("long"))))
-    lines = lines.checkpoint()
-    status = lines.select("request_id", "seq").distinct().withColumn("status", F.lit(UNDECIDED)).checkpoint()
+    lines = stored(lines.withColumn("status", F.lit(UNDECIDED)), "admission-lines")
+    status = lines.select("request_id", "seq", "status").distinct()
+    decisions = []
     rounds = 0
     next_compression = 1
-    while True:
-        pending = status.filter(F.col("status") == UNDECIDED).limit(1).count()
-        if pending == 0:
-            break
+    while not status.filter(F.col("status") == UNDECIDED).isEmpty():
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"admission did not settle within {max_rounds} rounds")
-        live = lines.join(status.filter(F.col("status") != REFUSED).select("request_id", "status"), "request_id")
+        live = lines.drop("status").join(status.filter(F.col("status") != REFUSED).select("request_id", "status"), "request_id")
         summed = running_sums(live, ["resource"], "seq", {
-            "low": F.when(F.col("status") == ADMITTED, F.col("units")).otherwise(F.lit(0)),
+            "low": F.when(F.col("status") != UNDECIDED, F.col("units")).otherwise(F.lit(0)),
             "high": F.col("units"),
         }, bucket_width)
         undecided = summed.filter(F.col("status") == UNDECIDED)
@@ -74,21 +75,25 @@ def admit_in_order(spark: SparkSession, demands: DataFrame, capacity: DataFrame,
             F.min(F.col("high") + F.col("units") <= F.col("capacity")).alias("_fits"))
         decided = votes.select("request_id", F.when(F.col("_refuse"), F.lit(REFUSED))
                                  .when(F.col("_fits"), F.lit(ADMITTED)).otherwise(F.lit(UNDECIDED)).alias("_new"))
-        status = (status.join(decided, "request_id", "left")
-                  .select("request_id", "seq", F.coalesce("_new", "status").alias("status"))).checkpoint()
+        status = stored(status.join(decided, "request_id", "left")
+                        .select("request_id", "seq", F.coalesce("_new", "status").alias("status")), "admission-status")
         if rounds == next_compression:
-            lines = compress_lines(lines, status).checkpoint()
+            decisions.append(status)
+            lines = stored(compress_lines(lines, status), "admission-lines")
+            status = lines.select("request_id", "seq", "status").distinct()
             next_compression *= 2
-    return status.select("request_id", "seq", (F.col("status") == ADMITTED).alias("admitted"))
+    decided = reduce(DataFrame.unionAll, [*decisions, status]).filter(F.col("status").isin(ADMITTED, REFUSED))
+    return decided.select("request_id", "seq", (F.col("status") == ADMITTED).alias("admitted"))
 
 
 def compress_lines(lines: DataFrame, status: DataFrame) -> DataFrame:
     """Drops settled resources and folds admitted demand ahead of each resource's frontier into its capacity."""
-    state = lines.join(status.filter(F.col("status") != REFUSED).select("request_id", "status"), "request_id")
+    state = lines.drop("status").join(status.filter(F.col("status") != REFUSED).select("request_id", "status"), "request_id")
     frontier = state.filter(F.col("status") == UNDECIDED).groupBy("resource").agg(F.min("seq").alias("_front"))
     contested = state.join(frontier, "resource", "inner")
-    folded = (contested.filter((F.col("status") == ADMITTED) & (F.col("seq") < F.col("_front")))
+    folded = (contested.filter((F.col("status") != UNDECIDED) & (F.col("seq") < F.col("_front")))
               .groupBy("resource").agg(F.sum("units").alias("_used")))
     kept = contested.filter(F.col("seq") >= F.col("_front")).join(folded, "resource", "left")
     return kept.select("resource", "request_id", "seq", "units",
-                       (F.col("capacity") - F.coalesce("_used", F.lit(0))).cast("long").alias("capacity"))
+                       (F.col("capacity") - F.coalesce("_used", F.lit(0))).cast("long").alias("capacity"),
+                       F.when(F.col("status") == UNDECIDED, UNDECIDED).otherwise(SETTLED).alias("status"))

@@ -36,7 +36,7 @@ from tillpoint.operators.scans import running_sums
 from tillpoint.schemas import AMOUNT, TAX_FRACTION
 from tillpoint.session import new_output
 from tillpoint.sources.requests import ingest_gateway_feed
-from tillpoint.sources.sinks import write_tables
+from tillpoint.sources.sinks import stored, write_tables
 from tillpoint.sources.tables import read_table
 
 STATIC_FIRST = ("unknown_cashier", "empty_basket", "unknown_product")
@@ -79,11 +79,11 @@ def run_checkout(spark: SparkSession, state: CheckoutState, requests: DataFrame,
     `verifications` are parsed provider verifications (see `ingest_gateway_feed`).
     """
     # Headers, clean lines and priced lines feed every later stage; each is computed once
-    # and checkpointed (request-sized) instead of being re-derived in every branch.
-    heads = co.checkout_headers(requests, config).checkpoint()
-    lines = co.basket_lines(requests).checkpoint()
+    # and stored (request-sized) instead of being re-derived in every branch.
+    heads = stored(co.checkout_headers(requests, config), "checkout-headers")
+    lines = stored(co.basket_lines(requests), "basket-lines")
     priced, unknown = co.price_lines(lines, state.products)
-    priced = priced.checkpoint()
+    priced = stored(priced, "priced-lines")
     totals = co.sale_totals(priced, heads, config)
     customer = co.resolve_customer(requests, state.customers)
     latest = co.latest_verifications(verifications).withColumnRenamed("requested_reference", "payment_reference")
@@ -118,7 +118,7 @@ def run_checkout(spark: SparkSession, state: CheckoutState, requests: DataFrame,
         (gateway & F.col("_gateway_reason").isNotNull(), F.col("_gateway_reason")),
         (gateway & F.col("_recorded").isNotNull(), "reference_used"),
     )
-    f = f.withColumn("_static", static).checkpoint()
+    f = stored(f.withColumn("_static", static), "checked-requests")
 
     product_demand = co.basket_demand(priced)
     eligible = f.filter(F.col("_static").isNull()).select("request_id", "seq", "payment_method", "payment_reference")
@@ -150,7 +150,7 @@ def run_checkout(spark: SparkSession, state: CheckoutState, requests: DataFrame,
               .otherwise(F.lit("reference_used")))
     f = f.withColumn("reason", reason).withColumn("sale_id", F.when(F.col("reason").isNull(),
                                                                     derived_id("sale", "request_id")))
-    f = f.withColumn("sale_code", F.when(F.col("reason").isNull(), sale_code("ts", "request_id"))).checkpoint()
+    f = stored(f.withColumn("sale_code", F.when(F.col("reason").isNull(), sale_code("ts", "request_id"))), "decided-requests")
 
     ok = f.filter(F.col("reason").isNull())
     sales = ok.select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.schemas import PAYMENTS, STORE_TABLES
-from tillpoint.session import join_path
+from tillpoint.session import join_path, new_output
 from tillpoint.sources.tables import fill_defaults, read_table, table_path
 
 COMMIT_MARKER = "_COMMITTED"
@@ -30,6 +30,17 @@ def write_tables(frames: dict[str, DataFrame], output: str, mode: str = "overwri
             join_path(output, COMMIT_MARKER))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of `df`, written once to shared storage and read from there.
+
+    Like a checkpoint this cuts the lineage and outlives a lost executor, but a checkpoint
+    computes its last stage twice.
+    """
+    path = new_output(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_receipts_json(receipt_docs: DataFrame, path: str, mode: str = "overwrite") -> None:
     """One JSON document per line, one line per receipt."""
     receipt_docs.write.mode(mode).json(path)
